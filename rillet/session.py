@@ -44,3 +44,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/rillet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to the checkpoint folder (reliable, so a lost
+    executor does not lose it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<base>/<name>.parquet`` as a stream of its files. A table stored as one file is
+    read through a glob that matches just that file (the file source wants a folder or a
+    pattern)."""
+    path = os.path.join(base, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    pattern = path if os.path.isdir(path) else f"{path[:-1]}[{path[-1]}]"
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(pattern)
+
+
+def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(path)
