@@ -34,23 +34,23 @@ class IncrementalAggregate:
 
     ``add`` maps a row to its contribution (a Column); ``merge`` is a Spark aggregate
     function that folds contributions (``F.sum``, ``F.max``...), which Spark applies first
-    inside each task and then across tasks; ``create`` is the value of an empty group;
+    inside each task and then across tasks; ``create`` gives the value of an empty group;
     ``result`` turns the merged value into the output.
     """
 
-    create: Column
+    create: Callable[[], Column]
     add: Callable[[], Column]
     merge: Callable[[Column], Column]
     result: Callable[[Column], Column]
 
     def column(self, name: str) -> Column:
-        merged = F.coalesce(self.merge(self.add()), self.create)
+        merged = F.coalesce(self.merge(self.add()), self.create())
         return self.result(merged).alias(name)
 
 
 # The counting aggregate of the hot-items job.
 COUNT = IncrementalAggregate(
-    create=F.lit(0).cast("bigint"),
+    create=lambda: F.lit(0).cast("bigint"),
     add=lambda: F.lit(1).cast("bigint"),
     merge=F.sum,
     result=lambda acc: acc,

@@ -120,3 +120,28 @@ def build_date(spark: SparkSession, base: str) -> DataFrame:
 def rebalance_rows(spark: SparkSession, base: str, n: int = 64) -> DataFrame:
     """All rows spread round-robin over ``n`` partitions, values unchanged."""
     return behavior_log(spark, base).repartition(n)
+
+
+# Reference SQL (DuckDB) for item_pv_uv.
+ITEM_PV_UV_SQL = """
+SELECT item_id, count(*) AS pv, count(DISTINCT user_id) AS uv
+FROM user_behavior WHERE lower(behavior) = 'pv' GROUP BY item_id
+"""
+
+# Reference SQL (DuckDB) for sliding_item_counts.
+SLIDING_ITEM_COUNTS_SQL = """
+WITH v AS (SELECT item_id, ts - ((ts % 300) + 300) % 300 AS slot FROM user_behavior WHERE lower(behavior) = 'pv'),
+w AS (SELECT item_id, slot - k * 300 AS window_start FROM v, range(0, 12) t(k))
+SELECT item_id, make_timestamp((window_start + 3600) * 1000000) AS window_end, count(*) AS view_count
+FROM w GROUP BY item_id, window_start
+"""
+
+# Reference SQL (DuckDB) for hot_items.
+HOT_ITEMS_SQL = """
+WITH v AS (SELECT item_id, ts - ((ts % 300) + 300) % 300 AS slot FROM user_behavior WHERE lower(behavior) = 'pv'),
+w AS (SELECT item_id, slot - k * 300 AS window_start FROM v, range(0, 12) t(k)),
+c AS (SELECT item_id, window_start, count(*) AS view_count FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY view_count DESC, item_id) AS item_rank FROM c)
+SELECT make_timestamp((window_start + 3600) * 1000000) AS window_end, item_rank::INT AS item_rank, item_id, view_count
+FROM r WHERE item_rank <= 3
+"""

@@ -109,3 +109,25 @@ def decode_delimited_changes(spark: SparkSession, base: str) -> DataFrame:
     good, bad = decode_delimited(read_table(spark, base, "delimited_changes"))
     bad.write.mode("overwrite").parquet(work_dir(spark, "delimited_rejects"))
     return good
+
+
+# Reference SQL (DuckDB) for classify_binlog_events.
+CLASSIFY_BINLOG_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (server_id, log_file, log_pos) * FROM binlog_events)
+SELECT server_id, db_name, table_name,
+       CASE WHEN event_type IN ('WRITE_ROWS', 'EXT_WRITE_ROWS') THEN 'write'
+            WHEN event_type IN ('UPDATE_ROWS', 'EXT_UPDATE_ROWS') THEN 'update'
+            WHEN event_type IN ('DELETE_ROWS', 'EXT_DELETE_ROWS') THEN 'delete'
+            ELSE 'other' END AS class,
+       count(*) AS events, sum(rows_changed)::BIGINT AS rows_changed
+FROM e GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for resume_after_position with its default parameters.
+RESUME_AFTER_POSITION_SQL = """
+SELECT DISTINCT server_id, log_file, log_pos, event_type, gtid, db_name, table_name
+FROM binlog_events
+WHERE server_id = 5400
+  AND (CAST(split_part(log_file, '.', -1) AS BIGINT) > 3
+       OR (CAST(split_part(log_file, '.', -1) AS BIGINT) = 3 AND log_pos > 4))
+"""

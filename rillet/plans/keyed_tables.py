@@ -225,3 +225,35 @@ def sort_rows(spark: SparkSession, base: str) -> DataFrame:
     rows = read_table(spark, base, "load_rows")
     out = sort_op(rows, SORT_SPEC, "position")
     return out.select("position", "batch_no", "batch_op", "id", "name", "price", "dt", "ts")
+
+
+# Reference SQL (DuckDB) for partition_paths.
+PARTITION_PATHS_SQL = """
+SELECT batch_no, id, dt, ts, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path
+FROM load_rows
+"""
+
+# Reference SQL (DuckDB) for precombine_batch.
+PRECOMBINE_BATCH_SQL = """
+WITH r AS (
+  SELECT *, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path FROM load_rows
+  WHERE id IS NOT NULL),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_no, id, partition_path
+                               ORDER BY ts DESC NULLS LAST, price DESC NULLS LAST, name DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY batch_no, id, partition_path) AS rows_in_group
+  FROM r)
+SELECT batch_no, id, partition_path, batch_op, name, price, dt, ts, rows_in_group FROM k WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for read_merged.
+READ_MERGED_SQL = """
+WITH r AS (
+  SELECT *, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path FROM load_rows
+  WHERE id IS NOT NULL),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY id, partition_path
+            ORDER BY batch_no DESC, ts DESC NULLS LAST, price DESC NULLS LAST, name DESC NULLS LAST) AS rn
+  FROM r)
+SELECT id, name, price, dt, ts, partition_path FROM k WHERE rn = 1 AND batch_op <> 'delete'
+"""

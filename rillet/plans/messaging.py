@@ -101,3 +101,25 @@ def topic_relay_batch(spark: SparkSession, base: str, target: str | None = None)
     path = target or work_dir(spark, "relay")
     publish(out, path, value="value")
     return spark.read.parquet(path).select("source_partition", "source_offset", "value")
+
+
+# Reference SQL (DuckDB) for filter_tags.
+FILTER_TAGS_SQL = "SELECT * FROM order_steps WHERE tag IN ('TagA', 'TagD')"
+
+# Reference SQL (DuckDB) for route_by_key.
+ROUTE_BY_KEY_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM order_steps),
+q AS (SELECT *, (((order_id % 4) + 4) % 4)::INT AS queue FROM m)
+SELECT msg_id, order_id, step, tag, send_seq, queue,
+       CASE WHEN queue IS NULL THEN NULL
+            ELSE row_number() OVER (PARTITION BY queue ORDER BY send_seq, msg_id) END AS queue_seq
+FROM q
+"""
+
+# Reference SQL (DuckDB) for ordered_steps.
+ORDERED_STEPS_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM order_steps WHERE order_id IS NOT NULL)
+SELECT order_id, list(step ORDER BY send_seq, msg_id) AS steps, count(*) AS messages,
+       arg_min(sent_at, (send_seq, msg_id)) AS first_sent_at, arg_max(sent_at, (send_seq, msg_id)) AS last_sent_at
+FROM m GROUP BY order_id
+"""
