@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rillet.operators import changelog as cl
 from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_FIELDS, ORDER_IMAGE, ORDERS_TOPIC, day_text
-from rillet.session import stream_table, use_utc, work_dir
+from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
 TABLE_COLUMNS = [*ORDER_FIELDS, "_file", "_pos"]
@@ -24,41 +24,54 @@ TABLE_SCHEMA = StructType(list(ORDER_IMAGE.fields)).add("_file", "string").add("
 
 
 def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Apply one batch of feed records to the table at ``path``."""
+    """Apply one batch of feed records to the table at ``path``.
+
+    ``<path>/_positions`` keeps the position of the last applied change of every order,
+    deletes included, so a change that arrives after a newer one (even after a delete) is
+    ignored. The data table is committed before the positions, so a replayed batch applies
+    the same images again and changes nothing.
+    """
     changes, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     decisive = changes.where(F.col("change_op") != "-U")
     rank = F.struct(cl.position(), F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0))
     latest = decisive.groupBy("order_number").agg(
         F.max_by(F.struct(*[c for c in ORDER_FIELDS if c != "order_number"], "change_op", "source_file", "source_pos"), rank).alias("_l")
     ).select("order_number", "_l.*").withColumn("dt", day_text())
-    if not kt._exists(spark, path):
-        first = latest.where(F.col("change_op").isin(*cl.POSITIVE)).select(
-            *ORDER_FIELDS, F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt"
-        )
-        first.write.partitionBy("dt").parquet(path)
-        return
-    stored = kt.read_keyed(spark, path, partition_col="dt", schema=TABLE_SCHEMA)
-    old = stored.select("order_number", F.col("_file").alias("o_file"), F.col("_pos").alias("o_pos"), F.col("dt").alias("o_dt"))
-    cmp = latest.join(old, "order_number", "left")
+    positions_path = f"{path}/_positions"
+    has_table = kt._exists(spark, positions_path)
+    if has_table:
+        old = spark.read.parquet(positions_path).select("order_number", F.col("_file").alias("o_file"), F.col("_pos").alias("o_pos"))
+        cmp = latest.join(old, "order_number", "left")
+    else:
+        cmp = latest.withColumn("o_file", F.lit(None).cast("string")).withColumn("o_pos", F.lit(None).cast("bigint"))
     newer = F.col("o_file").isNull() | (
         F.struct(cl.file_sequence("source_file"), F.col("source_file"), F.col("source_pos"))
         > F.struct(cl.file_sequence("o_file"), F.col("o_file"), F.col("o_pos"))
     )
-    applied = cmp.where(newer).persist()
-    touched = sorted(
-        {r[0] for r in applied.where(F.col("o_file").isNotNull()).select("o_dt").distinct().collect()}
-        | {r[0] for r in applied.where(F.col("change_op").isin(*cl.POSITIVE)).select("dt").distinct().collect()},
-        key=lambda v: (v is None, v or ""),
-    )
-    if not touched:
-        applied.unpersist()
-        return
-    kept = kt.read_keyed(spark, path, touched, partition_col="dt", schema=TABLE_SCHEMA).join(applied.select("order_number"), "order_number", "left_anti")
+    applied = pin(cmp.where(newer).drop("o_file", "o_pos"))
     added = applied.where(F.col("change_op").isin(*cl.POSITIVE)).select(
         *ORDER_FIELDS, F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt"
     )
-    kt.commit(spark, path, kept.select(*TABLE_COLUMNS, "dt").unionByName(added), touched, TABLE_COLUMNS, partition_col="dt")
-    applied.unpersist()
+    if not kt._exists(spark, f"{path}/_SUCCESS") and not has_table:
+        added.write.mode("overwrite").partitionBy("dt").parquet(path)
+    else:
+        stored = kt.read_keyed(spark, path, partition_col="dt", schema=TABLE_SCHEMA)
+        moved_from = stored.join(applied.select("order_number"), "order_number", "left_semi").select("dt").distinct()
+        touched = sorted(
+            {r[0] for r in moved_from.collect()} | {r[0] for r in added.select("dt").distinct().collect()},
+            key=lambda v: (v is None, v or ""),
+        )
+        if touched:
+            kept = kt.read_keyed(spark, path, touched, partition_col="dt", schema=TABLE_SCHEMA).join(
+                applied.select("order_number"), "order_number", "left_anti"
+            )
+            kt.commit(spark, path, kept.select(*TABLE_COLUMNS, "dt").unionByName(added), touched, TABLE_COLUMNS, partition_col="dt")
+    fresh = applied.select("order_number", F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"))
+    if has_table:
+        merged = spark.read.parquet(positions_path).unionByName(fresh)
+        rank2 = F.struct(cl.file_sequence("_file"), F.col("_file"), F.col("_pos"))
+        fresh = merged.groupBy("order_number").agg(F.max_by(F.struct("_file", "_pos"), rank2).alias("_l")).select("order_number", "_l.*")
+    pin(fresh).write.mode("overwrite").parquet(positions_path)
 
 
 def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int = 600) -> None:
