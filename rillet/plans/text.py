@@ -9,7 +9,7 @@ from rillet.functions.hashing import md5_rounds as md5_rounds_col
 from rillet.operators.ranking import first_n
 from rillet.operators.running import running_count
 from rillet.operators.text import split_items, tokenize_words, words
-from rillet.session import read_table, use_utc
+from rillet.session import read_table, spread, use_utc
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +53,7 @@ def ttl_item_count(spark: SparkSession, base: str, ttl_seconds: int = 180) -> Da
 
 def md5_rounds(spark: SparkSession, base: str, rounds: int = 1000) -> DataFrame:
     """Each line hashed with MD5 ``rounds`` times over (hex without leading zeros)."""
-    msgs = lines(spark, base).where(F.col("value").isNotNull())
+    msgs = spread(lines(spark, base).where(F.col("value").isNotNull()))
     return msgs.select("line_id", md5_rounds_col("value", 1).alias("one_round"), md5_rounds_col("value", rounds).alias("digest"))
 
 

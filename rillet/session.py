@@ -71,3 +71,13 @@ def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger:
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores,
+    before CPU-heavy per-row work. Inputs already split at least that finely pass unchanged,
+    so large tables pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

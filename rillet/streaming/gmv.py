@@ -1,84 +1,84 @@
 """Daily GMV as a continuous query over the order change feed.
 
-Per order, the state holds the position and contribution (day, price, paid) of its current
-image. Each micro-batch, the newest change of every touched order is compared with the state:
-a newer change retracts the old contribution and adds the new one, an older or repeated one
-changes nothing. The retract/add deltas go to a delta log folder, one folder per batch id
-(overwritten on replay, so a retried batch counts once); the result is the sum of the log per
-day.
+Spark's streaming aggregation keeps, per order, its newest change by log position
+(``max_by`` in the state store, update mode), so every micro-batch hands over the new
+current image of each order it touched, whatever the arrival order and however often a
+change is redelivered. ``foreachBatch`` then looks up the previous image of those orders in
+a current-orders table (bucketed by key, only touched buckets rewritten), writes the
+retract/add deltas per day to a delta log folder for the batch, and updates the table. The
+result is the sum of the log per day.
+
+A batch that is replayed after a failure finds its delta folder complete and only redoes
+the idempotent table update, so no change is counted twice.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from rillet.operators import changelog as cl
+from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_FIELDS, ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_FIELDS, PRODUCT_IMAGE, PRODUCTS_TOPIC, day_text
-from rillet.session import stream_table, use_utc, work_dir
+from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
-DELTA_SCHEMA = "day_str string, d_gmv decimal(20,2), d_orders bigint, d_priced bigint"
-STATE_SCHEMA = "f long, n string, p long, w int, day_str string, price decimal(10,2), paid boolean"
-
-
-def order_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract and add rows for one order from the changes of one micro-batch."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["f", "n", "p", "w"], na_position="first")
-    newest = pdf.iloc[-1]
-    new_pos = (_num(newest["f"]), newest["n"] or "", _num(newest["p"]), int(newest["w"]))
-    out = []
-    old = state.get if state.exists else None
-    if old is not None:
-        old_pos = (_num(old[0]), old[1] or "", _num(old[2]), int(old[3]))
-        if new_pos <= old_pos:
-            return
-        if old[6]:
-            out.append((old[4], -_dec(old[5]), -1, -1 if old[5] is not None else 0))
-    paid = bool(newest["w"] == 1 and newest["order_status"] == 1)
-    price = None if pd.isna(newest["price"]) else newest["price"]
-    if paid:
-        out.append((newest["day_str"], _dec(price), 1, 1 if price is not None else 0))
-    state.update((new_pos[0], new_pos[1], new_pos[2], new_pos[3], newest["day_str"], price, paid))
-    if out:
-        yield pd.DataFrame(out, columns=["day_str", "d_gmv", "d_orders", "d_priced"])
-
-
-def _num(v):
-    return -1 if v is None or pd.isna(v) else int(v)
-
-
-def _dec(v):
-    return Decimal(0) if v is None else Decimal(v)
+BUCKETS = 16
+CURRENT_COLUMNS = ["order_number", "day_str", "price", "paid", "present"]
 
 
-def gmv_deltas(feed: DataFrame) -> DataFrame:
-    """The retract/add delta stream of paid-order GMV per day from a change-feed stream."""
+def newest_changes(feed: DataFrame) -> DataFrame:
+    """Per order, its newest change so far (a streaming aggregate kept in the state store)."""
     changes, _ = cl.decode_envelopes(feed.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
-    decisive = changes.where(F.col("change_op") != "-U").select(
-        "order_number", cl.file_sequence("source_file").alias("f"), F.col("source_file").alias("n"),
-        F.col("source_pos").alias("p"), F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0).alias("w"),
-        day_text().alias("day_str"), "price", "order_status",
+    decisive = changes.where(F.col("change_op") != "-U")
+    positive = F.col("change_op").isin(*cl.POSITIVE)
+    image = F.struct(
+        day_text().alias("day_str"), F.col("price"),
+        (positive & (F.col("order_status") == 1)).alias("paid"), positive.alias("present"),
     )
-    return decisive.groupBy("order_number").applyInPandasWithState(
-        order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    rank = F.struct(cl.position(), F.when(positive, 1).otherwise(0))
+    return decisive.groupBy("order_number").agg(F.max_by(image, rank).alias("_c")).select(
+        "order_number", "_c.day_str", "_c.price", F.coalesce("_c.paid", F.lit(False)).alias("paid"), "_c.present"
     )
 
 
-def run_gmv_stream(feed: DataFrame, delta_log: str, checkpoint: str, available_now: bool = True, timeout_seconds: int = 600) -> None:
-    """Run the GMV stream into ``delta_log`` with offsets and state in ``checkpoint``."""
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+    """Write the day deltas of one micro-batch and bring the current-orders table up to date."""
+    current_path, log_path = f"{root}/current", f"{root}/deltas/batch_id={batch_id}"
+    new = pin(batch.withColumn("bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int")))
+    exists = kt._exists(spark, f"{current_path}/_SUCCESS")
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    if exists:
+        stored = spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
+        old = stored.join(new.select("order_number"), "order_number", "left_semi")
+    else:
+        stored = old = new.limit(0)
+    if not kt._exists(spark, f"{log_path}/_SUCCESS"):
+        minus = old.where("paid AND present").select("day_str", (-F.col("price")).alias("p"), F.lit(-1).alias("o"))
+        plus = new.where("paid AND present").select("day_str", F.col("price").alias("p"), F.lit(1).alias("o"))
+        deltas = minus.unionByName(plus).groupBy("day_str").agg(
+            F.sum("p").cast(DecimalType(20, 2)).alias("d_gmv"), F.sum("o").alias("d_orders"),
+            F.sum(F.when(F.col("p").isNotNull(), F.col("o"))).alias("d_priced"),
+        )
+        deltas.write.mode("overwrite").parquet(log_path)
+    kept = stored.join(new.select("order_number"), "order_number", "left_anti")
+    content = kept.select(*CURRENT_COLUMNS, "bucket").unionByName(new.where("present").select(*CURRENT_COLUMNS, "bucket"))
+    pinned = pin(content)
+    if exists:
+        pinned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(current_path)
+    else:
+        pinned.write.mode("overwrite").partitionBy("bucket").parquet(current_path)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{delta_log}/batch_id={batch_id}")
 
-    w = gmv_deltas(feed).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+def run_gmv_stream(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, timeout_seconds: int = 600) -> None:
+    """Run the GMV stream: delta log and current-orders table under ``root``, offsets and
+    per-order state in ``checkpoint``."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch.sparkSession, batch, batch_id, root)
+
+    w = newest_changes(feed).writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     drain(w.start(), timeout_seconds)
 
@@ -95,7 +95,7 @@ def streaming_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     """Daily GMV of paid orders computed by the stream over the change feed."""
     use_utc(spark)
     root = work_dir(spark, "gmv_stream")
-    run_gmv_stream(stream_table(spark, base, "change_feed"), f"{root}/deltas", f"{root}/checkpoint")
+    run_gmv_stream(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return gmv_from_log(spark, f"{root}/deltas")
 
 
