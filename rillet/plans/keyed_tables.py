@@ -203,7 +203,7 @@ def table_to_cells(spark: SparkSession, base: str, family: str = "cf") -> DataFr
         F.col("id").cast("string").alias("row_key"), F.col("ts").alias("version"),
         F.explode(F.array(
             F.struct(F.lit("name").alias("q"), F.col("name").alias("v")),
-            F.struct(F.lit("price").alias("q"), F.format_string("%.2f", F.col("price")).alias("v")),
+            F.struct(F.lit("price").alias("q"), F.when(F.col("price").isNotNull(), F.format_string("%.2f", F.col("price"))).alias("v")),
             F.struct(F.lit("dt").alias("q"), F.col("dt").alias("v")),
         )).alias("c"),
     ).where(F.col("c.v").isNotNull())
