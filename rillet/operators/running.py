@@ -85,3 +85,49 @@ def max_before(
     w_in = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = F.max(value).over(w_in)
     return joined.withColumn(out, F.greatest(F.col("_carry"), inner)).drop("_blk", "_carry")
+
+
+def expiring_running_count(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    clock: str,
+    ttl: int,
+    out: str = "count",
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Adds ``out``: a running count per key in ``order`` that restarts at 1 whenever the
+    key's previous row is ``ttl`` or more earlier on ``clock`` (a long); each row renews the
+    expiry.
+
+    Computed in order blocks: a row's position within its key is the block's carried-in row
+    count plus its row number; its previous clock value is the one before it in the block, or
+    the last one of earlier blocks; and the position of the last restart at or before it is
+    the larger of the last restart in the block so far and the last restart of earlier blocks.
+    """
+    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block))
+    w_prev = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    first = b.groupBy(key, "_blk").agg(
+        F.count(F.lit(1)).alias("_c"), F.max_by(F.col(clock), F.struct(*order)).alias("_last_t")
+    ).select(
+        F.col(key).alias("_k1"), F.col("_blk").alias("_b1"),
+        F.coalesce(F.sum("_c").over(w_prev), F.lit(0)).alias("_offset"),
+        F.last("_last_t", ignorenulls=True).over(w_prev).alias("_carry_t"),
+    )
+    j = b.join(first, b[key].eqNullSafe(first["_k1"]) & (b["_blk"] == first["_b1"])).drop("_k1", "_b1")
+    w_in = Window.partitionBy(key, "_blk").orderBy(*order)
+    prev = F.coalesce(F.lag(clock).over(w_in), F.col("_carry_t"))
+    j = (
+        j.withColumn("_pos", F.col("_offset") + F.row_number().over(w_in))
+        .withColumn("_prev", prev)
+        .withColumn("_rpos", F.when(F.col("_prev").isNull() | (F.col(clock) - F.col("_prev") >= ttl), F.col("_pos")))
+        .withColumn("_m_in", F.max("_rpos").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    second = j.groupBy(key, "_blk").agg(F.max("_rpos").alias("_bmax")).select(
+        F.col(key).alias("_k2"), F.col("_blk").alias("_b2"), F.max("_bmax").over(w_prev).alias("_carry_r")
+    )
+    k = j.join(second, j[key].eqNullSafe(second["_k2"]) & (j["_blk"] == second["_b2"]))
+    last_reset = F.greatest(F.col("_m_in"), F.col("_carry_r"))
+    return k.withColumn(out, F.col("_pos") - last_reset + 1).drop(
+        "_blk", "_offset", "_carry_t", "_pos", "_prev", "_rpos", "_m_in", "_k2", "_b2", "_carry_r"
+    )

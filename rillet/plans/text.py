@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.hashing import md5_rounds as md5_rounds_col
 from rillet.operators.ranking import first_n
-from rillet.operators.running import running_count
+from rillet.operators.running import expiring_running_count, running_count
 from rillet.operators.text import split_items, tokenize_words, words
 from rillet.session import read_table, spread, use_utc
 
@@ -42,13 +42,9 @@ def ttl_item_count(spark: SparkSession, base: str, ttl_seconds: int = 180) -> Da
     """Running count of comma-separated items that restarts after ``ttl_seconds`` without an
     occurrence, on the arrival clock. Each occurrence renews the expiry; a gap of exactly the
     time-to-live counts as expired."""
-    items = split_items(lines(spark, base), "value", keep=["line_id", "arrival_ts"])
-    w = Window.partitionBy("item").orderBy("line_id", "item_pos")
-    gap = F.unix_micros("arrival_ts") - F.lag(F.unix_micros("arrival_ts")).over(w)
-    flagged = items.withColumn("_reset", F.when(gap.isNull() | (gap >= ttl_seconds * 1_000_000), 1).otherwise(0))
-    runs = flagged.withColumn("_run", F.sum("_reset").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    w_run = Window.partitionBy("item", "_run").orderBy("line_id", "item_pos")
-    return runs.select("line_id", "item_pos", "item", F.row_number().over(w_run).cast("bigint").alias("item_count"))
+    items = split_items(lines(spark, base), "value", keep=["line_id", "arrival_ts"]).withColumn("_t", F.unix_micros("arrival_ts"))
+    out = expiring_running_count(items, "item", ["line_id", "item_pos"], "_t", ttl_seconds * 1_000_000, out="item_count")
+    return out.select("line_id", "item_pos", "item", F.col("item_count").cast("bigint").alias("item_count"))
 
 
 def md5_rounds(spark: SparkSession, base: str, rounds: int = 1000) -> DataFrame:

@@ -107,3 +107,22 @@ def test_diff_and_retracting_sum(spark):
     )
     got = {r["day"]: r["s"] for r in cl.retracting_sum(log, ["day"], "p", "s").collect()}
     assert got == {"y": 4, "z": None}
+
+
+def test_expiring_running_count_in_blocks(spark):
+    from rillet.operators.running import expiring_running_count
+
+    rnd = random.Random(5)
+    t = 0
+    rows = []
+    for i in range(500):
+        t += rnd.choice([0, 1, 2, 5, 40])
+        rows.append((i, rnd.choice(["hot", "hot", "hot", "a", "b"]), t))
+    df = spark.createDataFrame(rows, "seq long, k string, t long")
+    got = {r["seq"]: r["n"] for r in expiring_running_count(df, "k", ["seq"], "t", 30, out="n", rows_per_block=41).collect()}
+    last = {}
+    for seq, k, tt in rows:
+        prev = last.get(k)
+        c = 1 if prev is None or tt - prev[0] >= 30 else prev[1] + 1
+        last[k] = (tt, c)
+        assert got[seq] == c, (seq, k)
