@@ -117,6 +117,13 @@ def materialize(changes: DataFrame, keys: list[str], payload: list[str]) -> Data
     )
 
 
+def filter_changes(changes: DataFrame, predicate: Column) -> DataFrame:
+    """A filter on a changing table. Applied to each image separately, so an update whose old
+    image matched and whose new one does not leaves a ``-U`` (the row leaves the result), and
+    the reverse leaves a ``+U`` (the row enters it)."""
+    return changes.where(predicate)
+
+
 def diff_tables(old: DataFrame, new: DataFrame, keys: list[str], compare: list[str]) -> DataFrame:
     """Changes from ``old`` to ``new`` as changelog rows.
 

@@ -67,6 +67,31 @@ def running_count(
     )
 
 
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str = "running_sum",
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows of the same key up to and including
+    this one in ``order`` (one output per input row). Blocked like ``running_count``."""
+    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block))
+    sums = b.groupBy(*keys, "_blk").agg(F.sum(value).alias("_s"))
+    w_prev = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"),
+                          F.coalesce(F.sum("_s").over(w_prev), F.lit(0)).alias("_offset"))
+    cond = b["_blk"] == offsets["_o_blk"]
+    for k in keys:
+        cond = cond & b[k].eqNullSafe(offsets[f"_o_{k}"])
+    joined = b.join(offsets, cond, "inner")
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn(out, F.col("_offset") + F.coalesce(F.sum(value).over(w_in), F.lit(0))).drop(
+        "_blk", "_offset", "_o_blk", *[f"_o_{k}" for k in keys]
+    )
+
+
 def max_before(
     df: DataFrame,
     order: str,

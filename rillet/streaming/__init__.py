@@ -1,6 +1,6 @@
 """Structured Streaming forms of the jobs: saved offsets and state in a checkpoint folder,
 sinks that are idempotent per micro-batch, so a stop and restart counts every row once."""
 
-from rillet.streaming import counts, gmv, keyed, orders_table, relay
+from rillet.streaming import counts, gmv, keyed, orders_table, relay, ttl, visits
 
-__all__ = ["counts", "gmv", "keyed", "orders_table", "relay"]
+__all__ = ["counts", "gmv", "keyed", "orders_table", "relay", "ttl", "visits"]

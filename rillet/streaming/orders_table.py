@@ -21,44 +21,58 @@ from rillet.streaming.common import drain
 
 TABLE_COLUMNS = [*ORDER_FIELDS, "_file", "_pos"]
 TABLE_SCHEMA = StructType(list(ORDER_IMAGE.fields)).add("_file", "string").add("_pos", "long").add("dt", "string")
+POSITIONS_SCHEMA = (
+    StructType().add("order_number", "long").add("_file", "string").add("_pos", "long").add("dt", "string")
+    .add("present", "boolean").add("bucket", "integer")
+)
+BUCKETS = 16
 
 
-def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Apply one batch of feed records to the table at ``path``.
 
-    ``<path>/_positions`` keeps the position of the last applied change of every order,
-    deletes included, so a change that arrives after a newer one (even after a delete) is
-    ignored. The data table is committed before the positions, so a replayed batch applies
-    the same images again and changes nothing.
+    ``<path>/_positions`` keeps, per order, the position of the last applied change (deletes
+    included) and the day partition holding its row, bucketed by key. A change that arrives
+    after a newer one, even after a delete, is ignored. Only the position buckets and day
+    partitions the batch touches are read and rewritten. The data table is committed before
+    the positions, so a replayed batch applies the same images again and changes nothing.
     """
     changes, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     decisive = changes.where(F.col("change_op") != "-U")
     rank = F.struct(cl.position(), F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0))
     latest = decisive.groupBy("order_number").agg(
         F.max_by(F.struct(*[c for c in ORDER_FIELDS if c != "order_number"], "change_op", "source_file", "source_pos"), rank).alias("_l")
-    ).select("order_number", "_l.*").withColumn("dt", day_text())
+    ).select("order_number", "_l.*").withColumn("dt", day_text()).withColumn(
+        "bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int")
+    )
+    latest = pin(latest)
     positions_path = f"{path}/_positions"
-    has_table = kt._exists(spark, positions_path)
-    if has_table:
-        old = spark.read.parquet(positions_path).select("order_number", F.col("_file").alias("o_file"), F.col("_pos").alias("o_pos"))
+    has_positions = kt._exists(spark, f"{positions_path}/_SUCCESS")
+    touched_buckets = [r[0] for r in latest.select("bucket").distinct().collect()]
+    if has_positions:
+        old_all = spark.read.schema(POSITIONS_SCHEMA).parquet(positions_path).where(F.col("bucket").isin(touched_buckets))
+        old = old_all.select("order_number", F.col("_file").alias("o_file"), F.col("_pos").alias("o_pos"),
+                             F.col("dt").alias("o_dt"), F.col("present").alias("o_present"))
         cmp = latest.join(old, "order_number", "left")
     else:
-        cmp = latest.withColumn("o_file", F.lit(None).cast("string")).withColumn("o_pos", F.lit(None).cast("bigint"))
+        old_all = None
+        cmp = (latest.withColumn("o_file", F.lit(None).cast("string")).withColumn("o_pos", F.lit(None).cast("bigint"))
+               .withColumn("o_dt", F.lit(None).cast("string")).withColumn("o_present", F.lit(None).cast("boolean")))
     newer = F.col("o_file").isNull() | (
         F.struct(cl.file_sequence("source_file"), F.col("source_file"), F.col("source_pos"))
         > F.struct(cl.file_sequence("o_file"), F.col("o_file"), F.col("o_pos"))
     )
-    applied = pin(cmp.where(newer).drop("o_file", "o_pos"))
-    added = applied.where(F.col("change_op").isin(*cl.POSITIVE)).select(
+    applied = pin(cmp.where(newer))
+    positive = F.col("change_op").isin(*cl.POSITIVE)
+    added = applied.where(positive).select(
         *ORDER_FIELDS, F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt"
     )
-    if not kt._exists(spark, f"{path}/_SUCCESS") and not has_table:
+    if not kt._exists(spark, f"{path}/_SUCCESS"):
         added.write.mode("overwrite").partitionBy("dt").parquet(path)
     else:
-        stored = kt.read_keyed(spark, path, partition_col="dt", schema=TABLE_SCHEMA)
-        moved_from = stored.join(applied.select("order_number"), "order_number", "left_semi").select("dt").distinct()
         touched = sorted(
-            {r[0] for r in moved_from.collect()} | {r[0] for r in added.select("dt").distinct().collect()},
+            {r[0] for r in applied.where(F.col("o_present")).select("o_dt").distinct().collect()}
+            | {r[0] for r in added.select("dt").distinct().collect()},
             key=lambda v: (v is None, v or ""),
         )
         if touched:
@@ -66,12 +80,16 @@ def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str) -> Non
                 applied.select("order_number"), "order_number", "left_anti"
             )
             kt.commit(spark, path, kept.select(*TABLE_COLUMNS, "dt").unionByName(added), touched, TABLE_COLUMNS, partition_col="dt")
-    fresh = applied.select("order_number", F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"))
-    if has_table:
-        merged = spark.read.parquet(positions_path).unionByName(fresh)
-        rank2 = F.struct(cl.file_sequence("_file"), F.col("_file"), F.col("_pos"))
-        fresh = merged.groupBy("order_number").agg(F.max_by(F.struct("_file", "_pos"), rank2).alias("_l")).select("order_number", "_l.*")
-    pin(fresh).write.mode("overwrite").parquet(positions_path)
+    fresh = applied.select(
+        "order_number", F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt", positive.alias("present"), "bucket"
+    )
+    if old_all is not None:
+        fresh = old_all.join(applied.select("order_number"), "order_number", "left_anti").select(*POSITIONS_SCHEMA.fieldNames()).unionByName(fresh)
+    pinned = pin(fresh)
+    mode = pinned.write.mode("overwrite").partitionBy("bucket")
+    if has_positions:
+        mode = mode.option("partitionOverwriteMode", "dynamic")
+    mode.parquet(positions_path)
 
 
 def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int = 600) -> None:

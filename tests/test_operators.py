@@ -126,3 +126,45 @@ def test_expiring_running_count_in_blocks(spark):
         c = 1 if prev is None or tt - prev[0] >= 30 else prev[1] + 1
         last[k] = (tt, c)
         assert got[seq] == c, (seq, k)
+
+
+def test_running_sum_in_blocks(spark):
+    from rillet.operators.running import running_sum
+
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["x", "x", "y", None]), rnd.choice([1, 2, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    got = {r["seq"]: r["s"] for r in running_sum(df, ["k"], ["seq"], "v", out="s", rows_per_block=29).collect()}
+    acc = {}
+    for seq, k, v in rows:
+        acc[k] = acc.get(k, 0) + (v or 0)
+        assert got[seq] == acc[k]
+
+
+def test_generated_table_is_stable(spark):
+    from rillet.sources.generate import RandomInt, RandomString, Sequence, generate_table
+
+    fields = {"id": Sequence(1), "n": RandomInt(5, 9), "s": RandomString(6)}
+    a = sorted(tuple(r) for r in generate_table(spark, fields, 200, seed=3, partitions=2).collect())
+    b = sorted(tuple(r) for r in generate_table(spark, fields, 200, seed=3, partitions=7).collect())
+    assert a == b
+    assert [r[0] for r in a] == list(range(1, 201))
+    assert all(5 <= r[1] <= 9 and len(r[2]) == 6 for r in a)
+
+
+def test_filter_changes_retracts_rows_leaving_the_filter(spark):
+    log = spark.createDataFrame([(1, 1, "+I"), (1, 1, "-U"), (1, 0, "+U"), (2, 0, "+I"), (2, 0, "-U"), (2, 1, "+U")], "id long, status int, change_op string")
+    paid = cl.filter_changes(log, F.col("status") == 1)
+    net = {r["id"]: r["n"] for r in cl.retracting_sum(paid.withColumn("one", F.lit(1)), ["id"], "one", "n").collect()}
+    assert net == {2: 1}
+
+
+def test_conform_map(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructType
+
+    from rillet.functions.maps import conform_map
+
+    df = spark.createDataFrame([({"a": "1", "b": "x", "extra": "z"},), ({"a": "nope"},)], "m map<string,string>")
+    schema = StructType().add("a", IntegerType()).add("b", StringType())
+    got = [tuple(r[0]) for r in df.select(conform_map("m", schema)).collect()]
+    assert got == [(1, "x"), (None, None)]

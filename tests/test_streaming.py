@@ -76,3 +76,24 @@ def test_orders_table_equals_current_orders(spark, sf001, scratch):
     got = orders_table.read_orders_table(spark, f"{scratch}/table")
     want = shop_changes.current_orders(spark, sf001).select(*shop_changes.ORDER_FIELDS, F.date_format("order_date", "yyyy-MM-dd").alias("dt"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_pv_uv_stream_equals_batch(spark, sf001, scratch):
+    from rillet.plans import visits
+    from rillet.streaming import visits as visit_stream
+
+    schema = _split(spark, sf001, "app_visits", f"{scratch}/visits", 3)
+    visit_stream.run_pv_uv(_stream(spark, f"{scratch}/visits", schema), f"{scratch}/out", f"{scratch}/cp")
+    assert rows_of_spark(visit_stream.current_pv_uv(spark, f"{scratch}/out")) == rows_of_spark(visits.app_pv_uv(spark, sf001))
+
+
+def test_ttl_stream_equals_batch_across_restart(spark, sf001, scratch):
+    from rillet.streaming import ttl
+
+    lines = read_table(spark, sf001, "word_lines")
+    folder = f"{scratch}/lines"
+    for i, (lo, hi) in enumerate([(0, 1500), (1500, None)]):
+        part = lines.where(F.col("line_id") >= lo) if hi is None else lines.where((F.col("line_id") >= lo) & (F.col("line_id") < hi))
+        part.write.parquet(f"{folder}/p{i}")
+        ttl.run_ttl_counts(_stream(spark, folder, lines.schema), f"{scratch}/out", f"{scratch}/cp")
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/out")) == rows_of_spark(text.ttl_item_count(spark, sf001))
