@@ -97,3 +97,51 @@ def test_ttl_stream_equals_batch_across_restart(spark, sf001, scratch):
         part.write.parquet(f"{folder}/p{i}")
         ttl.run_ttl_counts(_stream(spark, folder, lines.schema), f"{scratch}/out", f"{scratch}/cp")
     assert rows_of_spark(spark.read.parquet(f"{scratch}/out")) == rows_of_spark(text.ttl_item_count(spark, sf001))
+
+
+def test_hot_items_stream_emits_closed_windows_once(spark, sf001, scratch):
+    import datetime as dt
+    from collections import Counter
+
+    from rillet.streaming import hot_items
+
+    log = read_table(spark, sf001, "user_behavior")
+    folder = f"{scratch}/log"
+    cuts = [0, 10000, 20000, 30000, None]
+    for i in range(4):
+        lo, hi = cuts[i], cuts[i + 1]
+        part = log.where(F.col("ingest_seq") >= lo) if hi is None else log.where((F.col("ingest_seq") >= lo) & (F.col("ingest_seq") < hi))
+        part.coalesce(1).write.parquet(f"{folder}/p{i}")
+    # A far-future row made up for the test closes every window of the real rows.
+    spark.createDataFrame([(10**9, 1, 1, 1, "pv", 4102444800)], log.schema).write.parquet(f"{folder}/p4")
+    hot_items.run_hot_items(_stream(spark, folder, log.schema), f"{scratch}/out", f"{scratch}/cp")
+    got = hot_items.read_hot_items(spark, f"{scratch}/out").where(F.col("window_end") < F.lit("2100-01-01").cast("timestamp"))
+
+    # Expected: a micro-batch drops the views of windows closed by the watermark Spark uses for
+    # late rows, which is that of the batch before: the largest time of all micro-batches but
+    # the last two.
+    rows = log.collect()
+    parts = []
+    for i in range(4):
+        lo, hi = cuts[i], cuts[i + 1]
+        parts.append([r for r in rows if r["ingest_seq"] >= lo and (hi is None or r["ingest_seq"] < hi)])
+    maxima, cnt = [], Counter()
+    for part in parts:
+        mark = max(maxima[:-1]) if len(maxima) >= 2 else None
+        for r in part:
+            if r["behavior"] is not None and r["behavior"].lower() == "pv":
+                last = r["ts"] - r["ts"] % 300
+                for k in range(12):
+                    s = last - 300 * k
+                    if mark is None or s + 3600 > mark:
+                        cnt[(s, r["item_id"])] += 1
+        maxima.append(max(r["ts"] for r in part))
+    byw = {}
+    for (s, i), c in cnt.items():
+        byw.setdefault(s, []).append((-c, i))
+    want = Counter()
+    for s, lst in byw.items():
+        for rank, (nc, i) in enumerate(sorted(lst)[:3], 1):
+            want[(dt.datetime.fromtimestamp(s + 3600, dt.timezone.utc).replace(tzinfo=None).isoformat(), rank, i, -nc)] += 1
+    g = rows_of_spark(got)
+    assert g == want, (len(g), len(want), sorted(g - want)[:4], sorted(want - g)[:4])
