@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, split_column: str, partitions: int = 8, properties: dict | None = None) -> DataFrame:
