@@ -122,13 +122,13 @@ def rebalance_rows(spark: SparkSession, base: str, n: int = 64) -> DataFrame:
     return behavior_log(spark, base).repartition(n)
 
 
-# Reference SQL (DuckDB) for item_pv_uv.
+# Yardstick SQL (DuckDB) for item_pv_uv.
 ITEM_PV_UV_SQL = """
 SELECT item_id, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE lower(behavior) = 'pv' GROUP BY item_id
 """
 
-# Reference SQL (DuckDB) for sliding_item_counts.
+# Yardstick SQL (DuckDB) for sliding_item_counts.
 SLIDING_ITEM_COUNTS_SQL = """
 WITH v AS (SELECT item_id, ts - ((ts % 300) + 300) % 300 AS slot FROM user_behavior WHERE lower(behavior) = 'pv'),
 w AS (SELECT item_id, slot - k * 300 AS window_start FROM v, range(0, 12) t(k))
@@ -136,7 +136,7 @@ SELECT item_id, make_timestamp((window_start + 3600) * 1000000) AS window_end, c
 FROM w GROUP BY item_id, window_start
 """
 
-# Reference SQL (DuckDB) for hot_items.
+# Yardstick SQL (DuckDB) for hot_items.
 HOT_ITEMS_SQL = """
 WITH v AS (SELECT item_id, ts - ((ts % 300) + 300) % 300 AS slot FROM user_behavior WHERE lower(behavior) = 'pv'),
 w AS (SELECT item_id, slot - k * 300 AS window_start FROM v, range(0, 12) t(k)),

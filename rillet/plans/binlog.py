@@ -111,7 +111,7 @@ def decode_delimited_changes(spark: SparkSession, base: str) -> DataFrame:
     return good
 
 
-# Reference SQL (DuckDB) for classify_binlog_events.
+# Yardstick SQL (DuckDB) for classify_binlog_events.
 CLASSIFY_BINLOG_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (server_id, log_file, log_pos) * FROM binlog_events)
 SELECT server_id, db_name, table_name,
@@ -123,7 +123,7 @@ SELECT server_id, db_name, table_name,
 FROM e GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for resume_after_position with its default parameters.
+# Yardstick SQL (DuckDB) for resume_after_position with its default parameters.
 RESUME_AFTER_POSITION_SQL = """
 SELECT DISTINCT server_id, log_file, log_pos, event_type, gtid, db_name, table_name
 FROM binlog_events

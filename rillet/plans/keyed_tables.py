@@ -227,13 +227,13 @@ def sort_rows(spark: SparkSession, base: str) -> DataFrame:
     return out.select("position", "batch_no", "batch_op", "id", "name", "price", "dt", "ts")
 
 
-# Reference SQL (DuckDB) for partition_paths.
+# Yardstick SQL (DuckDB) for partition_paths.
 PARTITION_PATHS_SQL = """
 SELECT batch_no, id, dt, ts, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path
 FROM load_rows
 """
 
-# Reference SQL (DuckDB) for precombine_batch.
+# Yardstick SQL (DuckDB) for precombine_batch.
 PRECOMBINE_BATCH_SQL = """
 WITH r AS (
   SELECT *, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path FROM load_rows
@@ -246,7 +246,7 @@ k AS (
 SELECT batch_no, id, partition_path, batch_op, name, price, dt, ts, rows_in_group FROM k WHERE rn = 1
 """
 
-# Reference SQL (DuckDB) for read_merged.
+# Yardstick SQL (DuckDB) for read_merged.
 READ_MERGED_SQL = """
 WITH r AS (
   SELECT *, 'dt=' || CASE WHEN dt IS NULL OR dt = '' THEN 'default' ELSE dt END AS partition_path FROM load_rows

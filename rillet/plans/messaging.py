@@ -103,10 +103,10 @@ def topic_relay_batch(spark: SparkSession, base: str, target: str | None = None)
     return spark.read.parquet(path).select("source_partition", "source_offset", "value")
 
 
-# Reference SQL (DuckDB) for filter_tags.
+# Yardstick SQL (DuckDB) for filter_tags.
 FILTER_TAGS_SQL = "SELECT * FROM order_steps WHERE tag IN ('TagA', 'TagD')"
 
-# Reference SQL (DuckDB) for route_by_key.
+# Yardstick SQL (DuckDB) for route_by_key.
 ROUTE_BY_KEY_SQL = """
 WITH m AS (SELECT DISTINCT ON (msg_id) * FROM order_steps),
 q AS (SELECT *, (((order_id % 4) + 4) % 4)::INT AS queue FROM m)
@@ -116,7 +116,7 @@ SELECT msg_id, order_id, step, tag, send_seq, queue,
 FROM q
 """
 
-# Reference SQL (DuckDB) for ordered_steps.
+# Yardstick SQL (DuckDB) for ordered_steps.
 ORDERED_STEPS_SQL = """
 WITH m AS (SELECT DISTINCT ON (msg_id) * FROM order_steps WHERE order_id IS NOT NULL)
 SELECT order_id, list(step ORDER BY send_seq, msg_id) AS steps, count(*) AS messages,

@@ -180,33 +180,33 @@ def apply_window(spark: SparkSession, base: str) -> DataFrame:
     return r.groupBy("sensor_id", "window_start").applyInPandas(window_stats, schema)
 
 
-# Reference SQL (DuckDB) for sensor_window_counts.
+# Yardstick SQL (DuckDB) for sensor_window_counts.
 SENSOR_WINDOW_COUNTS_SQL = """
 SELECT sensor_id, ts - ((ts % 30000) + 30000) % 30000 AS window_start,
        ts - ((ts % 30000) + 30000) % 30000 + 30000 AS window_end, count(*) AS readings
 FROM sensor_readings GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for global_window_rows.
+# Yardstick SQL (DuckDB) for global_window_rows.
 GLOBAL_WINDOW_ROWS_SQL = """
 SELECT sensor_id, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts, max(temperature) AS max_temperature
 FROM sensor_readings GROUP BY sensor_id
 """
 
-# Reference SQL (DuckDB) for last_value_per_key.
+# Yardstick SQL (DuckDB) for last_value_per_key.
 LAST_VALUE_PER_KEY_SQL = """
 SELECT sensor_id, arg_max(temperature, arrival_seq) AS last_temperature, arg_max(ts, arrival_seq) AS last_ts,
        max(arrival_seq) AS last_arrival_seq
 FROM sensor_readings GROUP BY sensor_id
 """
 
-# Reference SQL (DuckDB) for window_all_counts.
+# Yardstick SQL (DuckDB) for window_all_counts.
 WINDOW_ALL_COUNTS_SQL = """
 SELECT ts - ((ts % 30000) + 30000) % 30000 AS window_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
 FROM sensor_readings GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for late_rows_side_output.
+# Yardstick SQL (DuckDB) for late_rows_side_output.
 LATE_ROWS_SIDE_OUTPUT_SQL = """
 WITH w AS (
   SELECT *, max(ts) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark
@@ -214,7 +214,7 @@ WITH w AS (
 SELECT arrival_seq, sensor_id, ts, temperature, watermark FROM w WHERE ts <= watermark
 """
 
-# Reference SQL (DuckDB) for late_window_counts.
+# Yardstick SQL (DuckDB) for late_window_counts.
 LATE_WINDOW_COUNTS_SQL = """
 WITH w AS (
   SELECT *, max(ts) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm,
@@ -230,7 +230,7 @@ SELECT sensor_id, window_start, count(*) FILTER (k = 'on_time') AS on_time, coun
 FROM c GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for session_windows.
+# Yardstick SQL (DuckDB) for session_windows.
 SESSION_WINDOWS_SQL = """
 WITH g AS (
   SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) <= 10000 THEN 0 ELSE 1 END AS brk
@@ -241,7 +241,7 @@ SELECT sensor_id, min(ts) AS session_start, max(ts) + 10000 AS session_end, coun
 FROM s GROUP BY sensor_id, sid
 """
 
-# Reference SQL (DuckDB) for format_epoch_ms.
+# Yardstick SQL (DuckDB) for format_epoch_ms.
 FORMAT_EPOCH_MS_SQL = """
 SELECT arrival_seq, ts, strftime(make_timestamp(ts * 1000), '%Y-%m-%d %H:%M:%S') AS ts_text FROM sensor_readings
 """

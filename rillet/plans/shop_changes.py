@@ -300,7 +300,7 @@ def order_events_decode(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("partition", "offset", *ORDER_MESSAGE.fieldNames())
 
 
-# Reference SQL (DuckDB) for the current orders table, shared by the order queries below.
+# Yardstick SQL (DuckDB) for the current orders table, shared by the order queries below.
 _CURRENT_ORDERS_SQL = """
 WITH m AS (SELECT decode(value) AS v FROM change_feed WHERE topic = 'shopdb.shop.orders' AND value IS NOT NULL),
 j AS (SELECT v::JSON AS j FROM m WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'),
@@ -315,21 +315,21 @@ cur AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY order_number
         ORDER BY CAST(split_part(f, '.', -1) AS BIGINT) DESC, f DESC, p DESC) = 1)
 """
 
-# Reference SQL (DuckDB) for cdc_daily_gmv.
+# Yardstick SQL (DuckDB) for cdc_daily_gmv.
 DAILY_GMV_SQL = _CURRENT_ORDERS_SQL + """
 SELECT strftime(strptime(a->>'order_date', '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') AS day_str,
        sum((a->>'price')::DECIMAL(10, 2))::DECIMAL(20, 2) AS gmv
 FROM cur WHERE op <> 'd' AND (a->>'order_status')::INT = 1 GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for retracting_daily_sum.
+# Yardstick SQL (DuckDB) for retracting_daily_sum.
 RETRACTING_DAILY_SUM_SQL = _CURRENT_ORDERS_SQL + """
 SELECT strftime(strptime(a->>'order_date', '%Y-%m-%d %H:%M:%S'), '%Y%m%d') AS order_date,
        sum((a->>'price')::DECIMAL(10, 2))::DECIMAL(20, 2) AS sum_price
 FROM cur WHERE op <> 'd' GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for materialize_products.
+# Yardstick SQL (DuckDB) for materialize_products.
 MATERIALIZE_PRODUCTS_SQL = """
 WITH m AS (SELECT decode(value) AS v FROM change_feed WHERE topic = 'shopdb.shop.products' AND value IS NOT NULL),
 j AS (SELECT v::JSON AS j FROM m WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'),

@@ -76,7 +76,7 @@ def flat_map(spark: SparkSession, base: str) -> DataFrame:
     return run_flat_map(lines(spark, base), line_items("value"), keep=["line_id"])
 
 
-# Reference SQL (DuckDB) for word_count.
+# Yardstick SQL (DuckDB) for word_count.
 WORD_COUNT_SQL = """
 WITH w AS (
   SELECT unnest(regexp_split_to_array(
@@ -86,7 +86,7 @@ WITH w AS (
 SELECT word, count(*) AS word_count FROM w WHERE word <> '' GROUP BY word
 """
 
-# Reference SQL (DuckDB) for running_word_count.
+# Yardstick SQL (DuckDB) for running_word_count.
 RUNNING_WORD_COUNT_SQL = """
 WITH toks AS (
   SELECT line_id, list_filter(regexp_split_to_array(
@@ -99,10 +99,10 @@ SELECT line_id, token_pos::INT AS token_pos, word,
 FROM occ
 """
 
-# Reference SQL (DuckDB) for first_n_lines.
+# Yardstick SQL (DuckDB) for first_n_lines.
 FIRST_N_LINES_SQL = "SELECT line_id, value FROM word_lines ORDER BY line_id LIMIT 1000"
 
-# Reference SQL (DuckDB) for message_running_count.
+# Yardstick SQL (DuckDB) for message_running_count.
 MESSAGE_RUNNING_COUNT_SQL = """
 SELECT line_id, value, row_number() OVER (PARTITION BY value ORDER BY line_id) AS seen_count
 FROM word_lines WHERE value IS NOT NULL

@@ -92,7 +92,7 @@ def registered_partition_counts(spark: SparkSession, path: str, table: str, sche
     return spark.table(table).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) for app_pv_uv.
+# Yardstick SQL (DuckDB) for app_pv_uv.
 APP_PV_UV_SQL = """
 SELECT (CASE WHEN app < 50 THEN 1 ELSE app END)::INT AS app_bucket, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM app_visits GROUP BY 1

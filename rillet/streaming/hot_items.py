@@ -3,8 +3,9 @@ emitted once, when the watermark closes it, with its three most viewed items.
 
 The watermark trails the largest event time seen with no slack (the log's times mostly
 rise). A view is not counted in a window that the watermark had already closed; with chained
-stateful operators Spark judges late rows by the watermark of the previous micro-batch. Counting is Spark's windowed streaming aggregation; ranking is a second
-aggregation per window (streams reject ``row_number``), chained in append mode.
+stateful operators Spark filters late rows by the watermark of the previous micro-batch.
+Counting is Spark's windowed streaming aggregation; ranking is a second aggregation per
+window (streams reject ``row_number``), chained in append mode.
 """
 
 from __future__ import annotations

@@ -39,6 +39,6 @@ TABLES = ["binlog_events", "word_lines", "user_behavior", "sensor_readings", "or
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, sf001, query, sql):
+def test_query_matches_duckdb_sql(spark, sf001, query, sql):
     con = duck(sf001, TABLES)
     assert_same(query(spark, sf001), con, sql)
