@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import ship_package
+
 
 def flat_map(df: DataFrame, fn: Column, keep: list[str] | None = None) -> DataFrame:
     """One row to zero, one or many rows: ``fn`` is an array-of-struct Column (built from
@@ -19,6 +21,8 @@ def flat_map_pandas(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], s
     """For logic Spark functions cannot express: ``fn`` maps a pandas batch of rows to a
     pandas frame of output rows of ``schema`` (Arrow batches, never one row at a time)."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield fn(pdf)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rillet.functions.timefmt import floor_to, format_epoch_ms
 from rillet.operators.running import max_before, running_count
 from rillet.operators.windows import session_summary
-from rillet.session import read_table, use_utc, work_dir
+from rillet.session import read_table, ship_package, use_utc, work_dir
 
 WINDOW_MS = 30_000
 
@@ -175,6 +175,7 @@ def window_stats(pdf: pd.DataFrame) -> pd.DataFrame:
 def apply_window(spark: SparkSession, base: str) -> DataFrame:
     """A user function over each sensor's 30 s window: key, window bounds and all the
     window's rows go to ``window_stats`` (pandas, one Arrow batch per window)."""
+    ship_package(spark)
     r = readings(spark, base).withColumn("window_start", floor_to("ts", WINDOW_MS))
     schema = "sensor_id string, window_start bigint, window_end bigint, readings bigint, first_temperature double, spread double"
     return r.groupBy("sensor_id", "window_start").applyInPandas(window_stats, schema)

@@ -81,3 +81,22 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rillet`` importable in the Python workers of this session, once: jobs that run
+    pandas functions on executors refer to them by module. The package is zipped on the
+    driver and handed to Spark, which copies it to every executor. (A cluster submit with
+    ``--py-files`` does the same.)"""
+    sc = spark.sparkContext
+    if getattr(sc, "_rillet_shipped", False):
+        return
+    import shutil
+
+    import rillet
+
+    pkg_dir = os.path.dirname(os.path.abspath(rillet.__file__))
+    staging = tempfile.mkdtemp(prefix="rillet-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "rillet"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="rillet")
+    sc.addPyFile(archive)
+    sc._rillet_shipped = True

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillet.session import stream_table, use_utc, work_dir
+from rillet.session import ship_package, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
 OUT_SCHEMA = "line_id long, value string, seen_count long"
@@ -28,6 +28,7 @@ def count_values(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
+    ship_package(lines.sparkSession)
     msgs = lines.where(F.col("value").isNotNull()).select("line_id", "value")
     return msgs.groupBy("value").applyInPandasWithState(count_values, OUT_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
 

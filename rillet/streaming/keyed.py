@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillet.session import stream_table, use_utc, work_dir
+from rillet.session import ship_package, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
 OUT_SCHEMA = "item_id long, views long, last_view timestamp, status string"
@@ -35,6 +35,7 @@ def view_activity(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def item_activity(log: DataFrame) -> DataFrame:
+    ship_package(log.sparkSession)
     views = log.where(F.lower("behavior") == "pv").select("item_id", F.timestamp_seconds("ts").alias("event_time"))
     return views.withWatermark("event_time", "0 seconds").groupBy("item_id").applyInPandasWithState(
         view_activity, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
