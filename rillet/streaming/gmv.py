@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from rillet.operators import changelog as cl
 from rillet.operators import tables as kt
-from rillet.plans.shop_changes import ORDER_FIELDS, ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_FIELDS, PRODUCT_IMAGE, PRODUCTS_TOPIC, day_text
+from rillet.plans.shop_changes import ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, day_text
 from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
@@ -99,53 +99,117 @@ def streaming_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     return gmv_from_log(spark, f"{root}/deltas")
 
 
+def _newest(changes: DataFrame, key: str, payload: list) -> DataFrame:
+    """Newest change per key in one batch: payload columns, position, and whether the key is
+    present after it (false for a delete)."""
+    decisive = changes.where(F.col("change_op") != "-U")
+    positive = F.col("change_op").isin(*cl.POSITIVE)
+    img = F.struct(*payload, positive.alias("present"), F.col("source_file").alias("_n"), F.col("source_pos").alias("_p"))
+    rank = F.struct(cl.position(), F.when(positive, 1).otherwise(0))
+    return decisive.groupBy(key).agg(F.max_by(img, rank).alias("_l")).select(key, "_l.*")
+
+
+def _apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, buckets: int):
+    """Compare a batch's newest changes with the keyed state table at ``path`` (bucketed by
+    key; deleted keys stay as tombstones). Returns the applied rows (newer than the stored
+    ones, with the stored row's columns as ``o_*``), the state after the batch (the whole
+    table, lazily), the new content of the touched buckets and the touched bucket list."""
+    new = new.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    cols = [c for c in new.columns if c != "bucket"]
+    exists = kt._exists(spark, f"{path}/_SUCCESS")
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    stored = spark.read.parquet(path) if exists else new.limit(0)
+    old = stored.where(F.col("bucket").isin(touched)).select(*[F.col(c).alias(f"o_{c}") if c != key else F.col(c) for c in cols])
+    cmp = new.join(old, key, "left")
+    newer = F.col("o__n").isNull() | (
+        F.struct(cl.file_sequence("_n"), F.col("_n"), F.col("_p")) > F.struct(cl.file_sequence("o__n"), F.col("o__n"), F.col("o__p"))
+    )
+    applied = pin(cmp.where(newer))
+    kept_touched = stored.where(F.col("bucket").isin(touched)).join(applied.select(key), key, "left_anti")
+    touched_after = kept_touched.select(*cols, "bucket").unionByName(applied.select(*cols, "bucket"))
+    after = stored.where(~F.col("bucket").isin(touched)).select(*cols, "bucket").unionByName(touched_after)
+    return applied, after, touched_after, touched, exists
+
+
+def _write_buckets(content: DataFrame, path: str, exists: bool) -> None:
+    w = pin(content).write.mode("overwrite").partitionBy("bucket")
+    if exists:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(path)
+
+
+def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+    """One micro-batch of the joined daily GMV changelog.
+
+    The orders and products states are keyed tables bucketed by key. The batch's newest
+    changes that are newer than the stored ones are applied; the days they affect are the old
+    and new days of changed paid orders and the days of paid orders pointing at changed
+    products. Only those days are recomputed and compared with the stored GMV; a changed day
+    is published as a retraction (op d) of its old value and a re-addition (op c) of its new
+    one. The envelopes are written before the states, so a replayed batch finds them done and
+    only redoes the (idempotent) state updates.
+    """
+    orders_path, products_path, gmv_path = f"{root}/orders", f"{root}/products", f"{root}/gmv"
+    topic = f"{root}/topic/batch_id={batch_id}"
+    o_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
+    p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
+    o_new = _newest(o_ch, "order_number", [day_text().alias("day_str"), "quantity", "product_id",
+                                           F.coalesce(F.col("order_status") == 1, F.lit(False)).alias("paid")])
+    p_new = _newest(p_ch, "id", ["price"])
+    o_applied, orders_after, o_touched, o_buckets, o_exists = _apply_newest(spark, orders_path, o_new, "order_number", buckets)
+    p_applied, products_after, p_touched, p_buckets, p_exists = _apply_newest(spark, products_path, p_new, "id", buckets)
+
+    live_orders = orders_after.where("present AND paid")
+    by_orders = o_applied.where("o_present AND o_paid").select(F.col("o_day_str").alias("day_str")).unionByName(
+        o_applied.where("present AND paid").select("day_str")
+    )
+    by_products = live_orders.join(p_applied.select(F.col("id").alias("product_id")), "product_id", "left_semi").select("day_str")
+    affected = pin(by_orders.unionByName(by_products).distinct())
+
+    prices = products_after.where("present").select(F.col("id").alias("product_id"), F.col("price").alias("p_price"))
+    new_gmv = (
+        live_orders.join(affected, live_orders.day_str.eqNullSafe(affected.day_str), "left_semi")
+        .join(prices, "product_id", "left")
+        .groupBy("day_str").agg(F.sum(F.col("p_price") * F.col("quantity")).cast(DecimalType(28, 2)).alias("gmv"))
+    )
+    new_gmv = pin(new_gmv)
+    gmv_exists = kt._exists(spark, f"{gmv_path}/_SUCCESS")
+    stored_gmv = spark.read.parquet(gmv_path) if gmv_exists else new_gmv.limit(0)
+    old_gmv = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_semi")
+    if not kt._exists(spark, f"{topic}/_SUCCESS"):
+        diff = cl.diff_tables(old_gmv, new_gmv, ["day_str"], ["gmv"])
+        diff.select(
+            F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
+            cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
+        ).write.mode("overwrite").parquet(topic)
+    _write_buckets(o_touched, orders_path, o_exists)
+    _write_buckets(p_touched, products_path, p_exists)
+    unaffected = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_anti")
+    pin(unaffected.unionByName(new_gmv)).write.mode("overwrite").parquet(gmv_path)
+
+
 def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
-    """The joined daily GMV published as change envelopes: each micro-batch brings the order
-    and product snapshots up to date, recomputes the joined GMV, and publishes a retraction
-    (op d) and a re-addition (op c) for every day whose value changed. Returns the published
-    envelopes with their batch id and day."""
+    """The joined daily GMV published as change envelopes by a stream over the feed; returns
+    the published envelopes with their batch id, day and change kind."""
     use_utc(spark)
     root = work_dir(spark, "gmv_changelog")
-    feed = stream_table(spark, base, "change_feed")
+    run_gmv_changelog(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/topic")
+
 
+def run_gmv_changelog(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        orders_path, products_path, gmv_path = f"{root}/orders", f"{root}/products", f"{root}/gmv"
-        o_changes, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
-        p_changes, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
-        o_all = _with_snapshot(s, orders_path, batch_id, o_changes, ORDER_FIELDS)
-        p_all = _with_snapshot(s, products_path, batch_id, p_changes, PRODUCT_FIELDS)
-        orders = cl.materialize(o_all, ["order_number"], ORDER_FIELDS)
-        products = cl.materialize(p_all, ["id"], PRODUCT_FIELDS)
-        o_all.write.mode("overwrite").parquet(f"{orders_path}/batch_id={batch_id}")
-        p_all.write.mode("overwrite").parquet(f"{products_path}/batch_id={batch_id}")
-        paid = orders.where(F.col("order_status") == 1)
-        p = products.select(F.col("id").alias("p_id"), F.col("price").alias("p_price"))
-        gmv = paid.join(p, paid.product_id == p.p_id, "left").groupBy(day_text().alias("day_str")).agg(
-            F.sum(F.col("p_price") * F.col("quantity")).cast(DecimalType(28, 2)).alias("gmv")
-        )
-        prev = s.read.parquet(f"{gmv_path}/batch_id={batch_id - 1}") if batch_id > 0 else gmv.limit(0)
-        diff = cl.diff_tables(prev, gmv, ["day_str"], ["gmv"])
-        env = diff.select(
-            F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
-            cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
-        )
-        env.write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
-        gmv.write.mode("overwrite").parquet(f"{gmv_path}/batch_id={batch_id}")
+        publish_gmv_changes(batch.sparkSession, batch, batch_id, root)
 
-    q = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    drain(q)
-    return spark.read.parquet(f"{root}/topic")
+    q = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    drain(q, timeout_seconds)
 
 
-def _with_snapshot(spark: SparkSession, path: str, batch_id: int, changes: DataFrame, payload: list[str]) -> DataFrame:
-    """Decisive changes so far: the previous batch's kept changes plus this batch's."""
-    cols = [*payload, "change_op", "source_file", "source_pos"]
-    keys = payload[:1]
-    fresh = changes.where(F.col("change_op") != "-U").select(*cols)
-    if batch_id == 0:
-        merged = fresh
-    else:
-        merged = spark.read.parquet(f"{path}/batch_id={batch_id - 1}").select(*cols).unionByName(fresh)
-    rank = F.struct(cl.position(), F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0))
-    return merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_l")).select("_l.*")
+def gmv_from_envelopes(spark: SparkSession, topic: str) -> DataFrame:
+    """Replays published envelopes: per day, the value of the last re-addition unless a later
+    retraction removed it."""
+    schema = "before struct<day_str:string,gmv:decimal(28,2)>, after struct<day_str:string,gmv:decimal(28,2)>, op string"
+    env = spark.read.parquet(topic).select("batch_id", "day_str", "change_op", F.from_json("value", schema).alias("e"))
+    order = F.struct("batch_id", F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0))
+    last = env.groupBy("day_str").agg(F.max_by(F.struct("change_op", "e"), order).alias("_l"))
+    return last.where(F.col("_l.change_op").isin(*cl.POSITIVE)).select("day_str", F.col("_l.e.after.gmv").alias("gmv"))

@@ -145,3 +145,13 @@ def test_hot_items_stream_emits_closed_windows_once(spark, sf001, scratch):
             want[(dt.datetime.fromtimestamp(s + 3600, dt.timezone.utc).replace(tzinfo=None).isoformat(), rank, i, -nc)] += 1
     g = rows_of_spark(got)
     assert g == want, (len(g), len(want), sorted(g - want)[:4], sorted(want - g)[:4])
+
+
+def test_gmv_changelog_replays_to_the_joined_gmv(spark, sf001, scratch):
+    schema = _split(spark, sf001, "change_feed", f"{scratch}/feed", 4)
+    gmv.run_gmv_changelog(_stream(spark, f"{scratch}/feed", schema), f"{scratch}/out", f"{scratch}/cp")
+    replayed = gmv.gmv_from_envelopes(spark, f"{scratch}/out/topic")
+    assert rows_of_spark(replayed) == rows_of_spark(shop_changes.daily_gmv_joined_frame(spark, sf001))
+    env = spark.read.parquet(f"{scratch}/out/topic")
+    # Every day changes at most once per batch: one retraction and one re-addition at most.
+    assert env.groupBy("batch_id", "day_str", "change_op").count().where("count > 1").count() == 0
