@@ -1,9 +1,9 @@
 """Keyed, partitioned Parquet tables maintained by Spark jobs.
 
 A row is identified by its key fields and its partition path. Writes rewrite only the
-partitions a batch touches (dynamic partition overwrite); the new content of those
-partitions is first pinned in the checkpoint folder, so the job never reads files it is
-replacing. One writer at a time; a commit is atomic per partition, not across partitions.
+partitions a batch touches (dynamic partition overwrite: the new files are staged and swapped
+in when the job commits, so a write may read the partitions it replaces). One writer at a
+time; a commit is atomic per partition, not across partitions.
 """
 
 from __future__ import annotations
@@ -91,20 +91,33 @@ def partition_values(df: DataFrame, partition_col: str = PARTITION_COLUMN) -> li
 
 def create(df: DataFrame, path: str) -> None:
     """Write a new table, one folder per partition path; fails if the path exists."""
-    df.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+    df.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def insert(df: DataFrame, path: str) -> None:
     """Append rows as they are; duplicates are kept. Creates the table on first write."""
-    df.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-
-
-def commit(spark: SparkSession, path: str, content: DataFrame, touched: list[str], columns: list[str], partition_col: str = PARTITION_COLUMN) -> None:
-    """Replace the touched partitions with ``content``. Partitions left without rows are
-    overwritten with an empty file set, so they read as empty."""
-    pinned = pin(content.select(*columns, partition_col))
-    present = set(partition_values(pinned, partition_col))
-    (pinned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    df.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def commit(
+    spark: SparkSession,
+    path: str,
+    content: DataFrame,
+    touched: list[str],
+    columns: list[str],
+    partition_col: str = PARTITION_COLUMN,
+    may_empty: bool = True,
+) -> None:
+    """Replace the touched partitions with ``content`` (which may read those same partitions:
+    dynamic partition overwrite stages the new files and swaps them in only when every task
+    has finished). With ``may_empty``, touched partitions left without rows are overwritten
+    with an empty file set, so they read as empty."""
+    out = content.select(*columns, partition_col)
+    present = set(partition_values(out, partition_col)) if may_empty else set(touched)
+    # Rebalance by partition: adaptive execution merges small write tasks and splits a hot
+    # partition over several, so each commit writes few files without a single-task partition.
+    out = out.hint("rebalance", partition_col)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     empty = spark.createDataFrame([], content.select(*columns).schema)
     for part in touched:
@@ -127,7 +140,8 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, identity: list[s
         ).drop("_stored_max")
     kept = stored.join(winners.select(*identity), identity, "left_anti")
     content = kept.select(*columns, PARTITION_COLUMN).unionByName(winners.select(*columns, PARTITION_COLUMN))
-    commit(spark, path, content, touched, columns)
+    # Every touched partition receives at least its incoming rows, so none is emptied.
+    commit(spark, path, content, touched, columns, may_empty=False)
 
 
 def delete(spark: SparkSession, path: str, keys: DataFrame, identity: list[str], columns: list[str]) -> None:
@@ -186,3 +200,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (through Hadoop's file system, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()

@@ -145,7 +145,7 @@ def apply_batches(spark: SparkSession, base: str, path: str, name: str | None =
     ops = rows.groupBy("batch_no").agg(F.first("batch_op").alias("op")).orderBy("batch_no").collect()
     for r in ops:
         n, op = r["batch_no"], r["op"]
-        marker = f"{path}/_batches/batch_no={n}"
+        marker = f"{path}/_batches/batch_no={n}.done"
         if kt._exists(spark, marker):
             continue
         b = rows.where((F.col("batch_no") == n) & F.col("id").isNotNull())
@@ -159,7 +159,7 @@ def apply_batches(spark: SparkSession, base: str, path: str, name: str | None =
             kt.upsert(spark, path, kt.reduce_by_identity(b, IDENTITY, ORDERING), IDENTITY, COLUMNS, ordering="ts")
         if name:
             kt.register(spark, name, path)
-        spark.createDataFrame([(n, op)], "batch_no int, op string").write.mode("overwrite").parquet(marker)
+        kt.touch(spark, marker)
 
 
 def apply_load_batches(spark: SparkSession, base: str) -> DataFrame:
