@@ -155,3 +155,26 @@ def test_gmv_changelog_replays_to_the_joined_gmv(spark, sf001, scratch):
     env = spark.read.parquet(f"{scratch}/out/topic")
     # Every day changes at most once per batch: one retraction and one re-addition at most.
     assert env.groupBy("batch_id", "day_str", "change_op").count().where("count > 1").count() == 0
+
+
+def test_early_window_counts_never_fall_and_end_at_the_batch_counts(spark, sf001, scratch):
+    from rillet.plans import sensors as sensor_jobs
+    from rillet.streaming import sensors as sensor_stream
+
+    readings = read_table(spark, sf001, "sensor_readings")
+    folder = f"{scratch}/readings"
+    for i, (lo, hi) in enumerate([(0, 400000), (400000, None)]):
+        part = readings.where(F.col("arrival_seq") >= lo) if hi is None else readings.where((F.col("arrival_seq") >= lo) & (F.col("arrival_seq") < hi))
+        part.write.parquet(f"{folder}/p{i}")
+    sensor_stream.run_early_counts(_stream(spark, folder, readings.schema), f"{scratch}/out", f"{scratch}/cp")
+    log = spark.read.parquet(f"{scratch}/out")
+    emitted = {}
+    for r in log.orderBy("batch_id").collect():
+        key = (r["sensor_id"], r["window_start"])
+        assert r["count"] >= emitted.get(key, 0)
+        emitted[key] = r["count"]
+    final = {(r["sensor_id"], r["window_start"]): r["readings"] for r in sensor_stream.final_counts(spark, f"{scratch}/out").collect()}
+    batch = {(r["sensor_id"], r["window_start"]): r["readings"] for r in sensor_jobs.sensor_window_counts(spark, sf001).collect()}
+    # Late readings behind the watermark are dropped by the stream, never added.
+    assert set(final) <= set(batch) and all(final[k] <= batch[k] for k in final)
+    assert sum(final.values()) >= 0.9 * sum(batch.values())
