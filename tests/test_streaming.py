@@ -178,3 +178,32 @@ def test_early_window_counts_never_fall_and_end_at_the_batch_counts(spark, sf001
     # Late readings behind the watermark are dropped by the stream, never added.
     assert set(final) <= set(batch) and all(final[k] <= batch[k] for k in final)
     assert sum(final.values()) >= 0.9 * sum(batch.values())
+
+
+def test_lookup_join_sees_the_dimension_at_processing_time(spark, sf001, scratch):
+    from rillet.streaming import lookup
+
+    feed = read_table(spark, sf001, "change_feed").where(F.col("topic") == "shop.order_events")
+    folder = f"{scratch}/feed"
+    feed.where(F.col("offset") % 2 == 0).write.parquet(f"{folder}/p0")
+    products = shop_changes.materialize_products(spark, sf001)
+    products.write.parquet(f"{scratch}/products/v1")
+    # The second version of the dimension is made up for the test: every price doubled.
+    products.withColumn("price", (F.col("price") * 2).cast("decimal(10,2)")).write.parquet(f"{scratch}/products/v2")
+    version = {"path": f"{scratch}/products/v1"}
+
+    def load(s):
+        return s.read.parquet(version["path"])
+
+    lookup.run_lookup_enrich(_stream(spark, folder, feed.schema), load, f"{scratch}/out", f"{scratch}/cp")
+    version["path"] = f"{scratch}/products/v2"
+    feed.where(F.col("offset") % 2 == 1).write.parquet(f"{folder}/p1")
+    lookup.run_lookup_enrich(_stream(spark, folder, feed.schema), load, f"{scratch}/out", f"{scratch}/cp")
+
+    out = spark.read.parquet(f"{scratch}/out")
+    prices = {r["id"]: r["price"] for r in products.collect()}
+    rows = out.where(F.col("product_price").isNotNull()).collect()
+    assert rows and out.count() == feed.where(F.col("value").isNotNull()).count()
+    for r in rows:
+        factor = 1 if r["offset"] % 2 == 0 else 2
+        assert r["product_price"] == prices[r["product_id"]] * factor
