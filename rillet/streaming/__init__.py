@@ -1,6 +1,6 @@
 """Structured Streaming forms of the jobs: saved offsets and state in a checkpoint folder,
 sinks that are idempotent per micro-batch, so a stop and restart counts every row once."""
 
-from rillet.streaming import counts, gmv, hot_items, keyed, lookup, orders_table, relay, sensors, ttl, visits
+from rillet.streaming import counts, gmv, hot_items, hourly, keyed, lookup, orders_table, relay, sensors, ttl, visits
 
-__all__ = ["counts", "gmv", "hot_items", "keyed", "lookup", "orders_table", "relay", "sensors", "ttl", "visits"]
+__all__ = ["counts", "gmv", "hot_items", "hourly", "keyed", "lookup", "orders_table", "relay", "sensors", "ttl", "visits"]
