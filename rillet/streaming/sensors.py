@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.timefmt import floor_to
+from rillet.operators.running import max_before
+from rillet.operators.tables import _exists
+from rillet.plans.sensors import WINDOW_MS
 from rillet.session import stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
@@ -44,3 +48,47 @@ def sensor_early_firing_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "early_firing")
     run_early_counts(stream_table(spark, base, "sensor_readings"), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
+
+
+def late_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, delay_ms: int = 10_000, lateness_ms: int = 10_000) -> None:
+    """One micro-batch of the lateness counts. The watermark before a reading is the largest
+    time of all earlier arrivals: the maximum carried from earlier batches (``_max``) or of
+    earlier readings of this batch. Per-window counts of the batch go to a delta log (one
+    folder per batch id, rewritten on replay); dropped readings go to a side output."""
+    carried = None
+    if _exists(spark, f"{root}/_max"):
+        prev = spark.read.parquet(f"{root}/_max").where(F.col("batch_id") < batch_id)
+        carried = prev.agg(F.max("max_ts")).first()[0]
+    r = max_before(batch, "arrival_seq", "ts", "_before")
+    wm = F.greatest(F.col("_before"), F.lit(carried).cast("bigint")) - F.lit(delay_ms)
+    start = floor_to("ts", WINDOW_MS)
+    last_ms = start + F.lit(WINDOW_MS - 1)
+    cls = (
+        F.when(wm.isNotNull() & (last_ms + F.lit(lateness_ms) <= wm), F.lit("dropped"))
+        .when(wm.isNotNull() & (last_ms <= wm), F.lit("late"))
+        .otherwise(F.lit("on_time"))
+    )
+    labelled = r.withColumn("window_start", start).withColumn("lateness", cls).withColumn("watermark", wm).drop("_before")
+    labelled.where(F.col("lateness") == "dropped").drop("lateness").write.mode("overwrite").parquet(f"{root}/dropped/batch_id={batch_id}")
+    labelled.groupBy("sensor_id", "window_start").agg(
+        F.count(F.when(F.col("lateness") == "on_time", 1)).alias("on_time"),
+        F.count(F.when(F.col("lateness") == "late", 1)).alias("late"),
+        F.count(F.when(F.col("lateness") == "dropped", 1)).alias("dropped"),
+    ).write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+    batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/_max/batch_id={batch_id}")
+
+
+def run_late_counts(readings: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    """Lateness counts over a stream delivered in arrival order."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        late_counts_batch(batch.sparkSession, batch, batch_id, root)
+
+    q = readings.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    drain(q, timeout_seconds)
+
+
+def late_counts_from_log(spark: SparkSession, root: str) -> DataFrame:
+    log = spark.read.parquet(f"{root}/counts")
+    s = log.groupBy("sensor_id", "window_start").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.sum("dropped").alias("dropped"))
+    return s.withColumn("accepted", F.col("on_time") + F.col("late"))

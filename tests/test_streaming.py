@@ -240,3 +240,19 @@ def test_hourly_stream_commits_partitions_behind_the_watermark(spark, sf001, scr
     counts = spark.table("hourly_stream_test").groupBy("dt", "hr").count()
     assert rows_of_spark(counts) == rows_of_spark(visits.hourly_partitioned_write(spark, sf001))
     assert spark.read.parquet(f"{path}/_committed").count() == spark.read.parquet(f"{path}/_written").distinct().count()
+
+
+def test_late_counts_stream_equals_batch(spark, sf001, scratch):
+    from rillet.plans import sensors as sensor_jobs
+    from rillet.streaming import sensors as sensor_stream
+
+    readings = read_table(spark, sf001, "sensor_readings")
+    folder = f"{scratch}/readings"
+    cuts = [0, 300000, 700000, None]
+    for i in range(3):
+        lo, hi = cuts[i], cuts[i + 1]
+        part = readings.where(F.col("arrival_seq") >= lo) if hi is None else readings.where((F.col("arrival_seq") >= lo) & (F.col("arrival_seq") < hi))
+        part.write.parquet(f"{folder}/p{i}")
+        sensor_stream.run_late_counts(_stream(spark, folder, readings.schema), f"{scratch}/out", f"{scratch}/cp")
+    got = sensor_stream.late_counts_from_log(spark, f"{scratch}/out")
+    assert rows_of_spark(got) == rows_of_spark(sensor_jobs.late_window_counts(spark, sf001))
