@@ -74,6 +74,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
 def run_gmv_stream(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, timeout_seconds: int = 600) -> None:
     """Run the GMV stream: delta log and current-orders table under ``root``, offsets and
     per-order state in ``checkpoint``."""
+    use_utc(feed.sparkSession)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch.sparkSession, batch, batch_id, root)
@@ -198,6 +199,7 @@ def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_gmv_changelog(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    use_utc(feed.sparkSession)
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         publish_gmv_changes(batch.sparkSession, batch, batch_id, root)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.tables import _exists, touch
 from rillet.plans.visits import hour_partitions, register_hour_table
+from rillet.session import use_utc
 from rillet.streaming.common import drain
 
 
@@ -46,6 +47,7 @@ def commit_ready(spark: SparkSession, path: str, zone: str, delay_seconds: int,
 
 
 def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zone: str = "Asia/Shanghai", delay_seconds: int = 60, table: str | None = None, timeout_seconds: int = 600) -> None:
+    use_utc(visits.sparkSession)
     schema_holder = {}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

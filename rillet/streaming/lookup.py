@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.plans.shop_changes import ORDER_EVENTS_TOPIC, ORDER_MESSAGE
 from rillet.sources.topics import decode_json_messages
+from rillet.session import use_utc
 from rillet.streaming.common import drain
 
 
@@ -27,6 +28,7 @@ def enrich_batch(orders: DataFrame, products: DataFrame) -> DataFrame:
 def run_lookup_enrich(feed: DataFrame, load_products: Callable[[SparkSession], DataFrame], out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
     """Enrich the order messages of a feed stream with ``load_products(spark)`` read at the
     time each micro-batch runs."""
+    use_utc(feed.sparkSession)
     orders, _ = decode_json_messages(feed.where(F.col("topic") == ORDER_EVENTS_TOPIC), ORDER_MESSAGE, keep=("partition", "offset"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

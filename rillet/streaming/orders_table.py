@@ -95,6 +95,7 @@ def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str, bucket
 def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int = 600) -> None:
     """Keep the table at ``path`` up to date from a feed stream; progress is saved in
     ``checkpoint`` so a restart resumes after the last applied batch."""
+    use_utc(feed.sparkSession)
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         apply_order_changes(batch.sparkSession, batch, path)
 
