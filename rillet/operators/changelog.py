@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from rillet.functions.jsonrows import is_object, kind, member, parse_json, struct_from
+from rillet.functions.jsonrows import MESSAGE_TIME_PATTERN
 
 CHANGE_OPS = ("c", "r", "u", "d")
 POSITIVE = ("+I", "+U")
@@ -33,6 +33,20 @@ def position(file_col: str = "source_file", pos_col: str = "source_pos") -> Colu
     return F.struct(file_sequence(file_col).alias("f"), F.col(file_col).alias("n"), F.col(pos_col).alias("p"))
 
 
+def _wire_type(dtype):
+    """How an image field is read off the wire: zone-less times and decimals as text (then
+    converted), everything else as declared."""
+    return StringType() if isinstance(dtype, (TimestampNTZType, DecimalType)) else dtype
+
+
+def _from_wire(c: Column, dtype) -> Column:
+    if isinstance(dtype, TimestampNTZType):
+        return F.try_to_timestamp(c, F.lit(MESSAGE_TIME_PATTERN)).cast("timestamp_ntz")
+    if isinstance(dtype, DecimalType):
+        return F.trim(c).try_cast(dtype)
+    return c
+
+
 def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Decode ``{before, after, source, op, ts_ms}`` envelopes from topic records.
 
@@ -41,59 +55,49 @@ def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[s
 
     * changes: one row per image, ``c``/``r`` -> ``+I`` from after, ``u`` -> ``-U`` from before
       and ``+U`` from after, ``d`` -> ``-D`` from before; columns are the image fields (read by
-      name, wrong kinds null), ``change_op``, ``source_file``, ``source_pos``,
-      ``source_ts_ms``, ``op`` and the ``keep`` columns.
-    * rejects: non-null values that are not a valid envelope, with topic, partition, offset and
-      the raw value. Null values (tombstones) are in neither.
+      name; an integer field holding text reads as null, a decimal field takes a decimal
+      string or number), ``change_op``, ``source_file``, ``source_pos``, ``source_ts_ms``,
+      ``op`` and the ``keep`` columns.
+    * rejects: non-null values that are not a valid envelope (not JSON, not an object, an
+      unknown op, or missing the image the op needs), with topic, partition, offset and the
+      raw value. Null values (tombstones) are in neither.
+
+    The text is parsed once, with Spark's JSON reader and a declared envelope schema.
     """
-    v = parse_json("value")
-    parsed = records.where(F.col("value").isNotNull()).select(
-        *[F.col(c) for c in ("topic", "partition", "offset") if c in records.columns],
-        *[F.col(c) for c in keep],
-        F.col("value"),
-        v.alias("_v"),
+    wire = StructType([StructField(f.name, _wire_type(f.dataType), True) for f in image_schema.fields])
+    envelope = (
+        StructType()
+        .add("before", wire)
+        .add("after", wire)
+        .add("op", StringType())
+        .add("source", StructType().add("file", StringType()).add("pos", LongType()).add("ts_ms", LongType()))
     )
-    env = F.col("_v")
-    op = F.when(kind(member(env, "op")) == "STRING", F.variant_get(env, "$.op", "string"))
-    before = member(env, "before")
-    after = member(env, "after")
-    has_before = is_object(before)
-    has_after = is_object(after)
-    valid = is_object(env) & (
-        (op.isin("c", "r") & has_after) | ((op == "u") & has_before & has_after) | ((op == "d") & has_before)
+    ids = [c for c in ("topic", "partition", "offset") if c in records.columns]
+    parsed = records.where(F.col("value").isNotNull()).select(
+        *[F.col(c) for c in ids], *[F.col(c) for c in keep], F.col("value"),
+        F.from_json(F.col("value").cast("string"), envelope).alias("_e"),
     )
+    op = F.col("_e.op")
+    before, after = F.col("_e.before"), F.col("_e.after")
+    valid = (op.isin("c", "r") & after.isNotNull()) | ((op == "u") & before.isNotNull() & after.isNotNull()) | ((op == "d") & before.isNotNull())
     flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
-    rejects = flagged.where(~F.col("_valid")).select(
-        *[c for c in ("topic", "partition", "offset") if c in records.columns],
-        F.col("value").cast("string").alias("raw_value"),
-    )
+    rejects = flagged.where(~F.col("_valid")).select(*ids, F.col("value").cast("string").alias("raw_value"))
 
     images = (
         F.when(op.isin("c", "r"), F.array(F.struct(F.lit("+I").alias("k"), after.alias("img"))))
         .when(op == "u", F.array(F.struct(F.lit("-U").alias("k"), before.alias("img")), F.struct(F.lit("+U").alias("k"), after.alias("img"))))
         .otherwise(F.array(F.struct(F.lit("-D").alias("k"), before.alias("img"))))
     )
-    src = member(env, "source")
     exploded = flagged.where("_valid").select(
-        *[F.col(c) for c in ("topic", "partition", "offset") if c in records.columns],
-        *[F.col(c) for c in keep],
-        op.alias("op"),
-        F.when(kind(member(src, "file")) == "STRING", F.variant_get(src, "$.file", "string")).alias("source_file"),
-        F.when(kind(member(src, "pos")) == "BIGINT", F.try_variant_get(src, "$.pos", "bigint")).alias("source_pos"),
-        F.when(kind(member(src, "ts_ms")) == "BIGINT", F.try_variant_get(src, "$.ts_ms", "bigint")).alias("source_ts_ms"),
-        F.inline(images),
+        *[F.col(c) for c in ids], *[F.col(c) for c in keep], op.alias("op"),
+        F.col("_e.source.file").alias("source_file"), F.col("_e.source.pos").alias("source_pos"),
+        F.col("_e.source.ts_ms").alias("source_ts_ms"), F.inline(images),
     )
+    fields = [_from_wire(F.col(f"img.{f.name}"), f.dataType).alias(f.name) for f in image_schema.fields]
     changes = exploded.select(
-        struct_from("img", image_schema).alias("_img"),
-        F.col("k").alias("change_op"),
-        "source_file",
-        "source_pos",
-        "source_ts_ms",
-        "op",
-        *[c for c in ("topic", "partition", "offset") if c in records.columns],
-        *keep,
-    ).select("_img.*", *[c for c in exploded.columns if c not in ("img", "k")] + ["change_op"])
+        *fields, F.col("k").alias("change_op"), "source_file", "source_pos", "source_ts_ms", "op", *ids, *keep
+    )
     return changes, rejects
 
 
