@@ -88,12 +88,17 @@ def item_pv_uv(spark: SparkSession, base: str) -> DataFrame:
     return pv_uv(views(spark, base), ["item_id"], "user_id")
 
 
-def approx_item_uv(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Exact views and approximately distinct viewing users (HyperLogLog++) per item and UTC
-    day."""
+def approx_item_uv(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Exact views and approximately distinct viewing users per item and UTC day.
+
+    Users go into a HyperLogLog sketch per group (Apache DataSketches, ``2^lg_config_k``
+    buckets: about 0.8% relative standard error at 14). A sketch stays a short exact list
+    while its group is small, so the many small groups cost little memory, and sketches merge
+    across tasks, so a hot item aggregates partially before the shuffle.
+    """
     v = views(spark, base).withColumn("day", F.to_date(F.timestamp_seconds("ts")))
     return v.groupBy("item_id", "day").agg(
-        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user_id", rsd).alias("uv_estimate")
+        F.count(F.lit(1)).alias("pv"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("uv_estimate")
     )
 
 
