@@ -7,7 +7,7 @@ expansion and grouping inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import floor_to
@@ -51,3 +51,46 @@ def session_summary(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, agg
         F.unix_millis(F.col("_s.end")).alias("session_end"),
         *[c for c in out.columns if c not in keys and c != "_s"],
     )
+
+
+def sessions_in_blocks(df: DataFrame, keys: list[str], ts: str, gap: int, bucket: int, values: list[str]) -> DataFrame:
+    """Sessions per key (maximal runs where each ``ts`` is at most ``gap`` after the previous
+    one), computed without sending a key's rows to one task.
+
+    Rows are sessionized inside each (key, time bucket of width ``bucket``), so a hot key is
+    spread over its buckets. Only the first and last session of a bucket can continue across
+    a bucket edge; those (at most two per bucket) are merged in a second, small sessionization
+    per key, and sessions inside a bucket are final as they are. Returns keys,
+    ``session_start``, ``session_end`` (last time + gap), ``readings`` and, per value column,
+    ``avg_<column>`` over its non-null values.
+    """
+    b = df.withColumn("_bkt", F.floor(F.col(ts) / F.lit(bucket)))
+    w = Window.partitionBy(*keys, "_bkt").orderBy(ts)
+    brk = F.when(F.lag(ts).over(w).isNull() | (F.col(ts) - F.lag(ts).over(w) > gap), 1).otherwise(0)
+    b = b.withColumn("_sid", F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    sums = []
+    for v in values:
+        sums += [F.sum(v).alias(f"_s_{v}"), F.count(v).alias(f"_n_{v}")]
+    local = b.groupBy(*keys, "_bkt", "_sid").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_rows"), *sums
+    )
+    wb = Window.partitionBy(*keys, "_bkt")
+    local = local.withColumn("_edge", (F.col("_sid") == F.min("_sid").over(wb)) | (F.col("_sid") == F.max("_sid").over(wb)))
+    carried = [c for c in local.columns if c.startswith("_s_") or c.startswith("_n_")]
+
+    inner = local.where(~F.col("_edge"))
+    edge = local.where(F.col("_edge"))
+    w2 = Window.partitionBy(*keys).orderBy("_start")
+    brk2 = F.when(F.lag("_last").over(w2).isNull() | (F.col("_start") - F.lag("_last").over(w2) > gap), 1).otherwise(0)
+    edge = edge.withColumn("_sid2", F.sum(brk2).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = edge.groupBy(*keys, "_sid2").agg(
+        F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("_rows").alias("_rows"),
+        *[F.sum(c).alias(c) for c in carried],
+    )
+    cols = [*keys, "_start", "_last", "_rows", *carried]
+    allsessions = inner.select(*cols).unionByName(merged.select(*cols))
+    out = [*keys, F.col("_start").alias("session_start"), (F.col("_last") + F.lit(gap)).alias("session_end"),
+           F.col("_rows").alias("readings")]
+    for v in values:
+        out.append(F.when(F.col(f"_n_{v}") > 0, F.col(f"_s_{v}") / F.col(f"_n_{v}")).alias(f"avg_{v}"))
+    return allsessions.select(*out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import floor_to, format_epoch_ms
 from rillet.operators.running import max_before, running_count
-from rillet.operators.windows import session_summary
+from rillet.operators.windows import sessions_in_blocks
 from rillet.session import read_table, ship_package, use_utc, work_dir
 
 WINDOW_MS = 30_000
@@ -44,13 +44,12 @@ def window_all_counts(spark: SparkSession, base: str) -> DataFrame:
     return per_sensor.groupBy("window_start").agg(F.sum("n").alias("readings"), F.count("sensor_id").alias("sensors"))
 
 
-def session_windows(spark: SparkSession, base: str, gap_ms: int = 10_000) -> DataFrame:
-    """Sessions of each sensor's readings, split where readings are more than ``gap_ms`` apart."""
+def session_windows(spark: SparkSession, base: str, gap_ms: int = 10_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Sessions of each sensor's readings, split where readings are more than ``gap_ms``
+    apart (readings exactly ``gap_ms`` apart share a session). Computed in hour buckets, so a
+    sensor that sends most readings is not one task."""
     r = readings(spark, base)
-    return session_summary(
-        r, ["sensor_id"], "ts", gap_ms,
-        [F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")],
-    )
+    return sessions_in_blocks(r, ["sensor_id"], "ts", gap_ms, bucket_ms, ["temperature"])
 
 
 def global_window_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Each query against an independent DuckDB statement of what it returns, at sf0.01."""
+"""Each query against an independent DuckDB statement of what it returns, on sf0.01 and on
+the odd tables."""
 
 import pytest
 
@@ -38,7 +39,11 @@ CASES = [
 TABLES = ["binlog_events", "word_lines", "user_behavior", "sensor_readings", "order_steps", "app_visits", "load_rows", "change_feed"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_duckdb_sql(spark, sf001, query, sql):
-    con = duck(sf001, TABLES)
-    assert_same(query(spark, sf001), con, sql)
+def test_query_matches_duckdb_sql(spark, data_root, folder, query, sql):
+    import os
+
+    base = os.path.join(data_root, folder)
+    con = duck(base, TABLES)
+    assert_same(query(spark, base), con, sql)

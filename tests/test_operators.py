@@ -168,3 +168,36 @@ def test_conform_map(spark):
     schema = StructType().add("a", IntegerType()).add("b", StringType())
     got = [tuple(r[0]) for r in df.select(conform_map("m", schema)).collect()]
     assert got == [(1, "x"), (None, None)]
+
+
+def test_sessions_in_blocks_equal_one_pass_sessions(spark):
+    from rillet.operators.windows import sessions_in_blocks
+
+    rnd = random.Random(13)
+    rows, t = [], 0
+    for i in range(600):
+        t += rnd.choice([1, 3, 5, 10, 10, 11, 40])
+        rows.append((rnd.choice(["hot", "hot", "hot", "a", None]), t, rnd.choice([1.0, 2.5, None])))
+    df = spark.createDataFrame(rows, "k string, ts long, v double")
+    got = [tuple(r) for r in sessions_in_blocks(df, ["k"], "ts", 10, 37, ["v"]).collect()]
+    want = []
+    by_key = {}
+    for k, ts, v in rows:
+        by_key.setdefault(k, []).append((ts, v))
+    for k, pts in by_key.items():
+        pts.sort()
+        cur = None
+        for ts, v in pts:
+            if cur is None or ts - cur["last"] > 10:
+                if cur:
+                    want.append(cur)
+                cur = {"k": k, "start": ts, "last": ts, "n": 0, "vals": []}
+            cur["last"] = ts
+            cur["n"] += 1
+            if v is not None:
+                cur["vals"].append(v)
+        want.append(cur)
+    want = [(w["k"], w["start"], w["last"] + 10, w["n"], sum(w["vals"]) / len(w["vals"]) if w["vals"] else None) for w in want]
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=lambda x: (x[0] or "", x[1])), sorted(want, key=lambda x: (x[0] or "", x[1]))):
+        assert g[:4] == w[:4] and (g[4] is None and w[4] is None or abs(g[4] - w[4]) < 1e-9)
