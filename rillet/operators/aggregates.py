@@ -58,4 +58,5 @@ COUNT = IncrementalAggregate(
 
 
 def custom_aggregate(df: DataFrame, keys: list[Column | str], agg: IncrementalAggregate, name: str) -> DataFrame:
+    """Apply a user incremental aggregate per group."""
     return df.groupBy(*keys).agg(agg.column(name))

@@ -65,6 +65,7 @@ def asof_join(
 
 
 def r_wrap_type(right: DataFrame, right_value: str):
+    """Type of the wrapper struct that marks a right-side row, even when its value is null."""
     from pyspark.sql.types import StructField, StructType
 
     return StructType([StructField("v", right.schema[right_value].dataType, True)])

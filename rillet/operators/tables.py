@@ -64,6 +64,7 @@ def reduce_by_identity(df: DataFrame, identity: list[str], ordering: list[str],
 
 
 def escape_partition_value(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
     return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
 
 

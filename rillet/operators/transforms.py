@@ -31,6 +31,7 @@ def flat_map_pandas(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], s
 
 
 def filter_ignore_case(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose column equals ``value`` ignoring case."""
     return df.where(F.lower(F.col(column)) == F.lower(F.lit(value)))
 
 

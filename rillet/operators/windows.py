@@ -14,6 +14,7 @@ from rillet.functions.timefmt import floor_to
 
 
 def tumbling_start(ts: str, size: int) -> Column:
+    """Start of the tumbling window of ``size`` holding ``ts``."""
     return floor_to(ts, size)
 
 

@@ -23,15 +23,18 @@ TOP = 3
 
 
 def behavior_log(spark: SparkSession, base: str) -> DataFrame:
+    """The behaviour log, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, base, "user_behavior")
 
 
 def is_view():
+    """True for page views: behaviour ``pv`` in any case, white space counting."""
     return F.lower(F.col("behavior")) == F.lit("pv")
 
 
 def views(spark: SparkSession, base: str) -> DataFrame:
+    """The page-view rows of the behaviour log."""
     return behavior_log(spark, base).where(is_view())
 
 
@@ -42,6 +45,7 @@ def sliding_item_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hot_items_from(counts: DataFrame) -> DataFrame:
+    """The top items of every window from per-item window counts."""
     ranked = top_n(counts, ["window_start"], [F.col("view_count").desc(), F.col("item_id").asc()], TOP, "item_rank")
     return ranked.select(
         F.timestamp_seconds(F.col("window_start") + HOUR).alias("window_end"),
@@ -56,6 +60,7 @@ def hot_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_from(top: DataFrame) -> DataFrame:
+    """One text block per window from its ranked items."""
     lines = F.transform(
         F.sort_array(F.collect_list(F.struct("item_rank", "item_id", "view_count"))),
         lambda r: F.format_string("No%d: item=%d views=%d", r["item_rank"] - 1, r["item_id"], r["view_count"]),

@@ -28,6 +28,7 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify(df: DataFrame) -> DataFrame:
+    """Adds the change class of each event: write, update, delete or other."""
     t = F.col("event_type")
     cls = (
         F.when(t.isin(WRITE_TYPES), "write").when(t.isin(UPDATE_TYPES), "update").when(t.isin(DELETE_TYPES), "delete").otherwise("other")

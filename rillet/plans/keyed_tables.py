@@ -24,11 +24,13 @@ KEY_FIELDS = ["id", "name"]
 
 
 def load_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The load batches with each row's partition path."""
     use_utc(spark)
     return read_table(spark, base, "load_rows").withColumn(kt.PARTITION_COLUMN, kt.partition_path("dt"))
 
 
 def batch(spark: SparkSession, base: str, n: int) -> DataFrame:
+    """The rows of one load batch that have an id."""
     return load_rows(spark, base).where((F.col("batch_no") == n) & F.col("id").isNotNull())
 
 
@@ -68,6 +70,7 @@ def migrate(spark: SparkSession, base: str, path: str, name: str | None = None)
 
 
 def migrate_table(spark: SparkSession, base: str) -> DataFrame:
+    """Batch 0 migrated into a new keyed table registered in the catalog, read back through the catalog."""
     path = work_dir(spark, "migrated")
     name = "migrated_" + os.path.basename(path).replace("-", "_")
     migrate(spark, base, path, name)
@@ -129,6 +132,7 @@ def read_merged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merged_view(log: DataFrame) -> DataFrame:
+    """The merge-on-read view of a log of batches: the latest batch wins per identity."""
     rank = F.struct("batch_no", *ORDERING)
     last = log.groupBy(*IDENTITY).agg(F.max_by(F.struct(*COLUMNS, "batch_op"), rank).alias("_w"))
     return last.where(F.col("_w.batch_op") != "delete").select(*[F.col(f"_w.{c}").alias(c) for c in COLUMNS], kt.PARTITION_COLUMN)
@@ -163,6 +167,7 @@ def apply_batches(spark: SparkSession, base: str, path: str, name: str | None =
 
 
 def apply_load_batches(spark: SparkSession, base: str) -> DataFrame:
+    """All load batches replayed into a new keyed table; returns the final table."""
     path = work_dir(spark, "replay")
     name = "replay_" + os.path.basename(path).replace("-", "_")
     apply_batches(spark, base, path, name)

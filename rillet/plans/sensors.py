@@ -15,6 +15,7 @@ WINDOW_MS = 30_000
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
+    """The sensor readings table, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, base, "sensor_readings")
 

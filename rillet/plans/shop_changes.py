@@ -58,26 +58,31 @@ def topic_records(spark: SparkSession, base: str, topic: str) -> DataFrame:
 
 
 def table_changes(spark: SparkSession, base: str, topic: str, image: StructType) -> tuple[DataFrame, DataFrame]:
+    """Decoded changes and rejects of one table's topic."""
     use_utc(spark)
     return cl.decode_envelopes(topic_records(spark, base, topic), image)
 
 
 def current_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The current orders table from the order change feed."""
     changes, _ = table_changes(spark, base, ORDERS_TOPIC, ORDER_IMAGE)
     return cl.materialize(changes, ["order_number"], ORDER_FIELDS)
 
 
 def current_products(spark: SparkSession, base: str) -> DataFrame:
+    """The current products table from the product change feed."""
     changes, _ = table_changes(spark, base, PRODUCTS_TOPIC, PRODUCT_IMAGE)
     return cl.materialize(changes, ["id"], PRODUCT_FIELDS)
 
 
 def current_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The current customers table from the customer change feed."""
     changes, _ = table_changes(spark, base, CUSTOMERS_TOPIC, CUSTOMER_IMAGE)
     return cl.materialize(changes, ["id"], CUSTOMER_FIELDS)
 
 
 def order_messages(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The plain order messages as typed rows, and the messages that are not JSON objects."""
     use_utc(spark)
     return decode_json_messages(topic_records(spark, base, ORDER_EVENTS_TOPIC), ORDER_MESSAGE, keep=("partition", "offset", "timestamp"))
 
@@ -136,6 +141,7 @@ def retracting_daily_sum(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_gmv_joined_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Daily value of paid orders at current product prices (the unpublished result)."""
     orders = current_orders(spark, base).where(F.col("order_status") == 1)
     products = current_products(spark, base).select(F.col("id").alias("p_id"), F.col("price").alias("p_price"))
     joined = orders.join(products, orders.product_id == products.p_id, "left")
@@ -242,10 +248,12 @@ def order_changelog(spark: SparkSession, base: str, startup: str = "initial") ->
 
 
 def cdc_startup_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The order changelog from the initial snapshot on."""
     return order_changelog(spark, base, "initial")
 
 
 def cdc_latest_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The order changelog of the changes after the snapshot only."""
     return order_changelog(spark, base, "latest")
 
 

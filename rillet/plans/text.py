@@ -13,6 +13,7 @@ from rillet.session import read_table, spread, use_utc
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
+    """The text lines table, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, base, "word_lines")
 

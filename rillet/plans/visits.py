@@ -17,6 +17,7 @@ SMALL_APP_BUCKET = 1
 
 
 def visits(spark: SparkSession, base: str) -> DataFrame:
+    """The app visits table, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, base, "app_visits")
 

@@ -67,6 +67,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files of a known schema as a stream of its files."""
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -28,6 +28,7 @@ def count_values(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
+    """The stream of per-value running counts of the non-null lines."""
     ship_package(lines.sparkSession)
     msgs = lines.where(F.col("value").isNotNull()).select("line_id", "value")
     return msgs.groupBy("value").applyInPandasWithState(count_values, OUT_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)

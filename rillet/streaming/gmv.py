@@ -199,6 +199,7 @@ def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_gmv_changelog(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    """Run the joined GMV changelog stream; envelopes and states under ``root``."""
     use_utc(feed.sparkSession)
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         publish_gmv_changes(batch.sparkSession, batch, batch_id, root)

@@ -19,6 +19,7 @@ TOP = 3
 
 
 def hot_items_stream(log: DataFrame, top: int = TOP) -> DataFrame:
+    """The top items of every closed window, as a stream."""
     views = log.where(F.lower(F.col("behavior")) == "pv").select("item_id", F.timestamp_seconds("ts").alias("event_time"))
     counts = (
         views.withWatermark("event_time", "0 seconds")
@@ -35,10 +36,12 @@ def hot_items_stream(log: DataFrame, top: int = TOP) -> DataFrame:
 
 
 def run_hot_items(log: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    """Run the hot-items stream into a Parquet folder, resumable from ``checkpoint``."""
     q = (hot_items_stream(log).writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     drain(q, timeout_seconds)
 
 
 def read_hot_items(spark: SparkSession, out: str) -> DataFrame:
+    """The windows emitted so far."""
     return spark.read.parquet(out)

@@ -47,6 +47,7 @@ def commit_ready(spark: SparkSession, path: str, zone: str, delay_seconds: int,
 
 
 def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zone: str = "Asia/Shanghai", delay_seconds: int = 60, table: str | None = None, timeout_seconds: int = 600) -> None:
+    """Write a visits stream into hour partitions and commit the partitions the watermark has passed."""
     use_utc(visits.sparkSession)
     schema_holder = {}
 

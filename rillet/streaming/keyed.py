@@ -35,6 +35,7 @@ def view_activity(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def item_activity(log: DataFrame) -> DataFrame:
+    """The keyed process over the page views of a behaviour stream."""
     ship_package(log.sparkSession)
     views = log.where(F.lower("behavior") == "pv").select("item_id", F.timestamp_seconds("ts").alias("event_time"))
     return views.withWatermark("event_time", "0 seconds").groupBy("item_id").applyInPandasWithState(

@@ -17,6 +17,7 @@ from rillet.streaming.common import drain
 
 
 def enrich_batch(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order rows joined to a product table snapshot."""
     p = products.select(F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("price").alias("product_price"))
     joined = orders.join(p, orders.product_id == p.p_id, "left")
     return joined.select(

@@ -104,6 +104,7 @@ def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_second
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current orders table without its position columns."""
     return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*ORDER_FIELDS, "dt")
 
 

@@ -21,6 +21,7 @@ from rillet.streaming.common import drain
 
 
 def early_counts(readings: DataFrame, size: str = "30 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Per-sensor window counts as a streaming aggregate under a watermark."""
     r = readings.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
     counts = r.groupBy("sensor_id", F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
@@ -29,6 +30,7 @@ def early_counts(readings: DataFrame, size: str = "30 seconds", delay: str = "5
 
 
 def run_early_counts(readings: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    """Run the early-firing counts, logging every emission with its batch id."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
@@ -89,6 +91,7 @@ def run_late_counts(readings: DataFrame, root: str, checkpoint: str, timeout_sec
 
 
 def late_counts_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per-window on-time, late and dropped counts summed over the batch log."""
     log = spark.read.parquet(f"{root}/counts")
     s = log.groupBy("sensor_id", "window_start").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.sum("dropped").alias("dropped"))
     return s.withColumn("accepted", F.col("on_time") + F.col("late"))

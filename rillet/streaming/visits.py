@@ -18,6 +18,7 @@ from rillet.streaming.common import drain
 
 
 def pv_uv_stream(visits: DataFrame) -> DataFrame:
+    """Page views and distinct users per app bucket as a streaming aggregate."""
     v = visits.withColumn("app_bucket", bucket_key("app", SMALL_APP_THRESHOLD, SMALL_APP_BUCKET).cast("int"))
     views = v.select("app_bucket", F.lit(1).alias("pv"), F.lit(0).alias("uv"))
     users = v.where(F.col("user_id").isNotNull()).dropDuplicates(["app_bucket", "user_id"]).select(
@@ -38,12 +39,14 @@ def run_pv_uv(visits: DataFrame, out: str, checkpoint: str, timeout_seconds: int
 
 
 def current_pv_uv(spark: SparkSession, out: str) -> DataFrame:
+    """The latest counts of every bucket from the per-batch log."""
     log = spark.read.parquet(out)
     last = log.groupBy("app_bucket").agg(F.max_by(F.struct("pv", "uv"), "batch_id").alias("_l"))
     return last.select("app_bucket", "_l.pv", "_l.uv")
 
 
 def app_pv_uv_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Page views and distinct users per app bucket computed by the stream over the visits."""
     use_utc(spark)
     root = work_dir(spark, "pv_uv_stream")
     run_pv_uv(stream_table(spark, base, "app_visits"), f"{root}/out", f"{root}/checkpoint")
