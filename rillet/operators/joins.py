@@ -33,7 +33,7 @@ def asof_join(
     lrows = left.select(
         F.col(left_key).alias("_k"), lb.alias("_b"), F.col(left_time).alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast(right.schema[right_order].dataType).alias("_o"),
-        F.lit(None).cast(r_wrap_type(right, right_value)).alias("_r"), l_payload.alias("_l"),
+        F.lit(None).cast(_wrap_type(right, right_value)).alias("_r"), l_payload.alias("_l"),
     )
     rrows = right.select(
         F.col(right_key).alias("_k"), rb.alias("_b"), F.col(right_time).alias("_t"), F.lit(0).alias("_kind"),
@@ -64,7 +64,7 @@ def asof_join(
     return matched.select("_l.*", F.col("_m.v").alias(right_value))
 
 
-def r_wrap_type(right: DataFrame, right_value: str):
+def _wrap_type(right: DataFrame, right_value: str):
     """Type of the wrapper struct that marks a right-side row, even when its value is null."""
     from pyspark.sql.types import StructField, StructType
 

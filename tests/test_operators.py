@@ -201,3 +201,33 @@ def test_sessions_in_blocks_equal_one_pass_sessions(spark):
     assert len(got) == len(want)
     for g, w in zip(sorted(got, key=lambda x: (x[0] or "", x[1])), sorted(want, key=lambda x: (x[0] or "", x[1]))):
         assert g[:4] == w[:4] and (g[4] is None and w[4] is None or abs(g[4] - w[4]) < 1e-9)
+
+
+def test_spark_session_windows_agree_with_bucketed_sessions(spark):
+    from rillet.operators.windows import session_summary, sessions_in_blocks
+
+    rnd = random.Random(21)
+    rows, t = [], 10_000
+    for _ in range(300):
+        t += rnd.choice([100, 2_000, 10_000, 10_001, 60_000])
+        rows.append((rnd.choice(["s1", "s2"]), t, rnd.choice([1.0, None])))
+    df = spark.createDataFrame(rows, "k string, ts long, v double")
+    a = session_summary(df, ["k"], "ts", 10_000, [F.count(F.lit(1)).alias("readings"), F.avg("v").alias("avg_v")])
+    b = sessions_in_blocks(df, ["k"], "ts", 10_000, 50_000, ["v"])
+    norm = lambda r: (r["k"], r["session_start"], r["session_end"], r["readings"], None if r["avg_v"] is None else round(r["avg_v"], 9))
+    assert sorted(map(norm, a.collect())) == sorted(map(norm, b.collect()))
+
+
+def test_struct_from_and_as_text(spark):
+    from pyspark.sql.types import DecimalType, LongType, StringType, StructType
+
+    from rillet.functions.jsonrows import as_text, member, parse_json, struct_from
+
+    # Made-up payloads for the test.
+    df = spark.createDataFrame([('{"a": 1, "b": "x", "p": "1.50", "n": null, "o": {"k": 2}}',), ('{"a": "1", "b": 2, "p": 2.5}',)], "j string")
+    schema = StructType().add("a", LongType()).add("b", StringType()).add("p", DecimalType(10, 2))
+    got = [tuple(r[0]) for r in df.select(struct_from(parse_json("j"), schema)).collect()]
+    assert [(g[0], g[1], None if g[2] is None else float(g[2])) for g in got] == [(1, "x", 1.5), (None, None, 2.5)]
+    texts = df.select(*[as_text(member(parse_json("j"), k)).alias(k) for k in ["a", "b", "n", "o"]]).collect()
+    assert tuple(texts[0]) == ("1", "x", None, '{"k":2}')
+    assert tuple(texts[1]) == ("1", "2", None, None)
