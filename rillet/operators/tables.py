@@ -13,7 +13,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.session import pin
 
 PARTITION_COLUMN = "partition_path"
 NULL_MARK = "__null__"
@@ -171,14 +170,18 @@ def compact(spark: SparkSession, path: str, columns: list[str], small_bytes: int
     """Rewrite the partitions holding more than one small file into files near
     ``max_bytes``. Rows are unchanged; returns the rewritten partitions.
 
-    Each rewritten partition is hash-spread over ``ceil(bytes / max_bytes)`` files, so at most
-    one of them ends up under the small-file size in the usual case.
+    A rewritten partition is spread over ``k`` files of ``bytes / k`` each, with ``k`` chosen so
+    that size falls between ``small_bytes`` and ``max_bytes`` (such a ``k`` exists from a few
+    times ``max_bytes`` up). Smaller partitions are written as one group with a row cap per
+    file, which leaves at most one file under ``small_bytes``.
     """
     sizes = file_sizes(spark, path)
     plan = sizes.groupBy(PARTITION_COLUMN).agg(
         F.sum("bytes").alias("bytes"), F.count(F.when(F.col("bytes") < small_bytes, 1)).alias("small")
     ).where(F.col("small") > 1)
-    plan = plan.withColumn("files", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(max_bytes))).cast("int"))
+    fewest = F.ceil(F.col("bytes") / F.lit(max_bytes))
+    most = F.floor(F.col("bytes") / F.lit(small_bytes))
+    plan = plan.withColumn("files", F.when(fewest <= most, most).otherwise(F.lit(1)).cast("int"))
     targets = plan.select(PARTITION_COLUMN, "files")
     touched = partition_values(targets)
     if not touched:
@@ -190,9 +193,10 @@ def compact(spark: SparkSession, path: str, columns: list[str], small_bytes: int
     spread = stored.join(F.broadcast(targets), PARTITION_COLUMN).withColumn(
         "_file", F.pmod(F.xxhash64(*columns), F.col("files"))
     )
-    # Rows of one (partition, file) pair meet in one task, which writes them as one file.
-    pinned = pin(spread.repartition(PARTITION_COLUMN, "_file").select(*columns, PARTITION_COLUMN))
-    (pinned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one (partition, file) pair meet in one task, which writes them as one file
+    # (rolled over at the row cap). The new files are staged and swapped in at commit.
+    out = spread.repartition(PARTITION_COLUMN, "_file").select(*columns, PARTITION_COLUMN)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", per_file).partitionBy(PARTITION_COLUMN).parquet(path))
     return touched
 
