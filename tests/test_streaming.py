@@ -256,3 +256,19 @@ def test_late_counts_stream_equals_batch(spark, sf001, scratch):
         sensor_stream.run_late_counts(_stream(spark, folder, readings.schema), f"{scratch}/out", f"{scratch}/cp")
     got = sensor_stream.late_counts_from_log(spark, f"{scratch}/out")
     assert rows_of_spark(got) == rows_of_spark(sensor_jobs.late_window_counts(spark, sf001))
+
+
+def test_tagged_batches_stream_equals_batch(spark, sf001, scratch):
+    from rillet.plans import messaging
+    from rillet.streaming import queues
+
+    steps = read_table(spark, sf001, "order_steps")
+    folder = f"{scratch}/steps"
+    cuts = [0, 40000, 70000, None]
+    for i in range(3):
+        lo, hi = cuts[i], cuts[i + 1]
+        part = steps.where(F.col("send_seq") >= lo) if hi is None else steps.where((F.col("send_seq") >= lo) & (F.col("send_seq") < hi))
+        part.write.parquet(f"{folder}/p{i}")
+        queues.run_tagged_batches(_stream(spark, folder, steps.schema), f"{scratch}/out", f"{scratch}/cp")
+    got = queues.published(spark, f"{scratch}/out")
+    assert rows_of_spark(got) == rows_of_spark(messaging.tagged_batches(spark, sf001))
