@@ -15,6 +15,7 @@ from rillet.functions.jsonrows import MESSAGE_TIME_PATTERN
 from rillet.operators import changelog as cl
 from rillet.operators.joins import asof_join
 from rillet.session import read_table, use_utc, work_dir
+from rillet.sources.sinks import fan_out
 from rillet.sources.topics import decode_json_messages, publish
 
 # Topic names of the shop feed.
@@ -153,19 +154,20 @@ def daily_gmv_joined_frame(spark: SparkSession, base: str) -> DataFrame:
 def daily_gmv_joined(spark: SparkSession, base: str) -> DataFrame:
     """Daily value of paid orders at each product's current price times quantity.
 
-    The result is published twice in one job: as change envelopes to a topic folder, and as a
-    Parquet table that is returned.
+    The result is computed once and published to two sinks in one job: as change envelopes
+    (each day an insert) to a topic folder, and as a Parquet table that is returned.
     """
-    result = daily_gmv_joined_frame(spark, base)
+    result = daily_gmv_joined_frame(spark, base).withColumn("change_op", F.lit("+I"))
     out = work_dir(spark, "daily_gmv_joined")
-    result.persist()
-    envelopes = result.select(
-        "day_str",
-        F.to_json(F.struct(F.lit(None).cast("string").alias("before"), F.struct("day_str", "gmv").alias("after"), F.lit("c").alias("op")), {"ignoreNullFields": "false"}).alias("value"),
-    )
-    publish(envelopes, f"{out}/topic", value="value", key="day_str")
-    result.write.mode("overwrite").parquet(f"{out}/table")
-    result.unpersist()
+
+    def to_topic(df: DataFrame) -> None:
+        envelopes = df.select("day_str", cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"))
+        publish(envelopes, f"{out}/topic", value="value", key="day_str")
+
+    def to_table(df: DataFrame) -> None:
+        df.select("day_str", "gmv").write.mode("overwrite").parquet(f"{out}/table")
+
+    fan_out(result, [to_topic, to_table])
     return spark.read.parquet(f"{out}/table")
 
 
@@ -189,13 +191,12 @@ def enrich_orders(spark: SparkSession, base: str, jdbc_url: str | None = None, j
     orders = current_orders(spark, base)
     result = _enrich(orders, current_products(spark, base), current_customers(spark, base))
     out = work_dir(spark, "enrich_orders")
-    result.persist()
-    result.write.mode("overwrite").parquet(out)
+    writers = [lambda df: df.write.mode("overwrite").parquet(out)]
     if jdbc_url:
         from rillet.sources.jdbc import upsert_jdbc
 
-        upsert_jdbc(result, jdbc_url, jdbc_table, ["order_number"])
-    result.unpersist()
+        writers.append(lambda df: upsert_jdbc(df, jdbc_url, jdbc_table, ["order_number"]))
+    fan_out(result, writers)
     return spark.read.parquet(out)
 
 
