@@ -100,7 +100,7 @@ def streaming_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     return gmv_from_log(spark, f"{root}/deltas")
 
 
-def _newest(changes: DataFrame, key: str, payload: list) -> DataFrame:
+def newest_per_key(changes: DataFrame, key: str, payload: list) -> DataFrame:
     """Newest change per key in one batch: payload columns, position, and whether the key is
     present after it (false for a delete)."""
     decisive = changes.where(F.col("change_op") != "-U")
@@ -110,7 +110,7 @@ def _newest(changes: DataFrame, key: str, payload: list) -> DataFrame:
     return decisive.groupBy(key).agg(F.max_by(img, rank).alias("_l")).select(key, "_l.*")
 
 
-def _apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, buckets: int):
+def apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, buckets: int):
     """Compare a batch's newest changes with the keyed state table at ``path`` (bucketed by
     key; deleted keys stay as tombstones). Returns the applied rows (newer than the stored
     ones, with the stored row's columns as ``o_*``), the state after the batch (the whole
@@ -132,7 +132,7 @@ def _apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, buck
     return applied, after, touched_after, touched, exists
 
 
-def _write_buckets(content: DataFrame, path: str, exists: bool) -> None:
+def write_buckets(content: DataFrame, path: str, exists: bool) -> None:
     w = pin(content).write.mode("overwrite").partitionBy("bucket")
     if exists:
         w = w.option("partitionOverwriteMode", "dynamic")
@@ -154,11 +154,11 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     topic = f"{root}/topic/batch_id={batch_id}"
     o_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
-    o_new = _newest(o_ch, "order_number", [day_text().alias("day_str"), "quantity", "product_id",
+    o_new = newest_per_key(o_ch, "order_number", [day_text().alias("day_str"), "quantity", "product_id",
                                            F.coalesce(F.col("order_status") == 1, F.lit(False)).alias("paid")])
-    p_new = _newest(p_ch, "id", ["price"])
-    o_applied, orders_after, o_touched, o_buckets, o_exists = _apply_newest(spark, orders_path, o_new, "order_number", buckets)
-    p_applied, products_after, p_touched, p_buckets, p_exists = _apply_newest(spark, products_path, p_new, "id", buckets)
+    p_new = newest_per_key(p_ch, "id", ["price"])
+    o_applied, orders_after, o_touched, o_buckets, o_exists = apply_newest(spark, orders_path, o_new, "order_number", buckets)
+    p_applied, products_after, p_touched, p_buckets, p_exists = apply_newest(spark, products_path, p_new, "id", buckets)
 
     live_orders = orders_after.where("present AND paid")
     by_orders = o_applied.where("o_present AND o_paid").select(F.col("o_day_str").alias("day_str")).unionByName(
@@ -183,8 +183,8 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
             F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
             cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
         ).write.mode("overwrite").parquet(topic)
-    _write_buckets(o_touched, orders_path, o_exists)
-    _write_buckets(p_touched, products_path, p_exists)
+    write_buckets(o_touched, orders_path, o_exists)
+    write_buckets(p_touched, products_path, p_exists)
     unaffected = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_anti")
     pin(unaffected.unionByName(new_gmv)).write.mode("overwrite").parquet(gmv_path)
 

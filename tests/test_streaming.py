@@ -272,3 +272,11 @@ def test_tagged_batches_stream_equals_batch(spark, sf001, scratch):
         queues.run_tagged_batches(_stream(spark, folder, steps.schema), f"{scratch}/out", f"{scratch}/cp")
     got = queues.published(spark, f"{scratch}/out")
     assert rows_of_spark(got) == rows_of_spark(messaging.tagged_batches(spark, sf001))
+
+
+def test_enriched_orders_stream_equals_batch(spark, sf001, scratch):
+    from rillet.streaming import enrich
+
+    schema = _split(spark, sf001, "change_feed", f"{scratch}/feed", 4)
+    enrich.run_enrich(_stream(spark, f"{scratch}/feed", schema), f"{scratch}/out", f"{scratch}/cp")
+    assert rows_of_spark(enrich.read_enriched(spark, f"{scratch}/out")) == rows_of_spark(shop_changes.enrich_orders(spark, sf001))
