@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.operators import changelog as cl
 from rillet.operators.tables import _exists
 from rillet.plans.shop_changes import CUSTOMER_IMAGE, CUSTOMERS_TOPIC, ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC
-from rillet.session import pin, use_utc
+from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 from rillet.streaming.gmv import BUCKETS, apply_newest, newest_per_key, write_buckets
 
@@ -83,3 +83,11 @@ def run_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched orders table."""
     return spark.read.parquet(f"{root}/enriched").select(*ENRICHED)
+
+
+def enrich_orders_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders enriched with current products and customers, kept by the stream over
+    the change feed; equals the batch enrichment."""
+    root = work_dir(spark, "enrich_stream")
+    run_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    return read_enriched(spark, root)
