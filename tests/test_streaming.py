@@ -280,3 +280,22 @@ def test_enriched_orders_stream_equals_batch(spark, sf001, scratch):
     schema = _split(spark, sf001, "change_feed", f"{scratch}/feed", 4)
     enrich.run_enrich(_stream(spark, f"{scratch}/feed", schema), f"{scratch}/out", f"{scratch}/cp")
     assert rows_of_spark(enrich.read_enriched(spark, f"{scratch}/out")) == rows_of_spark(shop_changes.enrich_orders(spark, sf001))
+
+
+def test_jvm_message_counts_survive_restart(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "word_lines")
+    bounds = [0, 1000, 2000, None]
+    folder = f"{scratch}/lines"
+    for i in range(3):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = lines.where(F.col("line_id") >= lo) if hi is None else lines.where((F.col("line_id") >= lo) & (F.col("line_id") < hi))
+        part.write.parquet(f"{folder}/p{i}")
+        counts.run_count_batches(_stream(spark, folder, lines.schema), f"{scratch}/root", f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/root/out").select("line_id", "value", "seen_count")
+    assert rows_of_spark(got) == rows_of_spark(text.message_running_count(spark, sf001))
+    # Replaying the last batch gives the same rows.
+    last = max(r[0] for r in spark.read.parquet(f"{scratch}/root/out").select("batch_id").distinct().collect())
+    replay = lines.where(F.col("line_id") >= 2000)
+    counts.count_batch(spark, replay, last, f"{scratch}/root")
+    again = spark.read.parquet(f"{scratch}/root/out").select("line_id", "value", "seen_count")
+    assert rows_of_spark(again) == rows_of_spark(text.message_running_count(spark, sf001))
