@@ -85,12 +85,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``rillet`` importable in the Python workers of this session, once: jobs that run
-    pandas functions on executors refer to them by module. The package is zipped on the
-    driver and handed to Spark, which copies it to every executor. (A cluster submit with
-    ``--py-files`` does the same.)"""
+    """Make ``rillet`` importable in the Python workers of a local session, once: jobs that
+    run pandas functions on executors refer to them by module. The package is zipped and
+    handed to Spark, which puts it on the workers' path. On a cluster, submit with
+    ``--py-files`` instead; nothing is staged on the driver's disk there."""
     sc = spark.sparkContext
-    if getattr(sc, "_rillet_shipped", False):
+    if getattr(sc, "_rillet_shipped", False) or not sc.master.startswith("local"):
         return
     import shutil
 
