@@ -7,6 +7,8 @@ changes are ordered by their log position, never by offset or row order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructType, TimestampNTZType
@@ -18,6 +20,8 @@ from rillet.session import read_table, use_utc, work_dir
 from rillet.sources.sinks import fan_out
 from rillet.sources.topics import decode_json_messages, publish
 
+log = logging.getLogger(__name__)
+
 # Topic names of the shop feed.
 ORDERS_TOPIC = "shopdb.shop.orders"
 PRODUCTS_TOPIC = "shopdb.shop.products"
@@ -88,11 +92,14 @@ def order_messages(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return decode_json_messages(topic_records(spark, base, ORDER_EVENTS_TOPIC), ORDER_MESSAGE, keep=("partition", "offset", "timestamp"))
 
 
-def set_aside(spark: SparkSession, rejects: DataFrame, name: str) -> str:
-    """Write rejected messages to a new folder of their own and return its path."""
+def set_aside(spark: SparkSession, rejects: DataFrame, name: str) -> tuple[str, int]:
+    """Write rejected messages to a new folder of their own; return its path and how many
+    there were (counted from the written files' metadata) and log both."""
     path = work_dir(spark, f"{name}-rejects")
     rejects.write.mode("overwrite").parquet(path)
-    return path
+    count = spark.read.parquet(path).count()
+    log.info("%s: %d messages set aside in %s", name, count, path)
+    return path, count
 
 
 def day_text(order_date: str = "order_date", pattern: str = "yyyy-MM-dd"):
