@@ -231,3 +231,21 @@ def test_struct_from_and_as_text(spark):
     texts = df.select(*[as_text(member(parse_json("j"), k)).alias(k) for k in ["a", "b", "n", "o"]]).collect()
     assert tuple(texts[0]) == ("1", "x", None, '{"k":2}')
     assert tuple(texts[1]) == ("1", "2", None, None)
+
+
+def test_flat_map_pandas_and_columns(spark):
+    import pandas as pd
+
+    from rillet.operators.transforms import flat_map, flat_map_pandas
+
+    df = spark.createDataFrame([(1, "a,b"), (2, ""), (3, None), (4, "c")], "id long, s string")
+
+    def split(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = [(i, p) for i, s in zip(pdf["id"], pdf["s"]) if s for p in s.split(",")]
+        return pd.DataFrame(out, columns=["id", "part"]).astype({"id": "int64"})
+
+    got = sorted(tuple(r) for r in flat_map_pandas(df, split, "id long, part string").collect())
+    assert got == [(1, "a"), (1, "b"), (4, "c")]
+    col = F.transform(F.split(F.col("s"), ","), lambda p: F.struct(p.alias("part")))
+    got2 = sorted(tuple(r) for r in flat_map(df.where("s <> ''"), col, keep=["id"]).collect())
+    assert got2 == [(1, "a"), (1, "b"), (4, "c")]
