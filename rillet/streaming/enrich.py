@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from rillet.operators import changelog as cl
 from rillet.operators.tables import _exists
-from rillet.plans.shop_changes import CUSTOMER_IMAGE, CUSTOMERS_TOPIC, ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC
+from rillet.plans.shop_changes import (
+    CUSTOMER_IMAGE, CUSTOMERS_TOPIC, ORDER_EVENTS_TOPIC, ORDER_IMAGE, ORDER_MESSAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC,
+)
+from rillet.sources.topics import decode_json_messages
 from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 from rillet.streaming.gmv import BUCKETS, apply_newest, newest_per_key, write_buckets
@@ -91,3 +94,67 @@ def enrich_orders_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "enrich_stream")
     run_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return read_enriched(spark, root)
+
+
+APPEND_ENRICHED = ["partition", "offset", *ENRICHED]
+
+
+def append_enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+    """One micro-batch of the append-only join: every order message (kept by partition and
+    offset, repeats included) joined to the current products and customers. New messages are
+    joined as they come; stored messages pointing at a product or customer that changed in
+    this batch are joined again, so earlier output is revised. Messages are stored per batch
+    id, and the enriched table (bucketed by message) is written before the dimension states,
+    so a replayed batch recomputes the same rows."""
+    msgs, _ = decode_json_messages(batch.where(F.col("topic") == ORDER_EVENTS_TOPIC), ORDER_MESSAGE, keep=("partition", "offset"))
+    msgs = pin(msgs.withColumn("bucket", F.pmod(F.xxhash64("partition", "offset"), F.lit(buckets)).cast("int")))
+    p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
+    c_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == CUSTOMERS_TOPIC), CUSTOMER_IMAGE)
+    p_applied, products, p_touched, _, p_exists = apply_newest(spark, f"{root}/products", newest_per_key(p_ch, "id", ["name", "price"]), "id", buckets)
+    c_applied, customers, c_touched, _, c_exists = apply_newest(spark, f"{root}/customers", newest_per_key(c_ch, "id", ["first_name"]), "id", buckets)
+
+    facts_path = f"{root}/messages"
+    earlier = (spark.read.parquet(facts_path).where(F.col("batch_id") != batch_id).drop("batch_id")
+               if _exists(spark, facts_path) else msgs.limit(0))
+    revised = earlier.join(p_applied.select(F.col("id").alias("product_id")), "product_id", "left_semi").unionByName(
+        earlier.join(c_applied.select(F.col("id").alias("purchaser")), "purchaser", "left_semi")
+    ).dropDuplicates(["partition", "offset"])
+    affected = pin(msgs.unionByName(revised))
+    touched = [r[0] for r in affected.select("bucket").distinct().collect()]
+    if touched:
+        p = products.where("present").select(F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("price").alias("product_price"))
+        c = customers.where("present").select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_name"))
+        fresh = (
+            affected.join(p, affected.product_id == p.p_id, "left").join(c, affected.purchaser == c.customer_id, "left")
+            .select("partition", "offset", "order_number", "order_date", "quantity", F.col("p_id").alias("product_id"),
+                    "product_name", "product_price", "customer_id", "customer_name", "bucket")
+        )
+        path = f"{root}/enriched"
+        exists = _exists(spark, f"{path}/_SUCCESS")
+        if exists:
+            kept = spark.read.parquet(path).where(F.col("bucket").isin(touched)).join(
+                affected.select("partition", "offset"), ["partition", "offset"], "left_anti"
+            )
+            content = kept.select(*APPEND_ENRICHED, "bucket").unionByName(fresh.select(*APPEND_ENRICHED, "bucket"))
+        else:
+            content = fresh.select(*APPEND_ENRICHED, "bucket")
+        write_buckets(content, path, exists)
+    msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{facts_path}/batch_id={batch_id}")
+    write_buckets(p_touched, f"{root}/products", p_exists)
+    write_buckets(c_touched, f"{root}/customers", c_exists)
+
+
+def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+    """Keep the enriched order messages under ``root`` up to date from a feed stream."""
+    use_utc(feed.sparkSession)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        append_enrich_batch(batch.sparkSession, batch, batch_id, root)
+
+    q = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    drain(q, timeout_seconds)
+
+
+def read_append_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched order messages (without their partition and offset)."""
+    return spark.read.parquet(f"{root}/enriched").select(*ENRICHED)

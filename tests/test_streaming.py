@@ -299,3 +299,12 @@ def test_jvm_message_counts_survive_restart(spark, sf001, scratch):
     counts.count_batch(spark, replay, last, f"{scratch}/root")
     again = spark.read.parquet(f"{scratch}/root/out").select("line_id", "value", "seen_count")
     assert rows_of_spark(again) == rows_of_spark(text.message_running_count(spark, sf001))
+
+
+def test_append_join_stream_equals_batch(spark, sf001, scratch):
+    from rillet.streaming import enrich
+
+    schema = _split(spark, sf001, "change_feed", f"{scratch}/feed", 4)
+    enrich.run_append_enrich(_stream(spark, f"{scratch}/feed", schema), f"{scratch}/out", f"{scratch}/cp")
+    got = enrich.read_append_enriched(spark, f"{scratch}/out")
+    assert rows_of_spark(got) == rows_of_spark(shop_changes.append_order_enrich(spark, sf001))
