@@ -158,3 +158,11 @@ def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_secon
 def read_append_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched order messages (without their partition and offset)."""
     return spark.read.parquet(f"{root}/enriched").select(*ENRICHED)
+
+
+def append_order_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every order message enriched with the current product and customer, kept by the stream
+    over the change feed; equals the batch append-only join."""
+    root = work_dir(spark, "append_enrich_stream")
+    run_append_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    return read_append_enriched(spark, root)
