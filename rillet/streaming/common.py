@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -14,3 +16,17 @@ def drain(query: StreamingQuery, timeout_seconds: int = 600) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+@contextmanager
+def state_partitions(spark, n: int | None = None):
+    """Run a stream's first start with ``n`` shuffle partitions (by default the cluster's
+    cores). A stateful stream fixes its state partitioning in its checkpoint when it first
+    runs, so this is the number its state keeps; the session's setting is restored after."""
+    n = n or max(1, spark.sparkContext.defaultParallelism)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rillet.operators.running import running_count
 from rillet.operators.tables import _exists
 from rillet.session import pin, ship_package, stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 OUT_SCHEMA = "line_id long, value string, seen_count long"
 BUCKETS = 16
@@ -97,5 +97,6 @@ def message_running_count(spark: SparkSession, base: str) -> DataFrame:
     computed by the stream over the text lines."""
     use_utc(spark)
     root = work_dir(spark, "message_counts")
-    run_count_batches(stream_table(spark, base, "word_lines"), root, f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_count_batches(stream_table(spark, base, "word_lines"), root, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select("line_id", "value", "seen_count")

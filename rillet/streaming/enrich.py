@@ -20,7 +20,7 @@ from rillet.plans.shop_changes import (
 )
 from rillet.sources.topics import decode_json_messages
 from rillet.session import pin, stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 from rillet.streaming.gmv import BUCKETS, apply_newest, newest_per_key, write_buckets
 
 ENRICHED = ["order_number", "order_date", "quantity", "product_id", "product_name", "product_price", "customer_id", "customer_name"]
@@ -92,7 +92,8 @@ def enrich_orders_stream(spark: SparkSession, base: str) -> DataFrame:
     """Current orders enriched with current products and customers, kept by the stream over
     the change feed; equals the batch enrichment."""
     root = work_dir(spark, "enrich_stream")
-    run_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return read_enriched(spark, root)
 
 
@@ -164,5 +165,6 @@ def append_order_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
     """Every order message enriched with the current product and customer, kept by the stream
     over the change feed; equals the batch append-only join."""
     root = work_dir(spark, "append_enrich_stream")
-    run_append_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_append_enrich(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return read_append_enriched(spark, root)

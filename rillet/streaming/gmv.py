@@ -22,7 +22,7 @@ from rillet.operators import changelog as cl
 from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, day_text
 from rillet.session import pin, stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 BUCKETS = 16
 CURRENT_COLUMNS = ["order_number", "day_str", "price", "paid", "present"]
@@ -96,7 +96,8 @@ def streaming_daily_gmv(spark: SparkSession, base: str) -> DataFrame:
     """Daily GMV of paid orders computed by the stream over the change feed."""
     use_utc(spark)
     root = work_dir(spark, "gmv_stream")
-    run_gmv_stream(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_gmv_stream(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return gmv_from_log(spark, f"{root}/deltas")
 
 
@@ -194,7 +195,8 @@ def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
     the published envelopes with their batch id, day and change kind."""
     use_utc(spark)
     root = work_dir(spark, "gmv_changelog")
-    run_gmv_changelog(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_gmv_changelog(stream_table(spark, base, "change_feed"), root, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/topic")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.session import ship_package, stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 OUT_SCHEMA = "item_id long, views long, last_view timestamp, status string"
 STATE_SCHEMA = "views long, last_view timestamp"
@@ -48,7 +48,8 @@ def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     idle event once an item has had no view for an hour of event time."""
     use_utc(spark)
     root = work_dir(spark, "keyed_process")
-    q = (item_activity(stream_table(spark, base, "user_behavior")).writeStream.format("parquet")
-         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    drain(q)
+    with state_partitions(spark):
+        q = (item_activity(stream_table(spark, base, "user_behavior")).writeStream.format("parquet")
+             .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+        drain(q)
     return spark.read.parquet(f"{root}/out")

@@ -17,7 +17,7 @@ from rillet.operators import changelog as cl
 from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_FIELDS, ORDER_IMAGE, ORDERS_TOPIC, day_text
 from rillet.session import pin, stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 TABLE_COLUMNS = [*ORDER_FIELDS, "_file", "_pos"]
 TABLE_SCHEMA = StructType(list(ORDER_IMAGE.fields)).add("_file", "string").add("_pos", "long").add("dt", "string")
@@ -112,5 +112,6 @@ def cdc_orders_to_table(spark: SparkSession, base: str) -> DataFrame:
     """The order feed streamed into a day-partitioned table of current orders."""
     use_utc(spark)
     root = work_dir(spark, "orders_table")
-    run_orders_table(stream_table(spark, base, "change_feed"), f"{root}/table", f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_orders_table(stream_table(spark, base, "change_feed"), f"{root}/table", f"{root}/checkpoint")
     return read_orders_table(spark, f"{root}/table")

@@ -17,7 +17,7 @@ from rillet.operators.running import max_before
 from rillet.operators.tables import _exists
 from rillet.plans.sensors import WINDOW_MS
 from rillet.session import stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 
 def early_counts(readings: DataFrame, size: str = "30 seconds", delay: str = "5 seconds") -> DataFrame:
@@ -48,7 +48,8 @@ def sensor_early_firing_stream(spark: SparkSession, base: str) -> DataFrame:
     """All emissions (early and final) of the streaming window counts."""
     use_utc(spark)
     root = work_dir(spark, "early_firing")
-    run_early_counts(stream_table(spark, base, "sensor_readings"), f"{root}/out", f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_early_counts(stream_table(spark, base, "sensor_readings"), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet.operators.aggregates import bucket_key
 from rillet.plans.visits import SMALL_APP_BUCKET, SMALL_APP_THRESHOLD
 from rillet.session import stream_table, use_utc, work_dir
-from rillet.streaming.common import drain
+from rillet.streaming.common import drain, state_partitions
 
 
 def pv_uv_stream(visits: DataFrame) -> DataFrame:
@@ -49,5 +49,6 @@ def app_pv_uv_stream(spark: SparkSession, base: str) -> DataFrame:
     """Page views and distinct users per app bucket computed by the stream over the visits."""
     use_utc(spark)
     root = work_dir(spark, "pv_uv_stream")
-    run_pv_uv(stream_table(spark, base, "app_visits"), f"{root}/out", f"{root}/checkpoint")
+    with state_partitions(spark):
+        run_pv_uv(stream_table(spark, base, "app_visits"), f"{root}/out", f"{root}/checkpoint")
     return current_pv_uv(spark, f"{root}/out")
