@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rillet.session import read_table, ship_package, work_dir
 
@@ -19,3 +20,8 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of the folder, with this package at hand on the executors."""
     ship_package(spark)
     return read_table(spark, base, name)
+
+
+def with_column(docs: DataFrame, column: str) -> StructType:
+    """The schema of ``docs`` with one more column, given as DDL."""
+    return StructType([*docs.schema, *StructType.fromDDL(column)])
