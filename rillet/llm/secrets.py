@@ -190,7 +190,9 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     def places(of: Column) -> Column:
         return F.array_join(F.transform(of, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
 
-    shown = F.filter("findings", lambda x: x.layers == "")
-    found = found.withColumn("shown", shown)
-    counts = [F.size(F.filter("shown", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def shown(kind: str) -> Column:
+        return F.size(F.filter("shown", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = found.withColumn("shown", F.filter("findings", lambda x: x.layers == ""))
+    counts = [shown(kind) for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(places(F.col("shown")), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"))

@@ -4,11 +4,12 @@ import base64
 import gzip
 import random
 import re
+from hashlib import sha256
 from urllib.parse import quote
 
 import pytest
 
-from rillet.llm.secrets import findings, redact_secrets, scan_secrets
+from rillet.llm.secrets import findings, redact_secrets, scan_secrets, secret_spans
 
 SECRET = "password = hunter2secret"
 PATTERNS = {
@@ -81,3 +82,13 @@ def test_tables(spark):
     texts = [r.text for r in redact_secrets(docs).collect()]
     assert texts[:4] == [None, "", "[secret]", "[secret]"] and "hunter2" not in texts[5] and texts[5].startswith("clean clean")
     assert scan_secrets(docs.limit(0)).collect() == []
+
+
+def test_digest_columns(spark, scratch):
+    text = f"é token='abcdef1' AKIA{'Z' * 16} {'0a' * 12} {coded(SECRET)}"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    full, empty = secret_spans(spark, scratch).orderBy("doc_id").collect()
+    shown = ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(plain(text), key=lambda x: x[1]))
+    assert tuple(full)[:5] == (1, 1, 1, 1, sha256(shown.encode()).hexdigest())
+    assert full.spans.startswith(shown + ",assign:") and full.spans.count(",") == 3
+    assert tuple(empty) == (2, 0, 0, 0, sha256(b"").hexdigest(), "")
