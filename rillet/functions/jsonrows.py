@@ -32,9 +32,11 @@ def _col(c) -> Column:
 
 
 def parse_json(text) -> Column:
-    """Text (or UTF-8 bytes) as a VARIANT; null where it is not valid JSON."""
-    c = _col(text)
-    return F.try_parse_json(c.cast("string"))
+    """Text (or UTF-8 bytes) as a VARIANT; null where it is not one valid JSON value. The parser
+    ignores what follows a value, so the text is parsed as a member of another one."""
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), _col(text).cast("string"), F.lit("}]")))
+    alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(wrapped, "$[0].value", "variant"))
 
 
 def is_object(v) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from rillet.functions.jsonrows import MESSAGE_TIME_PATTERN
 
@@ -62,7 +62,8 @@ def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[s
       unknown op, or missing the image the op needs), with topic, partition, offset and the
       raw value. Null values (tombstones) are in neither.
 
-    The text is parsed once, with Spark's JSON reader and a declared envelope schema.
+    The text is parsed once, with Spark's JSON reader and a declared envelope schema. The reader
+    ignores what follows a value, so the text is parsed as a member of another one.
     """
     wire = StructType([StructField(f.name, _wire_type(f.dataType), True) for f in image_schema.fields])
     envelope = (
@@ -75,8 +76,12 @@ def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[s
     ids = [c for c in ("topic", "partition", "offset") if c in records.columns]
     parsed = records.where(F.col("value").isNotNull()).select(
         *[F.col(c) for c in ids], *[F.col(c) for c in keep], F.col("value"),
-        F.from_json(F.col("value").cast("string"), envelope).alias("_e"),
+        F.from_json(
+            F.concat(F.lit('[{"value":'), F.col("value").cast("string"), F.lit("}]")),
+            ArrayType(StructType().add("value", envelope)), {"allowSingleQuotes": "false"},
+        ).alias("_wrapped"),
     )
+    parsed = parsed.withColumn("_e", F.when(F.size("_wrapped") == 1, F.get("_wrapped", F.lit(0))["value"])).drop("_wrapped")
     op = F.col("_e.op")
     before, after = F.col("_e.before"), F.col("_e.after")
     valid = (op.isin("c", "r") & after.isNotNull()) | ((op == "u") & before.isNotNull() & after.isNotNull()) | ((op == "d") & before.isNotNull())
@@ -108,14 +113,15 @@ def distinct_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 def materialize(changes: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """The current table: per key, the image of the change with the greatest position;
-    keys whose last change is a delete (or whose key moved away in an update) are absent.
+    keys whose last change is a delete are absent. An update sets the row of its new image and
+    leaves other keys alone, as the streams do.
 
     ``max_by`` aggregates partially on the map side, so a hot key costs one row per task
     before the shuffle.
     """
     img = F.struct(*[F.col(c) for c in payload], F.col("change_op"))
     rank = F.struct(position(), F.when(F.col("change_op").isin(*POSITIVE), 1).otherwise(0).alias("w"))
-    last = changes.groupBy(*keys).agg(F.max_by(img, rank).alias("_last"))
+    last = changes.where(F.col("change_op") != "-U").groupBy(*keys).agg(F.max_by(img, rank).alias("_last"))
     return last.where(F.col("_last.change_op").isin(*POSITIVE)).select(
         *[F.col(k) for k in keys], *[F.col(f"_last.{c}").alias(c) for c in payload if c not in keys]
     )

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.session import pin
+
 
 PARTITION_COLUMN = "partition_path"
 NULL_MARK = "__null__"
@@ -110,8 +112,7 @@ def commit(
 ) -> None:
     """Replace the touched partitions with ``content`` (which may read those same partitions:
     dynamic partition overwrite stages the new files and swaps them in only when every task
-    has finished). With ``may_empty``, touched partitions left without rows are overwritten
-    with an empty file set, so they read as empty."""
+    has finished). With ``may_empty``, touched partitions left without rows are removed."""
     out = content.select(*columns, partition_col)
     present = set(partition_values(out, partition_col)) if may_empty else set(touched)
     # Rebalance by partition: adaptive execution merges small write tasks and splits a hot
@@ -123,7 +124,38 @@ def commit(
     for part in touched:
         if part not in present:
             folder = "__HIVE_DEFAULT_PARTITION__" if part is None else escape_partition_value(part)
-            empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={folder}"))
+            emptied = os.path.join(path, f"{partition_col}={folder}")
+            empty.write.mode("overwrite").parquet(emptied)
+            _remove_written(spark, emptied)
+
+
+def _remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has just overwritten, file by file; it stays if anything
+    else appears in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(p):
+        fs.delete(status.getPath(), False)
+    if not fs.listStatus(p):
+        fs.delete(p, False)
+
+
+def insert_once(spark: SparkSession, df: DataFrame, path: str, batch: str) -> None:
+    """Append rows exactly once, also when a stopped run is repeated. The batch is first written
+    whole to a folder of its own; its files then move into the table one by one, under names
+    that tell which have arrived."""
+    staged = f"{path}/_staged/{batch}"
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        df.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in fs.listStatus(hadoop.Path(staged)):
+        if part.isDirectory():
+            target = hadoop.Path(path, part.getPath().getName())
+            fs.mkdirs(target)
+            for file in fs.listStatus(part.getPath()):
+                if not fs.rename(file.getPath(), hadoop.Path(target, f"{batch}-{file.getPath().getName()}")):
+                    raise OSError(f"cannot move {file.getPath()} into {target}")
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, identity: list[str], columns: list[str], ordering: str | None = None) -> None:
@@ -155,9 +187,10 @@ def delete(spark: SparkSession, path: str, keys: DataFrame, identity: list[str],
 
 
 def register(spark: SparkSession, name: str, path: str) -> None:
-    """Create the catalog table over the folder if needed and sync all its partitions."""
+    """Create the catalog table over the folder if needed and sync its partitions, so that new
+    ones appear and removed ones go."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -170,34 +203,29 @@ def compact(spark: SparkSession, path: str, columns: list[str], small_bytes: int
     """Rewrite the partitions holding more than one small file into files near
     ``max_bytes``. Rows are unchanged; returns the rewritten partitions.
 
-    A rewritten partition is spread over ``k`` files of ``bytes / k`` each, with ``k`` chosen so
-    that size falls between ``small_bytes`` and ``max_bytes`` (such a ``k`` exists from a few
-    times ``max_bytes`` up). Smaller partitions are written as one group with a row cap per
-    file, which leaves at most one file under ``small_bytes``.
+    The rows of a rewritten partition fill files of nearly ``max_bytes``, so that only its last
+    file can be smaller than ``small_bytes``.
     """
     sizes = file_sizes(spark, path)
     plan = sizes.groupBy(PARTITION_COLUMN).agg(
         F.sum("bytes").alias("bytes"), F.count(F.when(F.col("bytes") < small_bytes, 1)).alias("small")
     ).where(F.col("small") > 1)
-    fewest = F.ceil(F.col("bytes") / F.lit(max_bytes))
-    most = F.floor(F.col("bytes") / F.lit(small_bytes))
-    plan = plan.withColumn("files", F.when(fewest <= most, most).otherwise(F.lit(1)).cast("int"))
-    targets = plan.select(PARTITION_COLUMN, "files")
-    touched = partition_values(targets)
+    target = 0.95 * max_bytes
+    order = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    plan = plan.withColumn("files", F.ceil(F.col("bytes") / target).cast("int"))
+    plan = pin(plan.withColumn("first", F.coalesce(F.sum("files").over(order), F.lit(0))))
+    touched = partition_values(plan)
     if not touched:
         return []
+    total = plan.agg(F.sum("files")).first()[0]
+    targets = plan.select(F.col(PARTITION_COLUMN).alias("_part"), "files", "first", "bytes")
     stored = read_keyed(spark, path, touched)
-    rows = stored.count()
-    total = plan.agg(F.sum("bytes")).first()[0] or 1
-    per_file = max(1, int(rows * max_bytes / total))
-    spread = stored.join(F.broadcast(targets), PARTITION_COLUMN).withColumn(
-        "_file", F.pmod(F.xxhash64(*columns), F.col("files"))
-    )
-    # Rows of one (partition, file) pair meet in one task, which writes them as one file
-    # (rolled over at the row cap). The new files are staged and swapped in at commit.
-    out = spread.repartition(PARTITION_COLUMN, "_file").select(*columns, PARTITION_COLUMN)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", per_file).partitionBy(PARTITION_COLUMN).parquet(path))
+    spread = stored.join(F.broadcast(targets), F.col(PARTITION_COLUMN).eqNullSafe(F.col("_part")))
+    place = F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / (1 << 30)
+    number = F.col("first") + F.least(F.floor(place * F.col("bytes") / target), F.col("files") - 1)
+    # Each new file is one task's. The files are staged and swapped in at commit.
+    out = spread.repartitionById(int(total), number.cast("int")).select(*columns, PARTITION_COLUMN)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path)
     return touched
 
 

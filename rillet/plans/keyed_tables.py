@@ -141,7 +141,8 @@ def merged_view(log: DataFrame) -> DataFrame:
 def apply_batches(spark: SparkSession, base: str, path: str, name: str | None = None) -> None:
     """Replay all load batches in order into the table at ``path``, one commit per batch.
 
-    A batch is recorded in ``<path>/_batches`` once applied, so replaying it is a no-op.
+    A batch is recorded in ``<path>/_batches`` once applied, so replaying it is a no-op; one that
+    was stopped halfway is applied again with the same result. Deletes need a table.
     ``insert`` appends rows; ``delete`` removes identities; any other operation upserts the
     reduced batch unless a stored row of the identity has a greater ``ts``.
     """
@@ -153,12 +154,12 @@ def apply_batches(spark: SparkSession, base: str, path: str, name: str | None =
         if kt._exists(spark, marker):
             continue
         b = rows.where((F.col("batch_no") == n) & F.col("id").isNotNull())
-        if not kt._exists(spark, path):
-            kt.create(b.select(*OUTPUT) if op == "insert" else kt.reduce_by_identity(b, IDENTITY, ORDERING).select(*OUTPUT), path)
-        elif op == "insert":
-            kt.insert(b.select(*OUTPUT), path)
-        elif op == "delete":
+        if op == "delete":
             kt.delete(spark, path, b.select(*IDENTITY), IDENTITY, COLUMNS)
+        elif op == "insert":
+            kt.insert_once(spark, b.select(*OUTPUT), path, f"batch-{n}")
+        elif not kt._exists(spark, path):
+            kt.insert_once(spark, kt.reduce_by_identity(b, IDENTITY, ORDERING).select(*OUTPUT), path, f"batch-{n}")
         else:
             kt.upsert(spark, path, kt.reduce_by_identity(b, IDENTITY, ORDERING), IDENTITY, COLUMNS, ordering="ts")
         if name:

@@ -52,8 +52,8 @@ def write_hour_partitioned(spark: SparkSession, df: DataFrame, path: str, ts: st
     written = spark.read.schema(parts.schema).parquet(path)
     watermark = df.agg(F.max(ts)).first()[0]
     counts = written.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"))
-    start = F.to_utc_timestamp(F.to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00")))), zone)
-    counts = counts.withColumn("complete_before_end", F.lit(watermark).cast("timestamp") > start + F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    start = F.to_utc_timestamp(F.try_to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00")))), zone)
+    counts = counts.withColumn("complete_before_end", F.coalesce(F.lit(watermark).cast("timestamp") > start + F.expr(f"INTERVAL {delay_seconds} SECONDS"), F.lit(False)))
     result = counts.persist()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

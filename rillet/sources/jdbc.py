@@ -17,7 +17,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, split_column: str, part
         spark.read.jdbc(url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}) b", properties=props)
         .first()
     )
-    lo, hi = bounds["lo"] or bounds["LO"], bounds["hi"] or bounds["HI"]
+    lo, hi = bounds
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=split_column, lowerBound=int(lo), upperBound=int(hi) + 1, numPartitions=partitions, properties=props)

@@ -7,12 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql.streaming import StreamingQuery
 
 
-def drain(query: StreamingQuery, timeout_seconds: int = 600) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it if it is still running after
-    the timeout, and raise the query's error if it failed."""
-    done = query.awaitTermination(timeout_seconds)
-    if not done:
+def drain(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, and raise its error if it failed. With a
+    timeout, a query that is still running then is stopped and a TimeoutError is raised: what
+    it has written so far is not the whole result."""
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
+        raise TimeoutError(f"the stream had not read all its input after {timeout_seconds} s")
     err = query.exception()
     if err is not None:
         raise err

@@ -38,7 +38,7 @@ def running_counts(lines: DataFrame) -> DataFrame:
     return msgs.groupBy("value").applyInPandasWithState(count_values, OUT_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
-def run_counts(lines: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_counts(lines: DataFrame, out: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Stream the counts into a Parquet folder; the file sink and the checkpoint together
     write each row once, across restarts."""
     q = (running_counts(lines).writeStream.format("parquet").option("path", out)
@@ -82,7 +82,7 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     w.parquet(state)
 
 
-def run_count_batches(lines: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_count_batches(lines: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Stream the running counts into ``root/out`` with the JVM-only micro-batch step."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

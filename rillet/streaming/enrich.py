@@ -72,7 +72,7 @@ def enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     write_buckets(c_touched, f"{root}/customers", c_exists)
 
 
-def run_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Keep the enriched orders table under ``root`` up to date from a feed stream."""
     use_utc(feed.sparkSession)
 
@@ -145,7 +145,7 @@ def append_enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     write_buckets(c_touched, f"{root}/customers", c_exists)
 
 
-def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Keep the enriched order messages under ``root`` up to date from a feed stream."""
     use_utc(feed.sparkSession)
 

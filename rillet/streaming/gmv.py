@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         pinned.write.mode("overwrite").partitionBy("bucket").parquet(current_path)
 
 
-def run_gmv_stream(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, timeout_seconds: int = 600) -> None:
+def run_gmv_stream(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, timeout_seconds: int | None = None) -> None:
     """Run the GMV stream: delta log and current-orders table under ``root``, offsets and
     per-order state in ``checkpoint``."""
     use_utc(feed.sparkSession)
@@ -148,10 +148,12 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     and new days of changed paid orders and the days of paid orders pointing at changed
     products. Only those days are recomputed and compared with the stored GMV; a changed day
     is published as a retraction (op d) of its old value and a re-addition (op c) of its new
-    one. The envelopes are written before the states, so a replayed batch finds them done and
-    only redoes the (idempotent) state updates.
+    one. The envelopes are written first, then the batch's own copy of the GMV state, then the
+    orders and products. A replayed batch either finds its GMV state done and only redoes the
+    (idempotent) updates of the other two, or finds all three as they were before it.
     """
-    orders_path, products_path, gmv_path = f"{root}/orders", f"{root}/products", f"{root}/gmv"
+    orders_path, products_path, gmv_path = f"{root}/orders", f"{root}/products", f"{root}/gmv/batch-{batch_id}"
+    gmv_before = f"{root}/gmv/batch-{batch_id - 1}"
     topic = f"{root}/topic/batch_id={batch_id}"
     o_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
@@ -175,8 +177,7 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
         .groupBy("day_str").agg(F.sum(F.col("p_price") * F.col("quantity")).cast(DecimalType(28, 2)).alias("gmv"))
     )
     new_gmv = pin(new_gmv)
-    gmv_exists = kt._exists(spark, f"{gmv_path}/_SUCCESS")
-    stored_gmv = spark.read.parquet(gmv_path) if gmv_exists else new_gmv.limit(0)
+    stored_gmv = spark.read.parquet(gmv_before) if kt._exists(spark, f"{gmv_before}/_SUCCESS") else new_gmv.limit(0)
     old_gmv = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_semi")
     if not kt._exists(spark, f"{topic}/_SUCCESS"):
         diff = cl.diff_tables(old_gmv, new_gmv, ["day_str"], ["gmv"])
@@ -184,10 +185,11 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
             F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
             cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
         ).write.mode("overwrite").parquet(topic)
+    if not kt._exists(spark, f"{gmv_path}/_SUCCESS"):
+        unaffected = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_anti")
+        unaffected.unionByName(new_gmv).write.mode("overwrite").parquet(gmv_path)
     write_buckets(o_touched, orders_path, o_exists)
     write_buckets(p_touched, products_path, p_exists)
-    unaffected = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_anti")
-    pin(unaffected.unionByName(new_gmv)).write.mode("overwrite").parquet(gmv_path)
 
 
 def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
@@ -200,7 +202,7 @@ def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topic")
 
 
-def run_gmv_changelog(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_gmv_changelog(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Run the joined GMV changelog stream; envelopes and states under ``root``."""
     use_utc(feed.sparkSession)
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -35,7 +35,7 @@ def hot_items_stream(log: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
-def run_hot_items(log: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_hot_items(log: DataFrame, out: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Run the hot-items stream into a Parquet folder, resumable from ``checkpoint``."""
     q = (hot_items_stream(log).writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

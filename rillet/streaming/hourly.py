@@ -19,7 +19,7 @@ from rillet.streaming.common import drain
 
 
 def _partition_start(zone: str):
-    local = F.to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00"))))
+    local = F.try_to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00"))))
     return F.to_utc_timestamp(local, zone)
 
 
@@ -46,7 +46,7 @@ def commit_ready(spark: SparkSession, path: str, zone: str, delay_seconds: int,
             spark.catalog.recoverPartitions(table)
 
 
-def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zone: str = "Asia/Shanghai", delay_seconds: int = 60, table: str | None = None, timeout_seconds: int = 600) -> None:
+def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zone: str = "Asia/Shanghai", delay_seconds: int = 60, table: str | None = None, timeout_seconds: int | None = None) -> None:
     """Write a visits stream into hour partitions and commit the partitions the watermark has passed."""
     use_utc(visits.sparkSession)
     schema_holder = {}

@@ -30,7 +30,8 @@ def view_activity(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         m = pdf["event_time"].max()
         last = m if last is None or m > last else last
     state.update((views, last))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + 3_600_000)
+    # A timer must lie after the watermark, which a late view's hour may not.
+    state.setTimeoutTimestamp(max(int(pd.Timestamp(last).timestamp() * 1000) + 3_600_000, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({"item_id": [key[0]], "views": [views], "last_view": [last], "status": ["active"]})
 
 

@@ -26,7 +26,7 @@ def enrich_batch(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def run_lookup_enrich(feed: DataFrame, load_products: Callable[[SparkSession], DataFrame], out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_lookup_enrich(feed: DataFrame, load_products: Callable[[SparkSession], DataFrame], out: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Enrich the order messages of a feed stream with ``load_products(spark)`` read at the
     time each micro-batch runs."""
     use_utc(feed.sparkSession)

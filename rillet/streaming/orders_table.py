@@ -92,7 +92,7 @@ def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str, bucket
     mode.parquet(positions_path)
 
 
-def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Keep the table at ``path`` up to date from a feed stream; progress is saved in
     ``checkpoint`` so a restart resumes after the last applied batch."""
     use_utc(feed.sparkSession)

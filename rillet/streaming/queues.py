@@ -39,7 +39,7 @@ def route_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
      .write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}"))
 
 
-def run_tagged_batches(messages: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_tagged_batches(messages: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Route and publish a message stream; progress and queue counts survive a restart."""
     unique = messages.dropDuplicates(["msg_id"])
 

@@ -18,7 +18,7 @@ def relay_records(feed: DataFrame, topic: str = ORDER_EVENTS_TOPIC) -> DataFrame
     )
 
 
-def run_relay(feed: DataFrame, target: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_relay(feed: DataFrame, target: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Publish to the target topic folder. The folder sink commits each micro-batch once
     (its log is keyed by batch id), so a restart from the checkpoint repeats nothing. A Kafka
     target takes the same ``key``/``value`` columns (see ``rillet.sources.topics.write_kafka``)."""

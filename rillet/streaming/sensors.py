@@ -29,7 +29,7 @@ def early_counts(readings: DataFrame, size: str = "30 seconds", delay: str = "5
     )
 
 
-def run_early_counts(readings: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_early_counts(readings: DataFrame, out: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Run the early-firing counts, logging every emission with its batch id."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -81,7 +81,7 @@ def late_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root
     batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/_max/batch_id={batch_id}")
 
 
-def run_late_counts(readings: DataFrame, root: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_late_counts(readings: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Lateness counts over a stream delivered in arrival order."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

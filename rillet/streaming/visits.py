@@ -27,7 +27,7 @@ def pv_uv_stream(visits: DataFrame) -> DataFrame:
     return views.unionByName(users).groupBy("app_bucket").agg(F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
 
 
-def run_pv_uv(visits: DataFrame, out: str, checkpoint: str, timeout_seconds: int = 600) -> None:
+def run_pv_uv(visits: DataFrame, out: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
     """Keep the latest counts of every updated bucket in ``out`` (one folder per batch id,
     rewritten on replay); the current result is the newest row per bucket."""
 
