@@ -210,7 +210,7 @@ def compact(spark: SparkSession, path: str, columns: list[str], small_bytes: int
     plan = sizes.groupBy(PARTITION_COLUMN).agg(
         F.sum("bytes").alias("bytes"), F.count(F.when(F.col("bytes") < small_bytes, 1)).alias("small")
     ).where(F.col("small") > 1)
-    target = 0.95 * max_bytes
+    target = 0.9 * max_bytes
     order = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
     plan = plan.withColumn("files", F.ceil(F.col("bytes") / target).cast("int"))
     plan = pin(plan.withColumn("first", F.coalesce(F.sum("files").over(order), F.lit(0))))
