@@ -32,6 +32,7 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         self.known: dict[str, bytes] = {"": b""}
         whole = self._ids(" It's  one\nword, \n and 12 ")
+        self.by_part = self._ids("Word,") == self._ids("word") + self._ids(",")
         self.by_word = whole == b"".join(map(self._ids, ["It's", "one", "word,", "and", "12"]))
 
     def _ids(self, text: str) -> bytes:
@@ -47,11 +48,22 @@ class TokenEncoder:
         except KeyError:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = {"": b""}
-            new = list({w for w in found if w not in self.known})
-            for k in range(0, len(new), 1000):
-                self._remember(new[k : k + 1000])
+            new = {w: self._parts(w) for w in found if w not in self.known}
+            parts = list({p for own in new.values() for p in own if p not in self.known})
+            for k in range(0, len(parts), 1000):
+                self._remember(parts[k : k + 1000])
+            for word, own in new.items():
+                self.known[word] = b"".join(map(self.known.__getitem__, own))
             return b"".join(map(self.known.__getitem__, found))
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """A word of letters and the punctuation after it, if they are encoded apart. Case
+        doesn't matter then, so many words share their parts."""
+        core = word.rstrip(".,;:!?")
+        if not self.by_part or not core.isalpha():
+            return (word,)
+        return (core.lower() if core.isascii() else core, word[len(core) :])
+
     def _remember(self, new: list[str]) -> None:
         """Encode many words as one text and cut its ids where each word begins."""
         encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)

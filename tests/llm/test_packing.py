@@ -16,7 +16,7 @@ from rillet.llm.tokens import TokenEncoder, length_histogram
 
 def made_up_texts(seed, n=300):
     rng = random.Random(seed)
-    words = ["It's", "one", "WÖRD,", "café", "12,5", "***", "<|endoftext|>", "naïve", " x", "a\tb", "日本語", "don't"]
+    words = ["It's", "one", "WÖRD,", "café", "12,5", "***", "<|endoftext|>", "naïve", " x", "a\tb", "Yes!?", "<|STARTOFTEXT|>", "ΟΔΟΣ,", "İx.", "e\u0301.", "x.,y;", "...", "日本語", "don't"]
     words += ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 12))) for _ in range(500)]
     return [" \n"[rng.random() < 0.1].join(rng.choice(words) for _ in range(rng.choice([0, 3, 50, 700]))) for _ in range(n)]
 
