@@ -14,7 +14,7 @@ from rillet.llm.store import stored, table
 
 TOKENIZER = "word_bpe_49k.json"
 #: Words whose ids are remembered; then the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Different lengths that one task sums up.
 BLOCK_LENGTHS = 1024
 
