@@ -3,12 +3,15 @@ aggregates."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.timefmt import floor_to
+from rillet.operators.windows import sliding_starts
+
 
 def pv_uv(df: DataFrame, keys: list[str], user: str, pv: str = "pv", uv: str = "uv") -> DataFrame:
     """Row count and exact distinct non-null users per key, in two phases.
@@ -60,3 +63,12 @@ COUNT = IncrementalAggregate(
 def custom_aggregate(df: DataFrame, keys: list[Column | str], agg: IncrementalAggregate, name: str) -> DataFrame:
     """Apply a user incremental aggregate per group."""
     return df.groupBy(*keys).agg(agg.column(name))
+
+
+def sliding_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide: int, agg: IncrementalAggregate, name: str) -> DataFrame:
+    """Apply a user incremental aggregate per key and sliding window: ``(keys..., window_start,
+    name)``. Rows are folded once per slide-sized slot; windows merge their slots."""
+    slots = df.groupBy(*keys, floor_to(ts, slide).alias("_slot")).agg(agg.merge(agg.add()).alias("_part"))
+    parts = slots.select(*keys, "_part", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
+    merged = replace(agg, add=lambda: F.col("_part"))
+    return parts.groupBy(*keys, "window_start").agg(merged.column(name))

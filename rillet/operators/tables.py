@@ -25,10 +25,14 @@ DEFAULT_PARTITION = "default"
 _ESCAPED = set(chr(c) for c in range(0x01, 0x20)) | set('"#%\'*/:=?\\\x7f{[]^')
 
 
-def partition_path(field: str = "dt") -> Column:
-    """``field=value``; a null or empty value gives ``field=default``."""
-    c = F.col(field)
-    return F.concat(F.lit(f"{field}="), F.when(c.isNull() | (c == ""), F.lit(DEFAULT_PARTITION)).otherwise(c))
+def partition_path(*fields: str) -> Column:
+    """``field=value`` for each field, joined by ``/``; a null or empty value reads ``default``.
+    Without fields the path is empty."""
+    parts = []
+    for field in fields:
+        c = F.col(field).cast("string")
+        parts.append(F.concat(F.lit(f"{field}="), F.when(c.isNull() | (c == ""), F.lit(DEFAULT_PARTITION)).otherwise(c)))
+    return F.concat_ws("/", *parts) if parts else F.lit("")
 
 
 def record_key(fields: list[str]) -> Column:
@@ -140,22 +144,27 @@ def _remove_written(spark: SparkSession, folder: str) -> None:
         fs.delete(p, False)
 
 
-def insert_once(spark: SparkSession, df: DataFrame, path: str, batch: str) -> None:
+def insert_once(spark: SparkSession, df: DataFrame, path: str, batch: str, partitions: tuple[str, ...] = (PARTITION_COLUMN,)) -> None:
     """Append rows exactly once, also when a stopped run is repeated. The batch is first written
     whole to a folder of its own; its files then move into the table one by one, under names
     that tell which have arrived."""
     staged = f"{path}/_staged/{batch}"
     if not _exists(spark, f"{staged}/_SUCCESS"):
-        df.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
+        df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staged)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for part in fs.listStatus(hadoop.Path(staged)):
-        if part.isDirectory():
-            target = hadoop.Path(path, part.getPath().getName())
-            fs.mkdirs(target)
-            for file in fs.listStatus(part.getPath()):
-                if not fs.rename(file.getPath(), hadoop.Path(target, f"{batch}-{file.getPath().getName()}")):
-                    raise OSError(f"cannot move {file.getPath()} into {target}")
+
+    def move(folder, target) -> None:
+        for entry in fs.listStatus(folder):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                move(entry.getPath(), hadoop.Path(target, name))
+            elif not name.startswith("_"):
+                fs.mkdirs(target)
+                if not fs.rename(entry.getPath(), hadoop.Path(target, f"{batch}-{name}")):
+                    raise OSError(f"cannot move {entry.getPath()} into {target}")
+
+    move(hadoop.Path(staged), hadoop.Path(path))
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, identity: list[str], columns: list[str], ordering: str | None = None) -> None:

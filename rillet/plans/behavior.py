@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import build_date as build_date_col
 from rillet.functions.timefmt import floor_to
-from rillet.operators.aggregates import COUNT, custom_aggregate as run_custom_aggregate, pv_uv
+from rillet.operators.aggregates import COUNT, pv_uv, sliding_aggregate
 from rillet.operators.ranking import top_n
 from rillet.operators.running import max_before
 from rillet.operators.windows import sliding_counts
@@ -78,14 +78,18 @@ def streaming_hot_items(spark: SparkSession, base: str) -> DataFrame:
     """Hot items as a stream with an ascending watermark produces them: rows arrive in
     ``ingest_seq`` order, the watermark before a row is the largest time of all earlier rows,
     and a view misses every window already closed by that watermark."""
-    log = behavior_log(spark, base)
-    marked = max_before(log, "ingest_seq", "ts", "wm").where(is_view())
-    slots = marked.select(
-        "item_id", F.explode(F.sequence(F.lit(0), F.lit(HOUR // SLIDE - 1))).alias("k"), "ts", "wm"
-    ).select("item_id", (floor_to("ts", SLIDE) - F.col("k") * SLIDE).alias("window_start"), "wm")
-    open_windows = slots.where(F.col("wm").isNull() | (F.col("window_start") + HOUR > F.col("wm")))
-    counts = open_windows.groupBy("item_id", "window_start").agg(F.count(F.lit(1)).alias("view_count"))
-    return hot_items_from(counts)
+    return hot_items_from(open_window_counts(max_before(behavior_log(spark, base), "ingest_seq", "ts", "wm")))
+
+
+def open_window_counts(marked: DataFrame) -> DataFrame:
+    """Views per item and window, without the windows that the watermark ``wm`` before a row had
+    closed. Rows are first counted per item, five-minute slot and first window still open."""
+    slot = floor_to("ts", SLIDE)
+    first = F.greatest(slot - (HOUR - SLIDE), floor_to(F.col("wm") - HOUR, SLIDE) + SLIDE)
+    counted = marked.where(is_view()).groupBy("item_id", slot.alias("slot"), first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    starts = F.explode(F.sequence("first", "slot", F.lit(SLIDE).cast("long"))).alias("window_start")
+    opened = counted.where("first <= slot").select("item_id", "n", starts)
+    return opened.groupBy("item_id", "window_start").agg(F.sum("n").alias("view_count"))
 
 
 def item_pv_uv(spark: SparkSession, base: str) -> DataFrame:
@@ -110,9 +114,7 @@ def approx_item_uv(spark: SparkSession, base: str, lg_config_k: int = 14) -> Dat
 def custom_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """A user-supplied incremental aggregate (the counting aggregate) per item and sliding
     one-hour window."""
-    v = views(spark, base).select("item_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(HOUR // SLIDE - 1)), lambda k: floor_to("ts", SLIDE) - k * SLIDE)).alias("window_start"))
-    out = run_custom_aggregate(v, ["item_id", "window_start"], COUNT, "view_count")
+    out = sliding_aggregate(views(spark, base), ["item_id"], "ts", HOUR, SLIDE, COUNT, "view_count")
     return out.select("item_id", F.timestamp_seconds(F.col("window_start") + HOUR).alias("window_end"), "view_count")
 
 

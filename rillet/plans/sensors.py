@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import floor_to, format_epoch_ms
@@ -122,20 +122,24 @@ def sensor_early_firing(spark: SparkSession, base: str, delay_ms: int = 5_000, e
     Readings are taken in arrival order; each reading sees the watermark of all arrivals up to
     it (largest time minus ``delay_ms``). A window fires at most once per ``every_ms`` of
     watermark, with its cumulative count (rows ahead of the watermark included), and fires a
-    last time when the watermark passes its end. Counts of one window never fall.
+    last time, ``final``, when the watermark passes its end; the end of the table closes the
+    rest. Readings of a closed window no longer count. Counts of one window never fall.
     """
-    r = readings(spark, base)
-    r = with_watermark(r, delay_ms, out="wm_before")
-    r = r.withColumn("wm", F.greatest(F.col("wm_before"), F.col("ts") - F.lit(delay_ms)))
+    end = F.col("window_start") + WINDOW_MS
+    r = with_watermark(readings(spark, base), delay_ms, out="wm_before").where("ts IS NOT NULL")
     r = r.withColumn("window_start", floor_to("ts", WINDOW_MS))
+    r = r.where(F.col("wm_before").isNull() | (F.col("wm_before") < end - 1))
+    r = r.withColumn("wm", F.greatest(F.col("wm_before"), F.col("ts") - F.lit(delay_ms)))
     r = running_count(r, ["sensor_id", "window_start"], ["arrival_seq"], out="cum")
     fired = r.groupBy("sensor_id", "window_start", F.floor(F.col("wm") / every_ms).alias("wm_tick")).agg(
         F.max("cum").alias("count"), F.max("wm").alias("watermark")
     )
-    end = F.col("window_start") + WINDOW_MS
-    return fired.select(
-        "sensor_id", end.alias("window_end"), "watermark", "count", (F.col("watermark") >= end - 1).alias("final")
-    )
+    is_last = F.lead("wm_tick").over(Window.partitionBy("sensor_id", "window_start").orderBy("wm_tick")).isNull()
+    early = F.struct("watermark", "count", F.lit(False).alias("final"))
+    closing = F.struct((end - 1).alias("watermark"), "count", F.lit(True).alias("final"))
+    fired = fired.withColumn("is_last", is_last)
+    firings = F.when(F.col("is_last"), F.array(early, closing)).otherwise(F.array(early))
+    return fired.select("sensor_id", end.alias("window_end"), F.inline(firings))
 
 
 def metric_records(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.running import max_before
+from rillet.plans.behavior import HOUR, hot_items_from, open_window_counts
+from rillet.session import stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
 TOP = 3
@@ -45,3 +48,54 @@ def run_hot_items(log: DataFrame, out: str, checkpoint: str, timeout_seconds: in
 def read_hot_items(spark: SparkSession, out: str) -> DataFrame:
     """The windows emitted so far."""
     return spark.read.parquet(out)
+
+
+def run_ordered_hot_items(log: DataFrame, path: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
+    """Hot items under a watermark that moves with every row in ``ingest_seq`` order, so that the
+    result doesn't depend on how the log is cut into micro-batches.
+
+    A micro-batch writes its own view counts, its largest time and the top items of the windows
+    that it closes, each to a folder of its own under ``path`` that a replay replaces."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _latest(spark, path, batch_id)
+        marked = max_before(batch, "ingest_seq", "ts", "wm").withColumn("wm", F.greatest("wm", F.lit(before).cast("long")))
+        open_window_counts(marked).write.mode("overwrite").parquet(f"{path}/counts/batch={batch_id}")
+        batch.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{path}/marks/batch={batch_id}")
+        closed = _windows(spark, path, before, _latest(spark, path, batch_id + 1))
+        closed.write.mode("overwrite").parquet(f"{path}/closed/batch={batch_id}")
+
+    q = log.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    drain(q, timeout_seconds)
+
+
+def _latest(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The largest time in the micro-batches before ``batch_id``."""
+    if batch_id == 0:
+        return None
+    return spark.read.parquet(f"{path}/marks").where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+
+
+def _windows(spark: SparkSession, path: str, after: int | None, until: int | None) -> DataFrame:
+    """The top items of the windows that end after one time and not after another."""
+    end = F.col("window_start") + HOUR
+    counts = spark.read.parquet(f"{path}/counts")
+    counts = counts.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
+    return hot_items_from(counts.groupBy("item_id", "window_start").agg(F.sum("view_count").alias("view_count")))
+
+
+def finished_hot_items(spark: SparkSession, path: str) -> DataFrame:
+    """The closed windows, and those that the end of the log closes."""
+    closed = spark.read.parquet(f"{path}/closed").drop("batch")
+    latest = spark.read.parquet(f"{path}/marks").agg(F.max("latest")).first()[0]
+    return closed if latest is None else closed.unionByName(_windows(spark, path, latest, None))
+
+
+def streaming_hot_items(spark: SparkSession, base: str) -> DataFrame:
+    """The three most viewed items of every sliding one-hour window, emitted by a stream over the
+    behaviour log when the window closes; views behind the watermark miss closed windows."""
+    use_utc(spark)
+    root = work_dir(spark, "hot_items_stream")
+    run_ordered_hot_items(stream_table(spark, base, "user_behavior"), f"{root}/out", f"{root}/checkpoint")
+    return finished_hot_items(spark, f"{root}/out")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.tables import _exists, touch
+from rillet.operators.tables import _exists, insert_once, touch
 from rillet.plans.visits import hour_partitions, register_hour_table
 from rillet.session import use_utc
 from rillet.streaming.common import drain
@@ -56,7 +56,7 @@ def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zo
         parts = hour_partitions(batch, ts, zone)
         marker = f"{path}/_batches/{batch_id}.done"
         if not _exists(spark, marker):
-            parts.write.mode("append").partitionBy("dt", "hr").parquet(path)
+            insert_once(spark, parts, path, f"batch-{batch_id}", ("dt", "hr"))
             parts.select("dt", "hr").distinct().write.mode("append").parquet(f"{path}/_written")
             batch.agg(F.max(ts).alias("watermark")).write.mode("append").parquet(f"{path}/_watermark")
             touch(spark, marker)

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from rillet.functions.jsonrows import is_object, parse_json
 from rillet.operators import changelog as cl
 from rillet.operators import tables as kt
+from rillet.operators.aggregates import IncrementalAggregate, sliding_aggregate
 from rillet.operators.text import split_items
+from rillet.plans import behavior, sensors
 from rillet.plans.visits import write_hour_partitioned
+from rillet.session import read_table
+from rillet.streaming import hot_items
 from rillet.streaming.common import drain
 
 BROKEN = ['{"a":1} x', '{"a":1}]', '{"a":1}}', "{'a':1}", '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1', "", None]
@@ -105,3 +109,54 @@ def test_compaction_leaves_one_small_file_at_most(spark, scratch):
     for folder in (d for d in os.listdir(path) if d.startswith(kt.PARTITION_COLUMN)):
         sizes = [os.path.getsize(f"{path}/{folder}/{f}") for f in os.listdir(f"{path}/{folder}") if f.endswith(".parquet")]
         assert sum(s < small for s in sizes) <= 1 and max(sizes) <= most, (folder, sizes)
+
+
+def test_partition_paths_take_any_number_of_fields(spark):
+    rows = spark.createDataFrame([("a", 1), ("", None)], "dt string, hr int")
+    paths = rows.select(kt.partition_path(), kt.partition_path("dt"), kt.partition_path("dt", "hr")).collect()
+    assert [tuple(r) for r in paths] == [("", "dt=a", "dt=a/hr=1"), ("", "dt=default", "dt=default/hr=default")]
+
+
+def test_every_sensor_window_closes_once(spark, scratch):
+    times = [1_000, 2_000, 29_000, 40_000, 5_000, 61_000, 29_999, 100_000, None]
+    rows = [("s", t, 1.0, k) for k, t in enumerate(times)] + [("quiet", 3_000, 1.0, -1)]
+    spark.createDataFrame(rows, "sensor_id string, ts long, temperature double, arrival_seq long").write.parquet(f"{scratch}/sensor_readings.parquet")
+    fired = sensors.sensor_early_firing(spark, scratch).collect()
+    closing = sorted((r.sensor_id, r.window_end, r.watermark, r["count"]) for r in fired if r.final)
+    assert closing == [("quiet", 30_000, 29_999, 1), ("s", 30_000, 29_999, 3), ("s", 60_000, 59_999, 1), ("s", 90_000, 89_999, 1), ("s", 120_000, 119_999, 1)]
+    seconds = [(r.sensor_id, r.window_end, r.watermark // 1000) for r in fired if not r.final]
+    assert len(seconds) == len(set(seconds)) > 0
+
+
+@pytest.mark.parametrize("cuts", [1, 5])
+def test_hot_items_do_not_depend_on_the_batches(spark, sf001, scratch, cuts):
+    log = read_table(spark, sf001, "user_behavior")
+    total = log.count()
+    for k in range(cuts):
+        part = log.where((F.col("ingest_seq") * cuts / (total + 1)).cast("int") == k) if k < cuts - 1 else log.where(F.col("ingest_seq") * cuts / (total + 1) >= k)
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        time.sleep(0.05)
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log")
+    hot_items.run_ordered_hot_items(stream, f"{scratch}/out", f"{scratch}/mark")
+    got = hot_items.finished_hot_items(spark, f"{scratch}/out").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, behavior.streaming_hot_items(spark, sf001).collect()))
+    assert len({(r.window_end, r.item_rank) for r in got}) == len(got)
+
+
+def test_a_user_aggregate_merges_its_slots(spark):
+    """The largest amount per item and window, against a plain loop."""
+    largest = IncrementalAggregate(create=lambda: F.lit(0), add=lambda: F.col("amount"), merge=F.max, result=lambda x: x * 10)
+    rows = [(k % 3, k * 7 % 50, k * 13 % 31) for k in range(60)]
+    got = sliding_aggregate(spark.createDataFrame(rows, "item int, ts long, amount int"), ["item"], "ts", 20, 5, largest, "top").collect()
+    wanted = {}
+    for item, ts, amount in rows:
+        for start in range(ts - ts % 5 - 15, ts + 1, 5):
+            wanted[item, start] = max(wanted.get((item, start), 0), amount * 10)
+    assert {(r.item, r.window_start): r.top for r in got} == wanted
+
+
+def test_an_hour_written_twice_counts_once(spark, scratch):
+    visits = spark.createDataFrame([("2025-11-03", "05", 1), ("2025-11-03", "06", 2)], "dt string, hr string, app int")
+    for _ in range(2):
+        kt.insert_once(spark, visits, f"{scratch}/t", "batch-0", ("dt", "hr"))
+    assert sorted(r.app for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2]
