@@ -14,10 +14,10 @@ from rillet.session import read_table, ship_package, use_utc, work_dir
 WINDOW_MS = 30_000
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """The sensor readings table, with the session pinned to UTC."""
+def readings(spark: SparkSession, base: str, table: str = "sensor_readings") -> DataFrame:
+    """A table of sensor readings, with the session pinned to UTC."""
     use_utc(spark)
-    return read_table(spark, base, "sensor_readings")
+    return read_table(spark, base, table)
 
 
 def sensor_window_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -45,14 +45,21 @@ def window_all_counts(spark: SparkSession, base: str) -> DataFrame:
     return per_sensor.groupBy("window_start").agg(F.sum("n").alias("readings"), F.count("sensor_id").alias("sensors"))
 
 
-def session_windows(spark: SparkSession, base: str, gap_ms: int = 10_000, bucket_ms: int = 3_600_000) -> DataFrame:
+def session_windows(
+    spark: SparkSession, base: str, gap_ms: int = 10_000, bucket_ms: int = 3_600_000, table: str = "sensor_readings"
+) -> DataFrame:
     """Sessions of each sensor's readings, split where readings are more than ``gap_ms``
     apart (readings exactly ``gap_ms`` apart share a session). Computed in hour buckets, so a
     sensor that sends most readings is not one task."""
-    r = readings(spark, base)
+    r = readings(spark, base, table)
     return sessions_in_blocks(r, ["sensor_id"], "ts", gap_ms, bucket_ms, ["temperature"])
 
 
+def session_windows_hot_sensor(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions on a log to which one sensor sends a third of all readings."""
+    return session_windows(spark, base, table="hot_sensor_readings")
+
+
 def global_window_rows(spark: SparkSession, base: str) -> DataFrame:
     """One unbounded window per sensor, emitted once at the end of the input."""
     r = readings(spark, base)
@@ -245,6 +252,7 @@ SELECT sensor_id, min(ts) AS session_start, max(ts) + 10000 AS session_end, coun
        avg(temperature) AS avg_temperature
 FROM s GROUP BY sensor_id, sid
 """
+HOT_SENSOR_SESSIONS_SQL = SESSION_WINDOWS_SQL.replace("sensor_readings", "hot_sensor_readings")
 
 # Yardstick SQL (DuckDB) for format_epoch_ms.
 FORMAT_EPOCH_MS_SQL = """

@@ -12,10 +12,10 @@ from rillet.operators.text import split_items, tokenize_words, words
 from rillet.session import read_table, spread, use_utc
 
 
-def lines(spark: SparkSession, base: str) -> DataFrame:
-    """The text lines table, with the session pinned to UTC."""
+def lines(spark: SparkSession, base: str, table: str = "word_lines") -> DataFrame:
+    """A table of text lines, with the session pinned to UTC."""
     use_utc(spark)
-    return read_table(spark, base, "word_lines")
+    return read_table(spark, base, table)
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -39,15 +39,20 @@ def message_running_count(spark: SparkSession, base: str) -> DataFrame:
     return out.select("line_id", "value", "seen_count")
 
 
-def ttl_item_count(spark: SparkSession, base: str, ttl_seconds: int = 180) -> DataFrame:
+def ttl_item_count(spark: SparkSession, base: str, ttl_seconds: int = 180, table: str = "word_lines") -> DataFrame:
     """Running count of comma-separated items that restarts after ``ttl_seconds`` without an
     occurrence, on the arrival clock. Each occurrence renews the expiry; a gap of exactly the
     time-to-live counts as expired."""
-    items = split_items(lines(spark, base), "value", keep=["line_id", "arrival_ts"]).withColumn("_t", F.unix_micros("arrival_ts"))
+    items = split_items(lines(spark, base, table), "value", keep=["line_id", "arrival_ts"]).withColumn("_t", F.unix_micros("arrival_ts"))
     out = expiring_running_count(items, "item", ["line_id", "item_pos"], "_t", ttl_seconds * 1_000_000, out="item_count")
     return out.select("line_id", "item_pos", "item", F.col("item_count").cast("bigint").alias("item_count"))
 
 
+def ttl_item_count_hot_item(spark: SparkSession, base: str) -> DataFrame:
+    """The expiring item count on lines where one item makes up half of all occurrences."""
+    return ttl_item_count(spark, base, table="hot_item_lines")
+
+
 def md5_rounds(spark: SparkSession, base: str, rounds: int = 1000) -> DataFrame:
     """Each line hashed with MD5 ``rounds`` times over (hex without leading zeros)."""
     msgs = spread(lines(spark, base).where(F.col("value").isNotNull()))

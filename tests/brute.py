@@ -271,9 +271,9 @@ def tumbling_rows(base):
     return [(k[0], k[1], k[1] + 30000, sorted(v)) for k, v in g.items()]
 
 
-def ttl_item_count(base):
+def ttl_item_count(base, table="word_lines"):
     last, out = {}, []
-    for r in sorted(rows(base, "word_lines"), key=lambda r: r["line_id"]):
+    for r in sorted(rows(base, table), key=lambda r: r["line_id"]):
         v = r["value"]
         if v is None or not re.search(r"\S", v):
             continue

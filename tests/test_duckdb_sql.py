@@ -23,6 +23,7 @@ CASES = [
     (sensors.late_rows_side_output, sensors.LATE_ROWS_SIDE_OUTPUT_SQL),
     (sensors.late_window_counts, sensors.LATE_WINDOW_COUNTS_SQL),
     (sensors.session_windows, sensors.SESSION_WINDOWS_SQL),
+    (sensors.session_windows_hot_sensor, sensors.HOT_SENSOR_SESSIONS_SQL),
     (sensors.format_epoch, sensors.FORMAT_EPOCH_MS_SQL),
     (messaging.filter_tags, messaging.FILTER_TAGS_SQL),
     (messaging.route_by_key, messaging.ROUTE_BY_KEY_SQL),
@@ -36,7 +37,7 @@ CASES = [
     (shop_changes.materialize_products, shop_changes.MATERIALIZE_PRODUCTS_SQL),
 ]
 
-TABLES = ["binlog_events", "word_lines", "user_behavior", "sensor_readings", "order_steps", "app_visits", "load_rows", "change_feed"]
+TABLES = ["binlog_events", "word_lines", "user_behavior", "sensor_readings", "hot_sensor_readings", "order_steps", "app_visits", "load_rows", "change_feed"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
