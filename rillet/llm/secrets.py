@@ -7,6 +7,7 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -55,22 +56,33 @@ def plain_findings(text: str) -> list[tuple[int, int, int]]:
 def findings(text: str) -> list[dict]:
     """Everything found in a text, by place. ``layers`` names the decoding steps, outermost
     first, and is empty for what the text shows itself. Places are characters of the text; a finding in a
-    compressed layer takes the whole of it. What an outer layer already shows is not repeated."""
-    found: dict[tuple[int, int, int], str] = {}
-    work: list[tuple[str, Place, str]] = [(text, lambda start, end: (start, end), "")]
-    seen = {_mark(text)}
+    compressed layer takes the whole of it. What an outer layer already shows is not repeated.
+
+    Each different layer is read once. What it shows is then carried, one step at a time, to
+    every place where the layer stands, so layers that hold themselves end too."""
+    root = _mark(text)
+    above: dict[bytes, list[tuple[bytes, str, Place]]] = {root: []}
+    work, now = [(root, text)], []
     while work:
-        layer, place, path = work.pop()
-        for start, end, kind in plain_findings(layer):
-            start, end = place(start, end)
-            if not path or not any(k == kind and start < b and a < end for a, b, k in found):
-                found[start, end, kind] = path
-        for name, inner, inner_place in _unwrapped(layer):
-            if (mark := _mark(inner)) not in seen:
-                seen.add(mark)
-                work.append((inner, lambda a, b, f=inner_place, g=place: g(*f(a, b)), f"{path}/{name}".lstrip("/")))
-    order = sorted(found, key=lambda x: (x[0], x[2], x[1]))
-    return [{"kind": KINDS[k], "start": a, "end": b, "layers": found[a, b, k]} for a, b, k in order]
+        mark, layer = work.pop()
+        now += [(mark, start, end, kind, "") for start, end, kind in plain_findings(layer)]
+        for name, inner, place in _unwrapped(layer):
+            if (below := _mark(inner)) not in above:
+                above[below] = []
+                work.append((below, inner))
+            above[below].append((mark, name, place))
+    found: dict[bytes, dict[tuple[int, int, int], str]] = defaultdict(dict)
+    while now:
+        after = []
+        for mark, start, end, kind, path in now:
+            held = found[mark]
+            if path and any(k == kind and start < b and a < end for a, b, k in held):
+                continue
+            held[start, end, kind] = path
+            after += [(up, *place(start, end), kind, f"{name}/{path}".rstrip("/")) for up, name, place in above[mark]]
+        now = after
+    order = sorted(found[root], key=lambda x: (x[0], x[2], x[1]))
+    return [{"kind": KINDS[k], "start": a, "end": b, "layers": found[root][a, b, k]} for a, b, k in order]
 
 
 def _mark(text: str) -> bytes:

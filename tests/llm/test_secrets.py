@@ -62,6 +62,15 @@ def test_finds_wrapped_secrets(wrap):
     assert start <= found[0]["start"] < found[0]["end"] <= start + len(hidden)
 
 
+@pytest.mark.parametrize("wrap", [percent, escaped, packed, coded, lambda t: packed(coded(t))])
+def test_finds_every_copy_of_a_layer(wrap):
+    hidden = wrap(SECRET)
+    text = f"{hidden}\n{hidden}\nbetween {hidden} and {hidden}\n"
+    places = [m.start() for m in re.finditer(re.escape(hidden), text)]
+    found = findings(text)
+    assert len(found) == 4 and all(at <= f["start"] < f["end"] <= at + len(hidden) for at, f in zip(places, found))
+
+
 def test_places_of_escapes_are_exact():
     text = "see pass%77ord%3Dhunter2%73 now"
     assert [(f["start"], f["end"]) for f in findings(text)] == [(4, 27)]
