@@ -6,7 +6,7 @@ import base64
 import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
@@ -56,7 +56,7 @@ def plain_findings(text: str) -> list[tuple[int, int, int]]:
 def findings(text: str) -> list[dict]:
     """Everything found in a text, by place. ``layers`` names the decoding steps, outermost
     first, and is empty for what the text shows itself. Places are characters of the text; a finding in a
-    compressed layer takes the whole of it. What an outer layer already shows is not repeated.
+    compressed layer takes the whole of it. What an outer layer already shows whole is not repeated.
 
     Each different layer is read once. What it shows is then carried, one step at a time, to
     every place where the layer stands, so layers that hold themselves end too."""
@@ -71,18 +71,29 @@ def findings(text: str) -> list[dict]:
                 above[below] = []
                 work.append((below, inner))
             above[below].append((mark, name, place))
-    found: dict[bytes, dict[tuple[int, int, int], str]] = defaultdict(dict)
+    found, spans = [], defaultdict(list)
     while now:
         after = []
-        for mark, start, end, kind, path in now:
-            held = found[mark]
-            if path and any(k == kind and start < b and a < end for a, b, k in held):
+        for mark, start, end, kind, path in sorted(now, key=lambda x: x[1] - x[2]):
+            if not _widens(spans[mark, kind], start, end):
                 continue
-            held[start, end, kind] = path
+            if mark == root:
+                found.append((start, kind, end, path))
             after += [(up, *place(start, end), kind, f"{name}/{path}".rstrip("/")) for up, name, place in above[mark]]
         now = after
-    order = sorted(found[root], key=lambda x: (x[0], x[2], x[1]))
-    return [{"kind": KINDS[k], "start": a, "end": b, "layers": found[root][a, b, k]} for a, b, k in order]
+    return [{"kind": KINDS[kind], "start": start, "end": end, "layers": path} for start, kind, end, path in sorted(found)]
+
+
+def _widens(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Add a span unless one of ``spans`` covers it. They are in order, and none covers another."""
+    at = bisect_right(spans, start, key=lambda x: x[0])
+    if at and spans[at - 1][1] >= end:
+        return False
+    first = stop = bisect_left(spans, start, key=lambda x: x[0])
+    while stop < len(spans) and spans[stop][1] <= end:
+        stop += 1
+    spans[first:stop] = [(start, end)]
+    return True
 
 
 def _mark(text: str) -> bytes:

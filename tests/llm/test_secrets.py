@@ -71,6 +71,13 @@ def test_finds_every_copy_of_a_layer(wrap):
     assert len(found) == 4 and all(at <= f["start"] < f["end"] <= at + len(hidden) for at, f in zip(places, found))
 
 
+def test_takes_the_whole_of_a_partly_escaped_secret(spark):
+    text = "see token=abcDEF12%2Bxyz789%3D now"
+    assert [(f["start"], f["end"], f["layers"]) for f in findings(text)] == [(4, 18, ""), (4, 30, "url")]
+    docs = spark.createDataFrame([(text,), ("token=abcDEF12 %41",)], "text string")
+    assert [r.text for r in redact_secrets(docs).collect()] == ["see [secret] now", "[secret] %41"]
+
+
 def test_places_of_escapes_are_exact():
     text = "see pass%77ord%3Dhunter2%73 now"
     assert [(f["start"], f["end"]) for f in findings(text)] == [(4, 27)]
