@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -10,6 +9,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,15 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 may go on over line breaks, with indented lines. The first and last line may be short,
+#: but a short word at the start of a line of prose is not a last line.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*(?:[A-Za-z0-9+/_-]{16,}|[A-Za-z0-9+/_-]++(?![ \t]+\S)))*={0,2}")
+_SHORT_LINE = re.compile(r"[A-Za-z0-9+/_-]+\r?\n[ \t]*\Z")
+_BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]+")
+_STANDARD = str.maketrans("-_", "+/")
+#: The shortest credential has 12 characters.
+_READABLE = re.compile(rb"[\t-\r\x20-\x7e]{12,}")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: Runs of escapes: what marks one, the run, characters for each escape, and how it is read.
 _ESCAPES = (
     ("url", "%", re.compile(r"(?:%[0-9A-Fa-f]{2})+"), 3, lambda run: bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")),
@@ -104,32 +112,68 @@ def _unwrapped(text: str) -> Iterator[tuple[str, str, Place]]:
     """Each layer right below a text, with a function from its places to those of the text."""
     for name, sign, runs, width, read in _ESCAPES:
         if sign in text:
-            yield from ((name, *line) for line in _unescaped(text, runs, width, read))
+            yield from ((name, *part) for part in _unescaped(text, runs, width, read))
+    done = 0
+    # Lines may be one wrapped value or a value each, so they are read both ways.
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-            yield from (("base64/compressed", piece, lambda a, b, m=m: m.span()) for piece in _inflated(data))
-            continue
-        try:
-            inner = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if inner.isascii():
-            yield "base64", inner, lambda a, b, m=m: (m.start() + a * 4 // 3, min(m.end(), m.start() + -(-b * 4 // 3)))
-        else:
-            yield "base64", inner, lambda a, b, m=m: m.span()
+        short = _SHORT_LINE.search(text, max(done, m.start() - 100), m.start())
+        begin, done = short.start() if short else m.start(), m.end()
+        parts = [part.span() for part in _BASE64_PART.finditer(text, begin, done)]
+        runs = [[part] for part in parts] if len(parts) > 1 else []
+        values = [k for k, (a, b) in enumerate(parts) if not k or _opens(text[a:b])]
+        runs += [parts[a:b] for a, b in pairwise([*values, len(parts)])]
+        for run in runs:
+            yield from _decoded(text, run, done if run[-1] == parts[-1] else run[-1][1])
+
+
+def _opens(line: str) -> bool:
+    """Whether a credential begins with this line of base64, and so doesn't go on from the line before."""
+    return any(start == 0 for start, _, _ in plain_findings(_bytes(line).decode("latin-1")))
+
+
+def _bytes(run: str) -> bytes:
+    """What base64 characters encode, as far as they go, with or without padding."""
+    whole = run[: len(run) - (len(run) % 4 == 1)].translate(_STANDARD)
+    return binascii.a2b_base64(whole + "=" * (-len(whole) % 4))
+
+
+def _decoded(text: str, parts: list[tuple[int, int]], stop: int) -> Iterator[tuple[str, str, Place]]:
+    """What base64 characters hold, whose lines are ``parts`` and whose padding ends at ``stop``.
+    Other characters may stand before the encoded ones, so they are read from each of the
+    first four on."""
+    run = "".join(text[a:b] for a, b in parts)
+    inner = list(accumulate((b - a for a, b in parts), initial=0))
+
+    def outer(at: int) -> int:
+        part = bisect_right(inner, at) - 1
+        return parts[part][0] + at - inner[part]
+
+    for skipped in range(4):
+        data = _bytes(run[skipped:])
+
+        def place(a: int, b: int, skipped=skipped) -> tuple[int, int]:
+            return outer(skipped + a * 4 // 3), outer(min(len(run), skipped - (-b * 4 // 3)) - 1) + 1
+
+        for m in _READABLE.finditer(data):
+            yield "base64", m[0].decode(), lambda a, b, at=m.start(), place=place: place(at + a, at + b)
+        at = 0
+        while m := _COMPRESSED.search(data, at):
+            span = [m.start(), m.start()]
+
+            def whole(a: int, b: int, span=span, size=len(data), place=place) -> tuple[int, int]:
+                start, end = place(*span)
+                return start, stop if span[1] == size else end
+
+            yield from (("base64/compressed", piece, whole) for piece in _inflated(data, span))
+            at = max(span[1], m.start() + 1)
 
 
 def _unescaped(text: str, runs: re.Pattern, width: int, read: Callable[[str], str]) -> Iterator[tuple[str, Place]]:
-    """Each line that holds escapes, without them."""
+    """Each paragraph that holds escapes, without them; what is encoded may go on over its lines."""
     at = 0
     while first := runs.search(text, at):
-        begin = text.rfind("\n", at, first.start()) + 1 or at
-        stop = text.find("\n", first.end())
+        begin = max(at, text.rfind("\n\n", at, first.start()))
+        stop = text.find("\n\n", first.end())
         stop = len(text) if stop < 0 else stop
         parts, inner, outer, size, done = [], [0], [begin], 0, begin
         for m in runs.finditer(text, begin, stop):
@@ -153,16 +197,18 @@ def _unescaped(text: str, runs: re.Pattern, width: int, read: Callable[[str], st
         at = stop
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    """A compressed layer, piece by piece."""
-    reader, tail = zlib.decompressobj(zlib.MAX_WBITS | 32), b""
+def _inflated(data: bytes, span: list[int]) -> Iterator[str]:
+    """A compressed layer, piece by piece. ``span`` has its start and gets its end."""
+    reader, tail, rest = zlib.decompressobj(zlib.MAX_WBITS | 32), b"", memoryview(data)[span[0] :]
     try:
-        while data and not reader.eof:
-            piece = reader.decompress(data, PIECE_BYTES)
+        while rest and not reader.eof:
+            piece = reader.decompress(rest, PIECE_BYTES)
+            rest = reader.unconsumed_tail
+            span[1] = len(data) - len(reader.unused_data or rest)
             yield (tail + piece).decode("utf-8", "replace")
             if not piece:
                 return
-            data, tail = reader.unconsumed_tail, piece[-OVERLAP:]
+            tail = piece[-OVERLAP:]
     except zlib.error:
         return
 

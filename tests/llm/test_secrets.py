@@ -4,6 +4,7 @@ import base64
 import gzip
 import random
 import re
+import zlib
 from hashlib import sha256
 from urllib.parse import quote
 
@@ -78,6 +79,36 @@ def test_takes_the_whole_of_a_partly_escaped_secret(spark):
     assert [r.text for r in redact_secrets(docs).collect()] == ["see [secret] now", "[secret] %41"]
 
 
+@pytest.mark.parametrize("before", ["", "https://host.com/reset/", "key_", "a-b/", "some/long_path-name/x"])
+@pytest.mark.parametrize("wrap", [coded, packed, lambda t: coded(f"é\0\xff{t}"), lambda t: base64.b64encode(zlib.compress(t.encode())).decode()])
+def test_finds_encoded_secrets_behind_other_characters(before, wrap):
+    hidden = wrap(SECRET)
+    text = f"see {before}{hidden} now"
+    (found,) = findings(text)
+    start = text.index(hidden)
+    assert start <= found["start"] < found["end"] <= start + len(hidden)
+
+
+@pytest.mark.parametrize("wrap", [coded, packed])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    "])
+@pytest.mark.parametrize("escape", [str, lambda t: t.replace("9", "%39").replace("G", "%47")])
+def test_finds_secrets_in_wrapped_base64(wrap, line_break, escape):
+    """Lines of 20 to 76 characters, at each place of the secret."""
+    rng = random.Random(3)
+    for width in (20, 64, 76):
+        for size in range(0, 60, 7):
+            noise = " ".join(rng.choice("ghijk") * rng.randrange(1, 9) for _ in range(size))
+            hidden = wrap(f"{noise} {SECRET} {noise[::-1]}")
+            lines = escape(line_break.join(hidden[k : k + width] for k in range(0, len(hidden), width)))
+            text = f"below:\n{lines}\nplain words"
+            found = findings(text)
+            assert found and all(7 <= f["start"] < f["end"] <= 7 + len(lines) for f in found)
+            if wrap is packed:
+                assert max(f["end"] - f["start"] for f in found) == len(lines)
+            elif escape is str:
+                assert len(found) == 1
+
+
 def test_places_of_escapes_are_exact():
     text = "see pass%77ord%3Dhunter2%73 now"
     assert [(f["start"], f["end"]) for f in findings(text)] == [(4, 27)]
