@@ -38,8 +38,10 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """Passages that occur in more than one document, exactly or nearly.
 
     ``docs`` has doc_id (long) and text; other columns are ignored. Returns doc_id, begin and
-    finish (the passage's words, counted from 0, end exclusive), passage_id (the same for all
-    occurrences of a paragraph) and removed: false where the first document, by doc_id, has it.
+    finish (the passage's words, counted from 0, end exclusive), passage_id, removed (false where
+    the first document, by doc_id, has it) and passage_ids. All occurrences of a passage have
+    its id in passage_ids, which lists, in order, all that were joined into the row; passage_id
+    is the first of them.
 
     Paragraphs are lines of at least ``PARAGRAPH_WORDS`` words. Those that collide in a MinHash
     band are compared by exact Jaccard similarity of their five-word shingles, and linked ones
@@ -79,9 +81,9 @@ def _joined(found: DataFrame) -> DataFrame:
     marked = found.withColumn("opens", (F.coalesce(reach, F.lit(-1)) < F.col("begin")).cast("int"))
     marked = marked.withColumn("run", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     spans = marked.groupBy("doc_id", "owner", "removed", "run").agg(
-        F.min("begin").alias("begin"), F.max("finish").alias("finish"), F.min("passage_id").alias("passage_id")
+        F.min("begin").alias("begin"), F.max("finish").alias("finish"), F.sort_array(F.collect_set("passage_id")).alias("passage_ids")
     )
-    return spans.select("doc_id", "begin", "finish", "passage_id", "removed")
+    return spans.select("doc_id", "begin", "finish", F.col("passage_ids")[0].alias("passage_id"), "removed", "passage_ids")
 
 
 def _collisions(lines: DataFrame) -> DataFrame:

@@ -45,6 +45,17 @@ def test_copies_are_one_span(spark):
     assert sorted((r.doc_id, r.begin, r.finish, r.removed) for r in found) == [(1, 0, 120, False), (2, 0, 120, True)]
 
 
+def test_joined_passages_keep_the_ids_of_all(spark):
+    """Two neighbouring paragraphs of one document, each of which another document repeats."""
+    one, two = (" ".join(text_of(random.Random(seed), 30)) for seed in (11, 12))
+    docs = spark.createDataFrame([(1, f"{one}\n{two}"), (2, one), (3, two)], "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert (found[1].begin, found[1].finish, found[1].removed) == (0, 60, False)
+    assert found[2].removed and found[3].removed and not set(found[2].passage_ids) & set(found[3].passage_ids)
+    assert set(found[1].passage_ids) >= {*found[2].passage_ids, *found[3].passage_ids}
+    assert all(r.passage_id == min(r.passage_ids) for r in found.values())
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
