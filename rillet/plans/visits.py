@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import bucket_key, pv_uv
@@ -38,6 +38,11 @@ def hour_partitions(df: DataFrame, ts: str, zone: str) -> DataFrame:
     return df.withColumn("dt", dt).withColumn("hr", hr)
 
 
+def partition_start(zone: str) -> Column:
+    """When the hour of a partition begins; null for the default partition."""
+    return F.to_utc_timestamp(F.try_to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00")))), zone)
+
+
 def write_hour_partitioned(spark: SparkSession, df: DataFrame, path: str, ts: str, zone: str, delay_seconds: int = 60, table: str | None = None) -> DataFrame:
     """Write rows partitioned by day and hour in ``zone``, then commit each partition: a
     partition is complete once the watermark (the largest time seen) passes its start plus
@@ -52,8 +57,7 @@ def write_hour_partitioned(spark: SparkSession, df: DataFrame, path: str, ts: st
     written = spark.read.schema(parts.schema).parquet(path)
     watermark = df.agg(F.max(ts)).first()[0]
     counts = written.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"))
-    start = F.to_utc_timestamp(F.try_to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00")))), zone)
-    counts = counts.withColumn("complete_before_end", F.coalesce(F.lit(watermark).cast("timestamp") > start + F.expr(f"INTERVAL {delay_seconds} SECONDS"), F.lit(False)))
+    counts = counts.withColumn("complete_before_end", F.coalesce(F.lit(watermark).cast("timestamp") > partition_start(zone) + F.expr(f"INTERVAL {delay_seconds} SECONDS"), F.lit(False)))
     result = counts.persist()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -65,13 +69,18 @@ def write_hour_partitioned(spark: SparkSession, df: DataFrame, path: str, ts: st
     return result
 
 
-def register_hour_table(spark: SparkSession, table: str, path: str, schema) -> None:
-    """Catalog table over a dt/hr-partitioned folder (partition values kept as text), with
-    every partition folder registered."""
+def create_hour_table(spark: SparkSession, table: str, path: str, schema) -> None:
+    """Catalog table over a dt/hr-partitioned folder (partition values kept as text), without
+    any partition yet."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in ("dt", "hr"))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}, dt string, hr string) USING parquet PARTITIONED BY (dt, hr) LOCATION '{path}'"
     )
+
+
+def register_hour_table(spark: SparkSession, table: str, path: str, schema) -> None:
+    """The catalog table with every partition folder registered."""
+    create_hour_table(spark, table, path, schema)
     spark.catalog.recoverPartitions(table)
 
 

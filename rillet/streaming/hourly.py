@@ -1,74 +1,102 @@
-"""Hour-partitioned writes from a stream with watermark-driven partition commits.
+"""Hour-partitioned writes from a stream, each partition made visible once it is due.
 
-Each micro-batch appends its rows under ``dt=.../hr=...`` (in a set time zone), then moves
-the watermark (the largest time seen, carried from batch to batch in ``_watermark``) and
-commits every partition whose start plus the delay the watermark has passed: a ``_SUCCESS``
-file in the partition folder and a catalog entry. Committed partitions are listed in
-``_committed`` so each is committed once; ``finish`` commits the rest at the end of input.
+Each micro-batch appends its rows under ``dt=.../hr=...`` (in a set time zone), then writes a
+ledger: one row per partition with the rows written so far and whether the watermark, the
+largest time seen, has passed its start by the delay. Partitions that are newly due get a
+``_SUCCESS`` file and a catalog entry; readers of the catalog table see no others. Every step
+can be repeated, so a batch that was stopped halfway is simply run again. A table belongs to
+one checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.tables import _exists, insert_once, touch
-from rillet.plans.visits import hour_partitions, register_hour_table
-from rillet.session import use_utc
+from rillet.plans.visits import create_hour_table, hour_partitions, partition_start
+from rillet.session import stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
+LEDGER = "dt string, hr string, rows bigint, latest timestamp, committed boolean"
+
+
+def ledger(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The partitions written so far (or before a batch): dt, hr, rows, latest time, committed."""
+    if not _exists(spark, f"{path}/_ledger"):
+        return spark.createDataFrame([], LEDGER)
+    log = spark.read.schema(f"{LEDGER}, batch_id bigint").parquet(f"{path}/_ledger")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def _updated(known: DataFrame, parts: DataFrame, ts: str, zone: str, delay_seconds: int) -> DataFrame:
+    """The ledger after a batch. It holds one row per hour, so one task can find the watermark."""
+    new = parts.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"), F.max(ts).cast("timestamp").alias("latest"))
+    merged = known.drop("committed").unionByName(new).groupBy("dt", "hr").agg(F.sum("rows").alias("rows"), F.max("latest").alias("latest"))
+    watermark = F.max("latest").over(Window.partitionBy(F.lit(0)))
+    due = watermark > partition_start(zone) + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    return merged.withColumn("committed", F.coalesce(due, F.lit(False)))
+
 
-def _partition_start(zone: str):
-    local = F.try_to_timestamp(F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00:00"))))
-    return F.to_utc_timestamp(local, zone)
-
-
-def commit_ready(spark: SparkSession, path: str, zone: str, delay_seconds: int, table: str | None, everything: bool = False) -> None:
-    """Commit written partitions the watermark has passed (all of them with ``everything``)."""
-    written = spark.read.parquet(f"{path}/_written")
-    done = spark.read.parquet(f"{path}/_committed") if _exists(spark, f"{path}/_committed/_SUCCESS") else written.limit(0)
-    pending = written.join(done, ["dt", "hr"], "left_anti").distinct()
-    if not everything:
-        mark = spark.read.parquet(f"{path}/_watermark").agg(F.max("watermark")).first()[0]
-        if mark is None:
-            return
-        ready = pending.where(
-            (F.col("dt") != "default") & (F.lit(mark) > _partition_start(zone) + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
-        )
-    else:
-        ready = pending
-    parts = ready.collect()
-    for r in parts:
-        touch(spark, f"{path}/dt={r['dt']}/hr={r['hr']}/_SUCCESS")
-    if parts:
-        spark.createDataFrame(parts, written.schema).write.mode("append").parquet(f"{path}/_committed")
-        if table:
-            spark.catalog.recoverPartitions(table)
+def _make_visible(spark: SparkSession, path: str, table: str | None, partitions: DataFrame) -> None:
+    """Mark partitions as complete and add them to the catalog table; repeating it changes nothing."""
+    found = partitions.select("dt", "hr").collect()
+    for dt, hr in found:
+        touch(spark, f"{path}/dt={dt}/hr={hr}/_SUCCESS")
+    if table and found:
+        added = " ".join(f"PARTITION (dt = '{dt}', hr = '{hr}')" for dt, hr in found)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
 
 
 def run_hourly(visits: DataFrame, path: str, checkpoint: str, ts: str = "ts", zone: str = "Asia/Shanghai", delay_seconds: int = 60, table: str | None = None, timeout_seconds: int | None = None) -> None:
-    """Write a visits stream into hour partitions and commit the partitions the watermark has passed."""
+    """Write a visits stream into hour partitions and commit those that the watermark has
+    passed by the delay. Rows without a time go to a partition that is never committed, and late
+    rows to theirs, committed or not. The end of the input commits nothing by itself."""
     use_utc(visits.sparkSession)
-    schema_holder = {}
+    if table:
+        create_hour_table(visits.sparkSession, table, path, visits.schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parts = hour_partitions(batch, ts, zone)
-        marker = f"{path}/_batches/{batch_id}.done"
-        if not _exists(spark, marker):
-            insert_once(spark, parts, path, f"batch-{batch_id}", ("dt", "hr"))
-            parts.select("dt", "hr").distinct().write.mode("append").parquet(f"{path}/_written")
-            batch.agg(F.max(ts).alias("watermark")).write.mode("append").parquet(f"{path}/_watermark")
-            touch(spark, marker)
-        if table and not schema_holder:
-            register_hour_table(spark, table, path, parts.schema)
-            schema_holder["done"] = True
-        commit_ready(spark, path, zone, delay_seconds, table)
+        insert_once(spark, parts, path, f"batch-{batch_id}", ("dt", "hr"))
+        known = ledger(spark, path, before=batch_id)
+        written = f"{path}/_ledger/batch_id={batch_id}"
+        _updated(known, parts, ts, zone, delay_seconds).coalesce(1).write.mode("overwrite").parquet(written)
+        committed = spark.read.schema(LEDGER).parquet(written).where("committed")
+        _make_visible(spark, path, table, committed.join(known.where("committed"), ["dt", "hr"], "left_anti"))
 
     q = visits.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     drain(q, timeout_seconds)
+    if table:
+        # Late rows may have come to partitions whose files this session has listed.
+        visits.sparkSession.catalog.refreshTable(table)
 
 
-def finish(spark: SparkSession, path: str, zone: str = "Asia/Shanghai", table: str | None = None) -> None:
-    """End of input: commit every partition still open."""
-    commit_ready(spark, path, zone, 0, table, everything=True)
+def finish(spark: SparkSession, path: str, table: str | None = None) -> None:
+    """Make every partition visible that is still open, when no more rows will come."""
+    _make_visible(spark, path, table, ledger(spark, path).where("NOT committed"))
+
+
+def stream_visits_to_partitions(spark: SparkSession, base: str) -> DataFrame:
+    """App visits streamed into a table partitioned by day and hour: one row per partition with
+    the rows written and whether it is committed."""
+    path = work_dir(spark, "visits_by_hour")
+    table = "visits_" + os.path.basename(path).replace("-", "_")
+    run_hourly(stream_table(spark, base, "app_visits"), f"{path}/table", f"{path}/checkpoint", table=table)
+    return ledger(spark, f"{path}/table").select("dt", "hr", "rows", "committed")
+
+
+# The same partitions by a DuckDB statement.
+STREAM_VISITS_TO_PARTITIONS_SQL = """
+WITH v AS (SELECT ts::TIMESTAMPTZ AT TIME ZONE 'Asia/Shanghai' AS local FROM app_visits),
+h AS (SELECT date_trunc('hour', local) AS start, count(*) AS n FROM v GROUP BY ALL)
+SELECT coalesce(strftime(start, '%Y-%m-%d'), 'default') AS dt, coalesce(strftime(start, '%H'), 'default') AS hr, n AS "rows",
+       coalesce((SELECT max(local) FROM v) > start + INTERVAL 1 MINUTE, false) AS committed
+FROM h
+"""

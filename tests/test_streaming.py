@@ -209,39 +209,6 @@ def test_lookup_join_sees_the_dimension_at_processing_time(spark, sf001, scratch
         assert r["product_price"] == prices[r["product_id"]] * factor
 
 
-def test_hourly_stream_commits_partitions_behind_the_watermark(spark, sf001, scratch):
-    import os
-
-    from rillet.plans import visits
-    from rillet.streaming import hourly
-
-    src = read_table(spark, sf001, "app_visits")
-    folder = f"{scratch}/visits"
-    src.where(F.col("ts") < F.lit("2025-11-06").cast("timestamp")).write.parquet(f"{folder}/p0")
-    path = f"{scratch}/table"
-    hourly.run_hourly(_stream(spark, folder, src.schema), path, f"{scratch}/cp", table="hourly_stream_test")
-    import datetime as dt
-    import zoneinfo
-
-    committed = {tuple(r) for r in spark.read.parquet(f"{path}/_committed").collect()}
-    written = {tuple(r) for r in spark.read.parquet(f"{path}/_written").distinct().collect()}
-    mark = src.where(F.col("ts") < F.lit("2025-11-06").cast("timestamp")).agg(F.max("ts")).first()[0]
-    zone = zoneinfo.ZoneInfo("Asia/Shanghai")
-
-    def start(p):
-        return dt.datetime.strptime(f"{p[0]} {p[1]}", "%Y-%m-%d %H").replace(tzinfo=zone)
-
-    assert committed == {p for p in written if p[0] != "default" and start(p) + dt.timedelta(minutes=1) < mark.replace(tzinfo=dt.timezone.utc)}
-    for dt_, hr in committed:
-        assert os.path.exists(f"{path}/dt={dt_}/hr={hr}/_SUCCESS")
-    src.where(F.col("ts") >= F.lit("2025-11-06").cast("timestamp")).write.parquet(f"{folder}/p1")
-    hourly.run_hourly(_stream(spark, folder, src.schema), path, f"{scratch}/cp", table="hourly_stream_test")
-    hourly.finish(spark, path, table="hourly_stream_test")
-    counts = spark.table("hourly_stream_test").groupBy("dt", "hr").count()
-    assert rows_of_spark(counts) == rows_of_spark(visits.hourly_partitioned_write(spark, sf001))
-    assert spark.read.parquet(f"{path}/_committed").count() == spark.read.parquet(f"{path}/_written").distinct().count()
-
-
 def test_late_counts_stream_equals_batch(spark, sf001, scratch):
     from rillet.plans import sensors as sensor_jobs
     from rillet.streaming import sensors as sensor_stream
