@@ -47,6 +47,38 @@ def _from_wire(c: Column, dtype) -> Column:
     return c
 
 
+def _whole_json(column: str, schema: StructType) -> Column:
+    """JSON text read by a schema; null if anything follows the value. The reader ignores what
+    follows a value, so the text is parsed as a member of another one."""
+    wrapped = F.from_json(
+        F.concat(F.lit('[{"value":'), F.col(column).cast("string"), F.lit("}]")),
+        ArrayType(StructType().add("value", schema)), {"allowSingleQuotes": "false"},
+    )
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0))["value"])
+
+
+def decode_any_table(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode change envelopes of tables whose columns aren't known.
+
+    Returns ``(changes, rejects)``. Changes have table_name, row_key (the message key as text),
+    op, row_json (the image after the change with all its fields; null for a delete),
+    source_file, source_pos, source_ts_ms and gtid. Rejects are the other non-null values, with topic,
+    partition, offset and the raw value: no key, no table, an unknown op, or no image.
+    """
+    source = StructType().add("table", StringType()).add("file", StringType()).add("pos", LongType()).add("ts_ms", LongType()).add("gtid", StringType())
+    envelope = StructType().add("after", StringType()).add("op", StringType()).add("source", source)
+    parsed = records.where(F.col("value").isNotNull()).withColumn("_e", _whole_json("value", envelope))
+    image = F.when((F.col("_e.op") != "d") & F.col("_e.after").startswith("{"), F.col("_e.after"))
+    valid = F.col("key").isNotNull() & (F.col("_e.source.table") != "") & F.col("_e.op").isin(*CHANGE_OPS) & (image.isNotNull() | (F.col("_e.op") == "d"))
+    flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    changes = flagged.where("_valid").select(
+        F.col("_e.source.table").alias("table_name"), F.col("key").cast("string").alias("row_key"), F.col("_e.op").alias("op"), image.alias("row_json"),
+        F.col("_e.source.file").alias("source_file"), F.col("_e.source.pos").alias("source_pos"),
+        F.col("_e.source.ts_ms").alias("source_ts_ms"), F.col("_e.source.gtid").alias("gtid"),
+    )
+    return changes, flagged.where("NOT _valid").select("topic", "partition", "offset", F.col("value").cast("string").alias("raw_value"))
+
+
 def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Decode ``{before, after, source, op, ts_ms}`` envelopes from topic records.
 
@@ -62,8 +94,7 @@ def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[s
       unknown op, or missing the image the op needs), with topic, partition, offset and the
       raw value. Null values (tombstones) are in neither.
 
-    The text is parsed once, with Spark's JSON reader and a declared envelope schema. The reader
-    ignores what follows a value, so the text is parsed as a member of another one.
+    The text is parsed once, with Spark's JSON reader and a declared envelope schema.
     """
     wire = StructType([StructField(f.name, _wire_type(f.dataType), True) for f in image_schema.fields])
     envelope = (
@@ -75,13 +106,8 @@ def decode_envelopes(records: DataFrame, image_schema: StructType, keep: tuple[s
     )
     ids = [c for c in ("topic", "partition", "offset") if c in records.columns]
     parsed = records.where(F.col("value").isNotNull()).select(
-        *[F.col(c) for c in ids], *[F.col(c) for c in keep], F.col("value"),
-        F.from_json(
-            F.concat(F.lit('[{"value":'), F.col("value").cast("string"), F.lit("}]")),
-            ArrayType(StructType().add("value", envelope)), {"allowSingleQuotes": "false"},
-        ).alias("_wrapped"),
+        *[F.col(c) for c in ids], *[F.col(c) for c in keep], F.col("value"), _whole_json("value", envelope).alias("_e")
     )
-    parsed = parsed.withColumn("_e", F.when(F.size("_wrapped") == 1, F.get("_wrapped", F.lit(0))["value"])).drop("_wrapped")
     op = F.col("_e.op")
     before, after = F.col("_e.before"), F.col("_e.after")
     valid = (op.isin("c", "r") & after.isNotNull()) | ((op == "u") & before.isNotNull() & after.isNotNull()) | ((op == "d") & before.isNotNull())

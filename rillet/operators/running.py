@@ -92,6 +92,29 @@ def running_sum(
     )
 
 
+def next_value(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: Column,
+    out: str,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Adds ``out``: ``value`` of the next row of the same key in ``order``, null for its last row.
+    Blocked like ``running_count``; the end of a block takes the first value of the key's next block."""
+    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block)).withColumn("_v", F.struct(value.alias("v")))
+    w_key = Window.partitionBy(*keys).orderBy("_blk")
+    firsts = b.groupBy(*keys, "_blk").agg(F.min_by("_v", F.struct(*order)).alias("_f"))
+    carry = firsts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"), F.lead("_f").over(w_key).alias("_carry"))
+    cond = b["_blk"] == carry["_o_blk"]
+    for k in keys:
+        cond = cond & b[k].eqNullSafe(carry[f"_o_{k}"])
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    return b.join(carry, cond).withColumn(out, F.coalesce(F.lead("_v").over(w_in), F.col("_carry"))["v"]).drop(
+        "_blk", "_v", "_carry", "_o_blk", *[f"_o_{k}" for k in keys]
+    )
+
+
 def max_before(
     df: DataFrame,
     order: str,

@@ -117,20 +117,26 @@ def commit(
     """Replace the touched partitions with ``content`` (which may read those same partitions:
     dynamic partition overwrite stages the new files and swaps them in only when every task
     has finished). With ``may_empty``, touched partitions left without rows are removed."""
-    out = content.select(*columns, partition_col)
-    present = set(partition_values(out, partition_col)) if may_empty else set(touched)
+    folders = {p: os.path.join(path, f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if p is None else escape_partition_value(p)}") for p in touched}
+    before = {p: _files(spark, folder) for p, folder in folders.items()} if may_empty else {}
     # Rebalance by partition: adaptive execution merges small write tasks and splits a hot
     # partition over several, so each commit writes few files without a single-task partition.
-    out = out.hint("rebalance", partition_col)
+    out = content.select(*columns, partition_col).hint("rebalance", partition_col)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     empty = spark.createDataFrame([], content.select(*columns).schema)
-    for part in touched:
-        if part not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if part is None else escape_partition_value(part)
-            emptied = os.path.join(path, f"{partition_col}={folder}")
-            empty.write.mode("overwrite").parquet(emptied)
-            _remove_written(spark, emptied)
+    for p, files in before.items():
+        # A partition that still has its old files got no rows.
+        if files and _files(spark, folders[p]) == files:
+            empty.write.mode("overwrite").parquet(folders[p])
+            _remove_written(spark, folders[p])
+
+
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the data files in a folder, none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName()[0] not in "_."} if fs.exists(p) else set()
 
 
 def _remove_written(spark: SparkSession, folder: str) -> None:
@@ -195,6 +201,45 @@ def delete(spark: SparkSession, path: str, keys: DataFrame, identity: list[str],
     commit(spark, path, content, touched, columns)
 
 
+def replace_by_key(spark: SparkSession, path: str, incoming: DataFrame, key: str, columns: list[str], deleted: str) -> None:
+    """Upsert or delete rows whose key is unique in the whole table, whatever their partition.
+
+    ``incoming`` has one row per key; where ``deleted`` is true the stored row goes. A row whose
+    partition changes leaves its old one. Where the stored rows lie is found by a scan of
+    the key column; only those partitions and the incoming ones are rewritten. Repeating a call
+    changes nothing, also if it was stopped halfway."""
+    incoming = pin(incoming)
+    kept = incoming.where(~F.col(deleted))
+    touched = set(partition_values(kept))
+    content = kept.select(*columns, PARTITION_COLUMN)
+    if _exists(spark, path):
+        touched |= set(partition_values(read_keyed(spark, path).join(incoming.select(key), key, "left_semi")))
+        stored = read_keyed(spark, path, sorted(touched)).join(incoming.select(key), key, "left_anti")
+        content = stored.select(*columns, PARTITION_COLUMN).unionByName(content)
+    if touched:
+        commit(spark, path, content, sorted(touched), columns)
+
+
+def load_partitioned(df: DataFrame, path: str, fields: list[str], name: str) -> DataFrame:
+    """Write a new table with one folder level for each partition field, or none, and register
+    it in the catalog with all its partitions.
+
+    Folders take the fields' text, ``default`` for null and empty. The fields as loaded are kept in
+    the column ``loaded``. Returns the table through the catalog, with partition_path."""
+    spark = df.sparkSession
+    rows = df.select(*[c for c in df.columns if c not in fields], F.struct(*fields).alias("loaded")) if fields else df
+    for field in fields:
+        value = F.col(f"loaded.{field}").cast("string")
+        rows = rows.withColumn(field, F.when(value.isNull() | (value == ""), F.lit(DEFAULT_PARTITION)).otherwise(value))
+    (rows.hint("rebalance", *fields) if fields else rows).write.partitionBy(*fields).parquet(path)
+    layout = f"PARTITIONED BY ({', '.join(f'`{f}`' for f in fields)})" if fields else ""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
+    if fields:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    return spark.table(name).withColumn(PARTITION_COLUMN, partition_path(*fields))
+
+
 def register(spark: SparkSession, name: str, path: str) -> None:
     """Create the catalog table over the folder if needed and sync its partitions, so that new
     ones appear and removed ones go."""

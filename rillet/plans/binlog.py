@@ -112,6 +112,20 @@ def decode_delimited_changes(spark: SparkSession, base: str) -> DataFrame:
     return good
 
 
+def keyed_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tab-separated changes of rows that have an id, their first data field: table_name (in lower
+    case), row_key (the id without spaces around it), deleted, fields (those after the id) and
+    msg_offset. Messages without a table, a known op or an id are rejects."""
+    parts = F.split("value", "\t", -1)
+    op, key = F.upper(F.get(parts, 1)), F.get(parts, 2)
+    valid = F.coalesce((F.get(parts, 0) != "") & op.isin("I", "U", "D") & key.rlike(r"\S"), F.lit(False))
+    changes = messages.where(valid).select(
+        F.lower(F.get(parts, 0)).alias("table_name"), F.trim(key).alias("row_key"), (op == "D").alias("deleted"),
+        F.slice(parts, F.lit(4), F.size(parts) - 3).alias("fields"), "msg_offset",
+    )
+    return changes, messages.where(~valid).select("msg_offset", F.col("value").alias("raw_value"))
+
+
 # Yardstick SQL (DuckDB) for classify_binlog_events.
 CLASSIFY_BINLOG_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (server_id, log_file, log_pos) * FROM binlog_events)

@@ -9,11 +9,14 @@ greatest ``ts``, then ``price``, then ``name`` (nulls lowest).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillet.operators import tables as kt
+from rillet.operators.merge_log import MergedTable
 from rillet.session import read_table, use_utc, work_dir
 
 COLUMNS = ["id", "name", "price", "dt", "ts"]
@@ -138,6 +141,49 @@ def merged_view(log: DataFrame) -> DataFrame:
     return last.where(F.col("_w.batch_op") != "delete").select(*[F.col(f"_w.{c}").alias(c) for c in COLUMNS], kt.PARTITION_COLUMN)
 
 
+def change_table(root: str) -> MergedTable:
+    """Load batches as changes over a base; the latest batch wins per identity."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*IDENTITY).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in IDENTITY]), F.struct("batch_no", *ORDERING)).alias("_w"))
+        return last.select(*IDENTITY, "_w.*").where(F.col("batch_op") != "delete")
+
+    schema = f"batch_no int, batch_op string, id bigint, name string, price double, dt string, ts bigint, {kt.PARTITION_COLUMN} string"
+    return MergedTable(root, schema, latest)
+
+
+def fold_changes_into_base(spark: SparkSession, base: str, fold_after: int = 5) -> DataFrame:
+    """Batch 0 as the base and later batches appended as changes, which are folded into a new base
+    every time ``fold_after`` of them have come; the last ones stay changes. Reads give the
+    same rows before, during and after a fold; ``from_base`` tells where a row comes from."""
+    table = change_table(work_dir(spark, "folded"))
+    rows = load_rows(spark, base).where(F.col("id").isNotNull()).select(*StructType.fromDDL(table.schema).names)
+    for (n,) in sorted(rows.select("batch_no").distinct().collect()):
+        table.append(rows.where(F.col("batch_no") == n), n)
+        if n % fold_after == 0:
+            table.fold(spark)
+    return table.read(spark).select(*OUTPUT, "from_base")
+
+
+def load_batches_unique_ids(spark: SparkSession, base: str) -> DataFrame:
+    """All load batches replayed into a table where an id exists once, whatever its partition.
+
+    A batch is reduced to its greatest row per id; that row replaces the stored one, or removes it if it
+    is a delete. Rows without an id are written beside the table."""
+    path = work_dir(spark, "unique_ids")
+    rows = load_rows(spark, base)
+    rows.where("id IS NULL").write.parquet(f"{path}/rejects")
+    for (n,) in sorted(rows.select("batch_no").distinct().collect()):
+        apply_unique(spark, f"{path}/table", rows.where((F.col("batch_no") == n) & F.col("id").isNotNull()))
+    return kt.read_keyed(spark, f"{path}/table").select(*OUTPUT)
+
+
+def apply_unique(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Apply one load batch to a table of unique ids."""
+    reduced = kt.reduce_by_identity(rows, ["id"], [*ORDERING, "dt"])
+    kt.replace_by_key(spark, path, reduced.withColumn("deleted", F.col("batch_op") == "delete"), "id", COLUMNS, "deleted")
+
+
 def apply_batches(spark: SparkSession, base: str, path: str, name: str | None = None) -> None:
     """Replay all load batches in order into the table at ``path``, one commit per batch.
 
@@ -201,6 +247,26 @@ def dynamic_columns_load(spark: SparkSession, base: str) -> DataFrame:
     return kt.read_keyed(spark, f"{root}/table").select("record_key", *EVENT_COLUMNS, kt.PARTITION_COLUMN)
 
 
+def load_events_nested_partitions(spark: SparkSession, base: str, layouts: tuple[tuple[str, ...], ...] = (("dt", "platform"), ())) -> DataFrame:
+    """Client events loaded into one table for each layout, with a folder level for each of its
+    fields; both are registered in the catalog and read back through it. Payloads that are not
+    JSON objects are written to a rejects folder."""
+    from rillet.functions.maps import json_object_map, map_get
+
+    use_utc(spark)
+    root = work_dir(spark, "nested")
+    events = read_table(spark, base, "map_events").withColumn("_m", json_object_map("payload"))
+    events.where("_m IS NULL").select("received_at", "payload").write.parquet(f"{root}/rejects")
+    rows = events.where("_m IS NOT NULL").select("received_at", *[map_get("_m", c).alias(c) for c in ("event", "platform", "dt")])
+    found = []
+    for fields in layouts:
+        name = "_".join(["events", *fields, os.path.basename(root).split("-")[-1]])
+        table = kt.load_partitioned(rows, f"{root}/{name}", list(fields), name)
+        loaded = [F.col(f"loaded.{c}" if c in fields else c).alias(c) for c in ("event", "platform", "dt")]
+        found.append(table.select(F.lit(",".join(fields)).alias("partition_fields"), "received_at", *loaded, kt.PARTITION_COLUMN))
+    return reduce(DataFrame.unionByName, found)
+
+
 def table_to_cells(spark: SparkSession, base: str, family: str = "cf") -> DataFrame:
     """Inserted and upserted rows exported as wide-column cells (row key, family, qualifier,
     value, version), keeping the newest version of each cell."""
