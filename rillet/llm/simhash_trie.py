@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.components import connected_components
+from rillet.llm.components import connected_components, merged
 from rillet.llm.store import stored, table
 
 SHINGLE_WORDS = 4
@@ -191,7 +191,7 @@ def join_tries(subtree: np.ndarray, prints: np.ndarray, errors: int = ERRORS) ->
         leaves = ~known & (left_end - left == 1) & (right_end - right == 1)
         near = leaves & (np.bitwise_count(prints[left] ^ prints[right]) <= errors)
         if near.any():
-            lowest = _merged(lowest, left[near], right[near])
+            lowest = merged(lowest, left[near], right[near])
             changes = np.concatenate([[0], np.cumsum(lowest[1:] != lowest[:-1])])
         inner = ~known & ~leaves
         if inner.any():
@@ -216,19 +216,6 @@ def _children(left, right, left_end, right_end, ends) -> tuple[np.ndarray, np.nd
     return first[kept], second[kept], kept
 
 
-def _merged(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``lowest`` after linking the rows ``a`` with the rows ``b``."""
-    lowest = lowest.copy()
-    while True:
-        x, y = lowest[a], lowest[b]
-        apart = x != y
-        if not apart.any():
-            return lowest
-        np.minimum.at(lowest, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-
-
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     return simhash_components(table(spark, base, "documents"))
