@@ -27,15 +27,23 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     labels: up to 75 shingles, just enough that a document which holds the wanted share must hold one
     of them; for larger items ``MOST_LABELS``. A document that holds a label is compared exactly.
 
-    Null texts are empty. Texts of fewer than five words neither hold an item nor count as one.
-    Repeated rows give one result. An empty table on either side gives an empty result."""
-    wanted = _shingled(items.select("item_id", "text"), "item_id").distinct()
+    An item of one to four words is a single shingle of them all: a document holds it where they follow each
+    other. Null texts are empty, and an item without words is in no document. Repeated rows give one result. An empty table on either side gives an empty result."""
+    words = _words(items.select("item_id", "text"), "item_id")
+    sizes = [r[0] for r in words.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()]
+    short = sorted(n for n in sizes if 0 < n < SHINGLE_WORDS)
+    own = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    shingles = F.array().cast("array<long>")
+    for size in {*short, SHINGLE_WORDS}:
+        shingles = F.when(own == size, _shingles(size)).otherwise(shingles)
+    wanted = words.select("item_id", shingles.alias("shingles")).distinct()
     missing = F.floor(F.size("shingles") * (1 - containment) + 1e-9).cast("int")
     wanted = stored(wanted.withColumn("labels", F.slice(F.array_sort("shingles"), 1, F.least(missing + 1, F.lit(MOST_LABELS)))), "items")
     wanted = wanted.where("size(shingles) > 0")
     size = wanted.agg(F.sum((F.size("shingles") + 4) * F.size("labels") * 8)).first()[0] or 0
     passes = int(size // BROADCAST_BYTES) + 1
-    held = _shingled(docs.select("doc_id", "text"), "doc_id")
+    # Documents give shorter shingles only where some item is that short.
+    held = _words(docs.select("doc_id", "text"), "doc_id").select("doc_id", F.concat(*[_shingles(n) for n in (*short, SHINGLE_WORDS)]).alias("shingles"))
     found = None
     for k in range(passes):
         part = wanted.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(passes)) == k)
@@ -48,17 +56,21 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     return found.distinct()
 
 
-def _shingled(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct shingles of each text."""
+def _words(rows: DataFrame, key: str) -> DataFrame:
+    """The words of each text, in lower case."""
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    split = rows.select(key, words.alias("words"))
+    return rows.select(key, words.alias("words"))
+
+
+def _shingles(size: int) -> Column:
+    """The distinct shingles of so many words."""
 
     def shingle(at: Column) -> Column:
-        return F.xxhash64(*[F.get("words", at + k) for k in range(SHINGLE_WORDS)])
+        return F.xxhash64(*[F.get("words", at + k) for k in range(size)])
 
-    last = F.size("words") - SHINGLE_WORDS
+    last = F.size("words") - size
     places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return split.select(key, F.array_distinct(F.transform(places, shingle)).alias("shingles"))
+    return F.array_distinct(F.transform(places, shingle))
 
 
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A longer text is learned from by evenly spaced pieces of it; scoring reads whole texts.
-EXCERPT_BYTES = 1 << 15
-PIECES = 16
+from rillet.llm.store import stored
+
+#: Bytes of text that a sample may hold for each label. Whole texts are taken as long as they fit.
+SAMPLE_BYTES = 1 << 25
+#: Documents whose text is longer than this aren't learned from; scoring reads them whole.
+LONGEST_BYTES = 1 << 18
 
 
 @dataclass
@@ -30,13 +32,17 @@ def fold(doc_id: Column, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, use: Column, rows: int) -> Sample:
     """At most ``rows`` labelled texts, half of them of either label where there are enough.
 
-    Weights restore the shares that the labels have among all rows that may be used. Labels
-    other than 0 and 1 and documents without a text are left out."""
+    Weights restore the shares that the labels have among all rows that may be used. Texts are learned from
+    whole; fewer are taken if they don't fit into ``SAMPLE_BYTES``. Labels other than 0 and 1, documents without
+    a text and texts of over ``LONGEST_BYTES`` are left out."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1) & use)
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for k in (0, 1)]
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").where("text is not null")
-    found = texts.select("doc_id", "label", "text").mapInArrow(_excerpts, "doc_id long, label int, text string").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    texts = stored(texts.select("doc_id", "label", "text", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= LONGEST_BYTES), "sample")
+    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = texts.drop("text").withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_BYTES)
+    found = texts.join(F.broadcast(fitting.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "label", "text").toArrow()
     found = found.sort_by([("doc_id", "ascending")])
     y = found["label"].to_numpy().astype(np.float32)
     share = [counts.get(k, 0) / max(1, sum(counts.values())) for k in (0, 1)]
@@ -45,18 +51,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, use: Column,
     return Sample(found["text"].combine_chunks() if len(y) else pa.array([], pa.string()), y, weights)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for value in batch["text"]:
-            text = value.as_py()
-            if len(text) > EXCERPT_BYTES:
-                size = EXCERPT_BYTES // PIECES
-                text = "\n".join(text[k : k + size] for k in np.linspace(0, len(text) - size, PIECES).astype(int))
-            texts.append(text)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(texts, pa.string())], ["doc_id", "label", "text"])
-
-
 class Adam:
     """Adaptive moments for a dictionary of arrays, changed in place."""
 

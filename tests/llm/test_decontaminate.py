@@ -6,9 +6,13 @@ from rillet.llm import decontaminate
 from rillet.llm.decontaminate import contained_items
 
 
-def shingles(text):
-    words = "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
-    return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+def words(text):
+    return "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
+
+
+def shingles(text, size=5):
+    found = words(text)
+    return {tuple(found[k : k + size]) for k in range(len(found) - size + 1)}
 
 
 def made_up_tables(rng):
@@ -35,9 +39,9 @@ def test_matches_brute_force(spark, monkeypatch):
     expected = {
         (d, i, round(len(a & b) / len(b), 6))
         for d, text in docs
-        for a in [shingles(text)]
         for i, item in items
-        for b in [shingles(item)]
+        for size in [min(5, len(words(item)))]
+        for a, b in [(shingles(text, size), shingles(item, size) if size else set())]
         if b and len(a & b) >= 0.8 * len(b) - 1e-9
     }
     docs = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS item_id", "2 AS words", "3 AS label")
@@ -49,6 +53,12 @@ def test_matches_brute_force(spark, monkeypatch):
     assert len(again) == len(got) and set(again) == expected
 
 
+def test_items_of_few_words_are_found(spark):
+    docs = spark.createDataFrame([(1, "So the answer is: Paris."), (2, "the answer isn't Paris"), (3, "Paris")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "The answer is Paris"), (2, "paris"), (3, "answer is"), (4, "a b c d e")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(docs, items).collect()} == {(1, 1), (1, 2), (1, 3), (2, 2), (3, 2)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")

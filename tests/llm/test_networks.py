@@ -81,3 +81,17 @@ def test_without_labels_every_text_scores_one_half(spark, name):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     network = fit(docs, spark.createDataFrame([], f"doc_id long, {name} int"))
     assert [r.score for r in score(docs, network).collect()] == [0.5, 0.5]
+
+
+def test_samples_hold_whole_texts(spark, monkeypatch):
+    """Fewer texts are taken where they don't fit, and none is cut."""
+    from rillet.llm import training
+
+    texts = {k: f"start{k} " + "filler " * (9000 if k % 5 == 0 else 300) + f"end{k}" for k in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in texts], "doc_id long, quality int")
+    whole = training.labelled_sample(docs, labels, "quality", F.lit(True), 100)
+    assert sorted(whole.texts.to_pylist()) == sorted(texts.values())
+    monkeypatch.setattr(training, "SAMPLE_BYTES", 150_000)
+    fewer = training.labelled_sample(docs, labels, "quality", F.lit(True), 100).texts.to_pylist()
+    assert set(fewer) < set(texts.values()) and sum(map(len, fewer)) <= 300_000 and len(fewer) > 8
