@@ -14,11 +14,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table in the folder ``root`` whose rows have the columns of ``schema`` (DDL).
+    """A table in the folder ``root`` whose rows have the columns of ``schema``.
 
     ``resolve`` picks the rows that hold among those of the base and later changes, whole rows
     only. Resolving rows that were resolved before together with later ones must give what
@@ -26,7 +27,7 @@ class MergedTable:
     """
 
     root: str
-    schema: str
+    schema: str | StructType
     resolve: Callable[[DataFrame], DataFrame]
     partitions: tuple[str, ...] = ()
 
@@ -34,24 +35,29 @@ class MergedTable:
         """Add a numbered batch of changes; adding it again replaces it."""
         self._write(rows, f"{self.root}/changes/batch={batch}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows that hold now, with ``from_base`` telling those that no later batch gave."""
-        base, later = self._state(spark)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The rows that hold now, or held before a batch, with ``from_base`` telling those that no
+        batch after the base gave."""
+        base, later = self._state(spark, before)
         found = [self._load(spark, [f"{self.root}/changes/batch={n}" for n in later], False)]
         if base is not None:
             found.append(self._load(spark, [f"{self.root}/base/upto={base}"], True))
         return self.resolve(found[0] if len(found) == 1 else found[1].unionByName(found[0]))
 
-    def fold(self, spark: SparkSession) -> None:
-        """Write a new base that holds all batches so far."""
-        _, later = self._state(spark)
+    def fold(self, spark: SparkSession, before: int | None = None) -> None:
+        """Write a new base that holds all batches so far, or those before a batch."""
+        _, later = self._state(spark, before)
         if later:
-            self._write(self.read(spark).drop("from_base"), f"{self.root}/base/upto={later[-1]}")
+            self._write(self.read(spark, before).drop("from_base"), f"{self.root}/base/upto={later[-1]}")
 
-    def _state(self, spark: SparkSession) -> tuple[int | None, list[int]]:
+    def _state(self, spark: SparkSession, before: int | None) -> tuple[int | None, list[int]]:
         """The last batch that the newest base contains, and the batches after it."""
-        base = max(_complete(spark, f"{self.root}/base", "upto="), default=None)
-        return base, sorted(n for n in _complete(spark, f"{self.root}/changes", "batch=") if base is None or n > base)
+        bases, batches = (
+            [n for n in _complete(spark, f"{self.root}/{folder}", prefix) if before is None or n < before]
+            for folder, prefix in (("base", "upto="), ("changes", "batch="))
+        )
+        base = max(bases, default=None)
+        return base, sorted(n for n in batches if base is None or n > base)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partitions:

@@ -1,6 +1,6 @@
 """Running counts of exact message values over a stream, with state and offsets that
 survive a stop and restart: a pandas state function per value (``run_counts``), and a
-JVM-only form that keeps the counts in a bucketed table (``run_count_batches``)."""
+JVM-only form that keeps the counts by value (``run_count_batches``)."""
 
 from __future__ import annotations
 
@@ -10,14 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from rillet.operators.running import running_count
-from rillet.operators.tables import _exists
 from rillet.session import pin, ship_package, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain, state_partitions
+from rillet.streaming.state import KeyedState
 
 OUT_SCHEMA = "line_id long, value string, seen_count long"
-BUCKETS = 16
 
 
 def count_values(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -46,40 +46,17 @@ def run_counts(lines: DataFrame, out: str, checkpoint: str, timeout_seconds: int
     drain(q, timeout_seconds)
 
 
-def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of running counts without Python: messages are numbered per value in
     arrival order inside the batch (in order blocks, so a value repeated all over the batch is
-    not one task), then offset by the value's count from earlier batches, kept in a table
-    bucketed by value where only touched buckets are rewritten. A replayed batch reads the
-    counts as they were before it and rewrites its own output folder."""
-    msgs = batch.where(F.col("value").isNotNull()).select("line_id", "value").withColumn(
-        "bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)).cast("int")
-    )
-    numbered = running_count(msgs, ["value"], ["line_id"], out="_n")
-    state = f"{root}/_counts"
-    touched = [r[0] for r in msgs.select("bucket").distinct().collect()]
-    if _exists(spark, f"{state}/_SUCCESS"):
-        stored = spark.read.parquet(state).where(F.col("bucket").isin(touched))
-        # Each stored row holds a value's count after (seen) and before (prev) the batch that
-        # last changed it; a replay of that batch starts from prev.
-        offset = F.when(F.col("batch_id") < batch_id, F.col("seen")).when(F.col("batch_id") == batch_id, F.col("prev"))
-        before = stored.select("value", offset.alias("_off"))
-        out = numbered.join(before, "value", "left")
-    else:
-        stored = None
-        out = numbered.withColumn("_off", F.lit(None).cast("bigint"))
-    result = pin(out.withColumn("_off", F.coalesce(F.col("_off"), F.lit(0))).withColumn("seen_count", F.col("_off") + F.col("_n")))
-    result.select("line_id", "value", "seen_count").write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
-    cols = ["value", "bucket", "seen", "prev", "batch_id"]
-    latest = result.groupBy("value", "bucket").agg(F.max("seen_count").alias("seen"), F.first("_off").alias("prev")).withColumn(
-        "batch_id", F.lit(batch_id)
-    )
-    if stored is not None:
-        latest = stored.join(latest.select("value"), "value", "left_anti").select(*cols).unionByName(latest.select(*cols))
-    w = pin(latest.select(*cols)).write.mode("overwrite").partitionBy("bucket")
-    if stored is not None:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(state)
+    not one task), then offset by the value's count from earlier batches. A replayed batch
+    reads the counts as they were before it and writes the same rows."""
+    numbered = running_count(batch.where(F.col("value").isNotNull()).select("line_id", "value"), ["value"], ["line_id"], out="_n")
+    counts = KeyedState(f"{root}/_counts", ("value",), StructType.fromDDL("value string, seen bigint"))
+    counted = numbered.join(counts.before(spark, batch_id), "value", "left")
+    result = pin(counted.select("line_id", "value", (F.coalesce("seen", F.lit(0)) + F.col("_n")).alias("seen_count")))
+    result.write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
+    counts.save(result.groupBy("value").agg(F.max("seen_count").alias("seen")), batch_id)
 
 
 def run_count_batches(lines: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:

@@ -1,17 +1,17 @@
 """Current orders enriched with current products and customers, kept by a stream.
 
-The orders, products and customers states are keyed tables bucketed by key (deleted keys
-stay as tombstones, so older changes arriving late are ignored). Each micro-batch re-joins
-only the affected orders (those that changed, or that point at a product or customer that
-changed) and replaces their rows in the enriched table, which is bucketed by order key; a
-deleted order leaves it. The enriched table is written before the states, so a replayed batch
-recomputes the same rows.
+Orders, products and customers are kept by key (deleted keys stay as tombstones, so older
+changes arriving late are ignored). Each micro-batch re-joins only the affected orders (those
+that changed, or that point at a product or customer that changed) and adds their new rows to
+the enriched ones; a deleted order leaves them. A replayed batch finds everything as it was
+before it and writes the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillet.operators import changelog as cl
 from rillet.operators.tables import _exists
@@ -21,21 +21,26 @@ from rillet.plans.shop_changes import (
 from rillet.sources.topics import decode_json_messages
 from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain, state_partitions
-from rillet.streaming.gmv import BUCKETS, apply_newest, newest_per_key, write_buckets
+from rillet.streaming.gmv import apply_newest, newest_per_key
+from rillet.streaming.state import KeyedState
 
+ENRICHED_SCHEMA = (
+    "order_number bigint, order_date timestamp_ntz, quantity int, product_id bigint, product_name string, "
+    "product_price decimal(10,2), customer_id bigint, customer_name string"
+)
 ENRICHED = ["order_number", "order_date", "quantity", "product_id", "product_name", "product_price", "customer_id", "customer_name"]
 
 
-def enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+def enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     o_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
     c_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == CUSTOMERS_TOPIC), CUSTOMER_IMAGE)
     o_new = newest_per_key(o_ch, "order_number", ["order_date", "quantity", "product_id", "purchaser"])
     p_new = newest_per_key(p_ch, "id", ["name", "price"])
     c_new = newest_per_key(c_ch, "id", ["first_name"])
-    o_applied, orders, o_touched, _, o_exists = apply_newest(spark, f"{root}/orders", o_new, "order_number", buckets)
-    p_applied, products, p_touched, _, p_exists = apply_newest(spark, f"{root}/products", p_new, "id", buckets)
-    c_applied, customers, c_touched, _, c_exists = apply_newest(spark, f"{root}/customers", c_new, "id", buckets)
+    o_applied, orders, o_state = apply_newest(spark, f"{root}/orders", o_new, "order_number", batch_id)
+    p_applied, products, p_state = apply_newest(spark, f"{root}/products", p_new, "id", batch_id)
+    c_applied, customers, c_state = apply_newest(spark, f"{root}/customers", c_new, "id", batch_id)
 
     live = orders.where("present")
     affected = pin(
@@ -43,33 +48,27 @@ def enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
         .unionByName(live.join(p_applied.select(F.col("id").alias("product_id")), "product_id", "left_semi").select("order_number"))
         .unionByName(live.join(c_applied.select(F.col("id").alias("purchaser")), "purchaser", "left_semi").select("order_number"))
         .distinct()
-        .withColumn("bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int"))
     )
-    touched = [r[0] for r in affected.select("bucket").distinct().collect()]
-    if touched:
-        p = products.where("present").select(
-            F.col("id").alias("product_id"), F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("price").alias("product_price")
-        )
-        c = customers.where("present").select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_name"))
-        fresh = (
-            live.join(affected.select("order_number"), "order_number", "left_semi")
-            .join(p, "product_id", "left")
-            .join(c, live.purchaser == c.customer_id, "left")
-            .select("order_number", "order_date", "quantity", F.col("p_id").alias("product_id"),
-                    "product_name", "product_price", "customer_id", "customer_name")
-            .withColumn("bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int"))
-        )
-        path = f"{root}/enriched"
-        exists = _exists(spark, f"{path}/_SUCCESS")
-        if exists:
-            kept = spark.read.parquet(path).where(F.col("bucket").isin(touched)).join(affected.select("order_number"), "order_number", "left_anti")
-            content = kept.select(*ENRICHED, "bucket").unionByName(fresh.select(*ENRICHED, "bucket"))
-        else:
-            content = fresh.select(*ENRICHED, "bucket")
-        write_buckets(content, path, exists)
-    write_buckets(o_touched, f"{root}/orders", o_exists)
-    write_buckets(p_touched, f"{root}/products", p_exists)
-    write_buckets(c_touched, f"{root}/customers", c_exists)
+    fresh = live.join(affected, "order_number", "left_semi")
+    joined = _joined(fresh, products, customers).withColumn("present", F.lit(True))
+    rows = affected.join(joined, "order_number", "left").withColumn("present", F.coalesce("present", F.lit(False)))
+    enriched_orders(root).save(rows, batch_id)
+    o_state.save(o_applied, batch_id)
+    p_state.save(p_applied, batch_id)
+    c_state.save(c_applied, batch_id)
+
+
+def _joined(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders or messages with the product and customer that they point at."""
+    p = products.where("present").select(F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("price").alias("product_price"))
+    c = customers.where("present").select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_name"))
+    joined = orders.join(p, orders.product_id == p.p_id, "left").join(c, orders.purchaser == c.customer_id, "left")
+    return joined.drop("product_id", "purchaser").withColumnRenamed("p_id", "product_id")
+
+
+def enriched_orders(root: str) -> KeyedState:
+    """The enriched orders, deleted ones marked as not present."""
+    return KeyedState(f"{root}/enriched", ("order_number",), StructType.fromDDL(f"{ENRICHED_SCHEMA}, present boolean"))
 
 
 def run_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
@@ -85,7 +84,7 @@ def run_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched orders table."""
-    return spark.read.parquet(f"{root}/enriched").select(*ENRICHED)
+    return enriched_orders(root).now(spark).where("present").select(*ENRICHED)
 
 
 def enrich_orders_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -97,52 +96,35 @@ def enrich_orders_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_enriched(spark, root)
 
 
-APPEND_ENRICHED = ["partition", "offset", *ENRICHED]
+def enriched_messages(root: str) -> KeyedState:
+    """The enriched order messages."""
+    return KeyedState(f"{root}/enriched", ("partition", "offset"), StructType.fromDDL(f"partition int, offset bigint, {ENRICHED_SCHEMA}"))
 
 
-def append_enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+def append_enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of the append-only join: every order message (kept by partition and
     offset, repeats included) joined to the current products and customers. New messages are
     joined as they come; stored messages pointing at a product or customer that changed in
-    this batch are joined again, so earlier output is revised. Messages are stored per batch
-    id, and the enriched table (bucketed by message) is written before the dimension states,
-    so a replayed batch recomputes the same rows."""
+    this batch are joined again, so earlier output is revised. A replayed batch reads what
+    earlier batches wrote and gives the same rows."""
     msgs, _ = decode_json_messages(batch.where(F.col("topic") == ORDER_EVENTS_TOPIC), ORDER_MESSAGE, keep=("partition", "offset"))
-    msgs = pin(msgs.withColumn("bucket", F.pmod(F.xxhash64("partition", "offset"), F.lit(buckets)).cast("int")))
+    msgs = pin(msgs)
     p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
     c_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == CUSTOMERS_TOPIC), CUSTOMER_IMAGE)
-    p_applied, products, p_touched, _, p_exists = apply_newest(spark, f"{root}/products", newest_per_key(p_ch, "id", ["name", "price"]), "id", buckets)
-    c_applied, customers, c_touched, _, c_exists = apply_newest(spark, f"{root}/customers", newest_per_key(c_ch, "id", ["first_name"]), "id", buckets)
+    p_new, c_new = newest_per_key(p_ch, "id", ["name", "price"]), newest_per_key(c_ch, "id", ["first_name"])
+    p_applied, products, p_state = apply_newest(spark, f"{root}/products", p_new, "id", batch_id)
+    c_applied, customers, c_state = apply_newest(spark, f"{root}/customers", c_new, "id", batch_id)
 
     facts_path = f"{root}/messages"
-    earlier = (spark.read.parquet(facts_path).where(F.col("batch_id") != batch_id).drop("batch_id")
+    earlier = (spark.read.parquet(facts_path).where(F.col("batch_id") < batch_id).drop("batch_id")
                if _exists(spark, facts_path) else msgs.limit(0))
     revised = earlier.join(p_applied.select(F.col("id").alias("product_id")), "product_id", "left_semi").unionByName(
         earlier.join(c_applied.select(F.col("id").alias("purchaser")), "purchaser", "left_semi")
     ).dropDuplicates(["partition", "offset"])
-    affected = pin(msgs.unionByName(revised))
-    touched = [r[0] for r in affected.select("bucket").distinct().collect()]
-    if touched:
-        p = products.where("present").select(F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("price").alias("product_price"))
-        c = customers.where("present").select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_name"))
-        fresh = (
-            affected.join(p, affected.product_id == p.p_id, "left").join(c, affected.purchaser == c.customer_id, "left")
-            .select("partition", "offset", "order_number", "order_date", "quantity", F.col("p_id").alias("product_id"),
-                    "product_name", "product_price", "customer_id", "customer_name", "bucket")
-        )
-        path = f"{root}/enriched"
-        exists = _exists(spark, f"{path}/_SUCCESS")
-        if exists:
-            kept = spark.read.parquet(path).where(F.col("bucket").isin(touched)).join(
-                affected.select("partition", "offset"), ["partition", "offset"], "left_anti"
-            )
-            content = kept.select(*APPEND_ENRICHED, "bucket").unionByName(fresh.select(*APPEND_ENRICHED, "bucket"))
-        else:
-            content = fresh.select(*APPEND_ENRICHED, "bucket")
-        write_buckets(content, path, exists)
-    msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{facts_path}/batch_id={batch_id}")
-    write_buckets(p_touched, f"{root}/products", p_exists)
-    write_buckets(c_touched, f"{root}/customers", c_exists)
+    enriched_messages(root).save(_joined(msgs.unionByName(revised), products, customers), batch_id)
+    msgs.write.mode("overwrite").parquet(f"{facts_path}/batch_id={batch_id}")
+    p_state.save(p_applied, batch_id)
+    c_state.save(c_applied, batch_id)
 
 
 def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
@@ -158,7 +140,7 @@ def run_append_enrich(feed: DataFrame, root: str, checkpoint: str, timeout_secon
 
 def read_append_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched order messages (without their partition and offset)."""
-    return spark.read.parquet(f"{root}/enriched").select(*ENRICHED)
+    return enriched_messages(root).now(spark).select(*ENRICHED)
 
 
 def append_order_enrich_stream(spark: SparkSession, base: str) -> DataFrame:

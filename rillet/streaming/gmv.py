@@ -3,29 +3,26 @@
 Spark's streaming aggregation keeps, per order, its newest change by log position
 (``max_by`` in the state store, update mode), so every micro-batch hands over the new
 current image of each order it touched, whatever the arrival order and however often a
-change is redelivered. ``foreachBatch`` then looks up the previous image of those orders in
-a current-orders table (bucketed by key, only touched buckets rewritten), writes the
-retract/add deltas per day to a delta log folder for the batch, and updates the table. The
-result is the sum of the log per day.
+change is redelivered. ``foreachBatch`` then looks up the previous image of those orders,
+writes the retract/add deltas per day to a folder of the batch, and keeps the new images. The
+result is the sum of the deltas per day.
 
-A batch that is replayed after a failure finds its delta folder complete and only redoes
-the idempotent table update, so no change is counted twice.
+A batch that is replayed after a failure finds the images as they were before it and writes
+the same deltas to the same folder, so no change is counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
 
 from rillet.operators import changelog as cl
-from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_IMAGE, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, day_text
 from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain, state_partitions
+from rillet.streaming.state import KeyedState
 
-BUCKETS = 16
-CURRENT_COLUMNS = ["order_number", "day_str", "price", "paid", "present"]
 
 
 def newest_changes(feed: DataFrame) -> DataFrame:
@@ -43,32 +40,19 @@ def newest_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
-    """Write the day deltas of one micro-batch and bring the current-orders table up to date."""
-    current_path, log_path = f"{root}/current", f"{root}/deltas/batch_id={batch_id}"
-    new = pin(batch.withColumn("bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int")))
-    exists = kt._exists(spark, f"{current_path}/_SUCCESS")
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    if exists:
-        stored = spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
-        old = stored.join(new.select("order_number"), "order_number", "left_semi")
-    else:
-        stored = old = new.limit(0)
-    if not kt._exists(spark, f"{log_path}/_SUCCESS"):
-        minus = old.where("paid AND present").select("day_str", (-F.col("price")).alias("p"), F.lit(-1).alias("o"))
-        plus = new.where("paid AND present").select("day_str", F.col("price").alias("p"), F.lit(1).alias("o"))
-        deltas = minus.unionByName(plus).groupBy("day_str").agg(
-            F.sum("p").cast(DecimalType(20, 2)).alias("d_gmv"), F.sum("o").alias("d_orders"),
-            F.sum(F.when(F.col("p").isNotNull(), F.col("o"))).alias("d_priced"),
-        )
-        deltas.write.mode("overwrite").parquet(log_path)
-    kept = stored.join(new.select("order_number"), "order_number", "left_anti")
-    content = kept.select(*CURRENT_COLUMNS, "bucket").unionByName(new.where("present").select(*CURRENT_COLUMNS, "bucket"))
-    pinned = pin(content)
-    if exists:
-        pinned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(current_path)
-    else:
-        pinned.write.mode("overwrite").partitionBy("bucket").parquet(current_path)
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the day deltas of one micro-batch and keep the new image of its orders."""
+    new = pin(batch)
+    current = KeyedState(f"{root}/current", ("order_number",), new.schema)
+    old = current.before(spark, batch_id).join(new.select("order_number"), "order_number", "left_semi")
+    minus = old.where("paid AND present").select("day_str", (-F.col("price")).alias("p"), F.lit(-1).alias("o"))
+    plus = new.where("paid AND present").select("day_str", F.col("price").alias("p"), F.lit(1).alias("o"))
+    deltas = minus.unionByName(plus).groupBy("day_str").agg(
+        F.sum("p").cast(DecimalType(20, 2)).alias("d_gmv"), F.sum("o").alias("d_orders"),
+        F.sum(F.when(F.col("p").isNotNull(), F.col("o"))).alias("d_priced"),
+    )
+    deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch_id={batch_id}")
+    current.save(new, batch_id)
 
 
 def run_gmv_stream(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, timeout_seconds: int | None = None) -> None:
@@ -111,57 +95,38 @@ def newest_per_key(changes: DataFrame, key: str, payload: list) -> DataFrame:
     return decisive.groupBy(key).agg(F.max_by(img, rank).alias("_l")).select(key, "_l.*")
 
 
-def apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, buckets: int):
-    """Compare a batch's newest changes with the keyed state table at ``path`` (bucketed by
-    key; deleted keys stay as tombstones). Returns the applied rows (newer than the stored
-    ones, with the stored row's columns as ``o_*``), the state after the batch (the whole
-    table, lazily), the new content of the touched buckets and the touched bucket list."""
-    new = new.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    cols = [c for c in new.columns if c != "bucket"]
-    exists = kt._exists(spark, f"{path}/_SUCCESS")
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    stored = spark.read.parquet(path) if exists else new.limit(0)
-    old = stored.where(F.col("bucket").isin(touched)).select(*[F.col(c).alias(f"o_{c}") if c != key else F.col(c) for c in cols])
-    cmp = new.join(old, key, "left")
+def apply_newest(spark: SparkSession, path: str, new: DataFrame, key: str, batch_id: int) -> tuple[DataFrame, DataFrame, KeyedState]:
+    """Compare a batch's newest changes with what is known of their keys (deleted ones stay as
+    tombstones). Returns the changes that are newer, with the known row's columns as ``o_*``; all
+    rows after the batch, lazily; and the state, in which the caller saves the newer changes."""
+    state = KeyedState(path, (key,), new.schema)
+    known = state.before(spark, batch_id)
+    old = known.select(*[F.col(c).alias(f"o_{c}") if c != key else F.col(c) for c in new.columns])
     newer = F.col("o__n").isNull() | (
         F.struct(cl.file_sequence("_n"), F.col("_n"), F.col("_p")) > F.struct(cl.file_sequence("o__n"), F.col("o__n"), F.col("o__p"))
     )
-    applied = pin(cmp.where(newer))
-    kept_touched = stored.where(F.col("bucket").isin(touched)).join(applied.select(key), key, "left_anti")
-    touched_after = kept_touched.select(*cols, "bucket").unionByName(applied.select(*cols, "bucket"))
-    after = stored.where(~F.col("bucket").isin(touched)).select(*cols, "bucket").unionByName(touched_after)
-    return applied, after, touched_after, touched, exists
-
-
-def write_buckets(content: DataFrame, path: str, exists: bool) -> None:
-    w = pin(content).write.mode("overwrite").partitionBy("bucket")
-    if exists:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    applied = pin(new.join(old, key, "left").where(newer))
+    after = known.join(applied.select(key), key, "left_anti").unionByName(applied.select(*new.columns))
+    return applied, after, state
 
 
-def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of the joined daily GMV changelog.
 
-    The orders and products states are keyed tables bucketed by key. The batch's newest
-    changes that are newer than the stored ones are applied; the days they affect are the old
+    The orders and products are kept by key. The batch's newest changes that are newer than the stored ones are applied; the days they affect are the old
     and new days of changed paid orders and the days of paid orders pointing at changed
     products. Only those days are recomputed and compared with the stored GMV; a changed day
     is published as a retraction (op d) of its old value and a re-addition (op c) of its new
-    one. The envelopes are written first, then the batch's own copy of the GMV state, then the
-    orders and products. A replayed batch either finds its GMV state done and only redoes the
-    (idempotent) updates of the other two, or finds all three as they were before it.
+    one. All that a batch writes lies in folders of its own, and a replayed batch finds everything
+    as it was before it.
     """
-    orders_path, products_path, gmv_path = f"{root}/orders", f"{root}/products", f"{root}/gmv/batch-{batch_id}"
-    gmv_before = f"{root}/gmv/batch-{batch_id - 1}"
-    topic = f"{root}/topic/batch_id={batch_id}"
     o_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
     p_ch, _ = cl.decode_envelopes(batch.where(F.col("topic") == PRODUCTS_TOPIC), PRODUCT_IMAGE)
     o_new = newest_per_key(o_ch, "order_number", [day_text().alias("day_str"), "quantity", "product_id",
                                            F.coalesce(F.col("order_status") == 1, F.lit(False)).alias("paid")])
     p_new = newest_per_key(p_ch, "id", ["price"])
-    o_applied, orders_after, o_touched, o_buckets, o_exists = apply_newest(spark, orders_path, o_new, "order_number", buckets)
-    p_applied, products_after, p_touched, p_buckets, p_exists = apply_newest(spark, products_path, p_new, "id", buckets)
+    o_applied, orders_after, orders = apply_newest(spark, f"{root}/orders", o_new, "order_number", batch_id)
+    p_applied, products_after, products = apply_newest(spark, f"{root}/products", p_new, "id", batch_id)
 
     live_orders = orders_after.where("present AND paid")
     by_orders = o_applied.where("o_present AND o_paid").select(F.col("o_day_str").alias("day_str")).unionByName(
@@ -177,19 +142,17 @@ def publish_gmv_changes(spark: SparkSession, batch: DataFrame, batch_id: int, ro
         .groupBy("day_str").agg(F.sum(F.col("p_price") * F.col("quantity")).cast(DecimalType(28, 2)).alias("gmv"))
     )
     new_gmv = pin(new_gmv)
-    stored_gmv = spark.read.parquet(gmv_before) if kt._exists(spark, f"{gmv_before}/_SUCCESS") else new_gmv.limit(0)
+    days = KeyedState(f"{root}/gmv", ("day_str",), StructType([*new_gmv.schema, StructField("present", BooleanType())]))
+    stored_gmv = days.before(spark, batch_id).where("present")
     old_gmv = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_semi")
-    if not kt._exists(spark, f"{topic}/_SUCCESS"):
-        diff = cl.diff_tables(old_gmv, new_gmv, ["day_str"], ["gmv"])
-        diff.select(
-            F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
-            cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
-        ).write.mode("overwrite").parquet(topic)
-    if not kt._exists(spark, f"{gmv_path}/_SUCCESS"):
-        unaffected = stored_gmv.join(affected, stored_gmv.day_str.eqNullSafe(affected.day_str), "left_anti")
-        unaffected.unionByName(new_gmv).write.mode("overwrite").parquet(gmv_path)
-    write_buckets(o_touched, orders_path, o_exists)
-    write_buckets(p_touched, products_path, p_exists)
+    diff = pin(cl.diff_tables(old_gmv, new_gmv, ["day_str"], ["gmv"]))
+    diff.select(
+        F.lit(batch_id).alias("batch_id"), "day_str", "change_op",
+        cl.encode_envelope([F.col("day_str"), F.col("gmv")]).alias("value"),
+    ).write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
+    days.save(diff.where("change_op <> '-U'").withColumn("present", F.col("change_op") != "-D"), batch_id)
+    orders.save(o_applied, batch_id)
+    products.save(p_applied, batch_id)
 
 
 def gmv_changelog_topic(spark: SparkSession, base: str) -> DataFrame:

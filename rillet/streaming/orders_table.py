@@ -18,60 +18,37 @@ from rillet.operators import tables as kt
 from rillet.plans.shop_changes import ORDER_FIELDS, ORDER_IMAGE, ORDERS_TOPIC, day_text
 from rillet.session import pin, stream_table, use_utc, work_dir
 from rillet.streaming.common import drain, state_partitions
+from rillet.streaming.gmv import newest_per_key
+from rillet.streaming.state import KeyedState
 
 TABLE_COLUMNS = [*ORDER_FIELDS, "_file", "_pos"]
 TABLE_SCHEMA = StructType(list(ORDER_IMAGE.fields)).add("_file", "string").add("_pos", "long").add("dt", "string")
-POSITIONS_SCHEMA = (
-    StructType().add("order_number", "long").add("_file", "string").add("_pos", "long").add("dt", "string")
-    .add("present", "boolean").add("bucket", "integer")
-)
-BUCKETS = 16
+POSITIONS_SCHEMA = StructType().add("order_number", "long").add("_n", "string").add("_p", "long").add("dt", "string").add("present", "boolean")
 
 
-def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def apply_order_changes(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
     """Apply one batch of feed records to the table at ``path``.
 
     ``<path>/_positions`` keeps, per order, the position of the last applied change (deletes
-    included) and the day partition holding its row, bucketed by key. A change that arrives
-    after a newer one, even after a delete, is ignored. Only the position buckets and day
-    partitions the batch touches are read and rewritten. The data table is committed before
-    the positions, so a replayed batch applies the same images again and changes nothing.
+    included) and the day partition holding its row. A change that arrives after a newer one, even
+    after a delete, is ignored. Only the day partitions that the batch touches are rewritten. A
+    replayed batch finds the positions as they were before it and applies the same images again.
     """
     changes, _ = cl.decode_envelopes(batch.where(F.col("topic") == ORDERS_TOPIC), ORDER_IMAGE)
-    decisive = changes.where(F.col("change_op") != "-U")
-    rank = F.struct(cl.position(), F.when(F.col("change_op").isin(*cl.POSITIVE), 1).otherwise(0))
-    latest = decisive.groupBy("order_number").agg(
-        F.max_by(F.struct(*[c for c in ORDER_FIELDS if c != "order_number"], "change_op", "source_file", "source_pos"), rank).alias("_l")
-    ).select("order_number", "_l.*").withColumn("dt", day_text()).withColumn(
-        "bucket", F.pmod(F.xxhash64("order_number"), F.lit(buckets)).cast("int")
-    )
-    latest = pin(latest)
-    positions_path = f"{path}/_positions"
-    has_positions = kt._exists(spark, f"{positions_path}/_SUCCESS")
-    touched_buckets = [r[0] for r in latest.select("bucket").distinct().collect()]
-    if has_positions:
-        old_all = spark.read.schema(POSITIONS_SCHEMA).parquet(positions_path).where(F.col("bucket").isin(touched_buckets))
-        old = old_all.select("order_number", F.col("_file").alias("o_file"), F.col("_pos").alias("o_pos"),
-                             F.col("dt").alias("o_dt"), F.col("present").alias("o_present"))
-        cmp = latest.join(old, "order_number", "left")
-    else:
-        old_all = None
-        cmp = (latest.withColumn("o_file", F.lit(None).cast("string")).withColumn("o_pos", F.lit(None).cast("bigint"))
-               .withColumn("o_dt", F.lit(None).cast("string")).withColumn("o_present", F.lit(None).cast("boolean")))
-    newer = F.col("o_file").isNull() | (
-        F.struct(cl.file_sequence("source_file"), F.col("source_file"), F.col("source_pos"))
-        > F.struct(cl.file_sequence("o_file"), F.col("o_file"), F.col("o_pos"))
-    )
-    applied = pin(cmp.where(newer))
-    positive = F.col("change_op").isin(*cl.POSITIVE)
-    added = applied.where(positive).select(
-        *ORDER_FIELDS, F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt"
+    latest = newest_per_key(changes, "order_number", [c for c in ORDER_FIELDS if c != "order_number"]).withColumn("dt", day_text())
+    positions = KeyedState(f"{path}/_positions", ("order_number",), POSITIONS_SCHEMA)
+    known = positions.before(spark, batch_id)
+    old = known.select("order_number", *[F.col(c).alias(f"o_{c}") for c in ("_n", "_p", "dt", "present")])
+    newer = F.col("o__n").isNull() | (
+        F.struct(cl.file_sequence("_n"), F.col("_n"), F.col("_p")) > F.struct(cl.file_sequence("o__n"), F.col("o__n"), F.col("o__p"))
     )
+    applied = pin(latest.join(old, "order_number", "left").where(newer))
+    added = applied.where("present").select(*ORDER_FIELDS, F.col("_n").alias("_file"), F.col("_p").alias("_pos"), "dt")
     if not kt._exists(spark, f"{path}/_SUCCESS"):
         added.write.mode("overwrite").partitionBy("dt").parquet(path)
     else:
         touched = sorted(
-            {r[0] for r in applied.where(F.col("o_present")).select("o_dt").distinct().collect()}
+            {r[0] for r in applied.where("o_present").select("o_dt").distinct().collect()}
             | {r[0] for r in added.select("dt").distinct().collect()},
             key=lambda v: (v is None, v or ""),
         )
@@ -80,16 +57,7 @@ def apply_order_changes(spark: SparkSession, batch: DataFrame, path: str, bucket
                 applied.select("order_number"), "order_number", "left_anti"
             )
             kt.commit(spark, path, kept.select(*TABLE_COLUMNS, "dt").unionByName(added), touched, TABLE_COLUMNS, partition_col="dt")
-    fresh = applied.select(
-        "order_number", F.col("source_file").alias("_file"), F.col("source_pos").alias("_pos"), "dt", positive.alias("present"), "bucket"
-    )
-    if old_all is not None:
-        fresh = old_all.join(applied.select("order_number"), "order_number", "left_anti").select(*POSITIONS_SCHEMA.fieldNames()).unionByName(fresh)
-    pinned = pin(fresh)
-    mode = pinned.write.mode("overwrite").partitionBy("bucket")
-    if has_positions:
-        mode = mode.option("partitionOverwriteMode", "dynamic")
-    mode.parquet(positions_path)
+    positions.save(applied, batch_id)
 
 
 def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
@@ -97,7 +65,7 @@ def run_orders_table(feed: DataFrame, path: str, checkpoint: str, timeout_second
     ``checkpoint`` so a restart resumes after the last applied batch."""
     use_utc(feed.sparkSession)
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_order_changes(batch.sparkSession, batch, path)
+        apply_order_changes(batch.sparkSession, batch, batch_id, path)
 
     q = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     drain(q, timeout_seconds)

@@ -37,11 +37,11 @@ def test_streaming_gmv_equals_batch_across_restart(spark, sf001, scratch):
     # A repeated delivery of an earlier file counts once.
     pieces.where(F.col("_part") == 0).drop("_part").write.parquet(f"{feed_dir}/p9")
     gmv.run_gmv_stream(_stream(spark, feed_dir, df.schema), f"{scratch}/out", f"{scratch}/cp")
-    # A replayed batch (its delta folder already complete) changes nothing.
+    # A replayed batch changes nothing.
     import glob
 
     last = max(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{scratch}/out/deltas/batch_id=*"))
-    gmv.apply_batch(spark, spark.read.parquet(f"{scratch}/out/current").drop("bucket").limit(0), last, f"{scratch}/out")
+    gmv.apply_batch(spark, spark.read.parquet(f"{scratch}/out/current/changes/batch={last}").drop("batch_id"), last, f"{scratch}/out")
     got = gmv.gmv_from_log(spark, f"{scratch}/out/deltas")
     assert rows_of_spark(got) == rows_of_spark(shop_changes.daily_gmv(spark, sf001))
 
