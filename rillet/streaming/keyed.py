@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,7 +27,7 @@ def view_activity(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         return
     views, last = state.get if state.exists else (0, None)
     for pdf in batches:
-        views += len(pdf)
+        views += int(pdf["views"].sum())
         m = pdf["event_time"].max()
         last = m if last is None or m > last else last
     state.update((views, last))
@@ -35,11 +36,20 @@ def view_activity(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     yield pd.DataFrame({"item_id": [key[0]], "views": [views], "last_view": [last], "status": ["active"]})
 
 
+def summed_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Views per item and their last time within each batch of rows."""
+    for batch in batches:
+        summed = pa.Table.from_batches([batch]).group_by("item_id").aggregate([("event_time", "max"), ("event_time", "count")])
+        yield from summed.select(["item_id", "event_time_max", "event_time_count"]).rename_columns(["item_id", "event_time", "views"]).to_batches()
+
+
 def item_activity(log: DataFrame) -> DataFrame:
-    """The keyed process over the page views of a behaviour stream."""
+    """The keyed process over the page views of a behaviour stream. Views are summed where they are
+    read, so a popular item sends a few rows and not all of its views to one task."""
     ship_package(log.sparkSession)
     views = log.where(F.lower("behavior") == "pv").select("item_id", F.timestamp_seconds("ts").alias("event_time"))
-    return views.withWatermark("event_time", "0 seconds").groupBy("item_id").applyInPandasWithState(
+    summed = views.mapInArrow(summed_views, "item_id long, event_time timestamp, views long")
+    return summed.withWatermark("event_time", "0 seconds").groupBy("item_id").applyInPandasWithState(
         view_activity, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
