@@ -107,7 +107,7 @@ class RecurrentNetwork:
         return x, inside, held
 
     def layer(self, side: str, x: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States of one direction, by place and window; ``keep`` also holds what learning needs."""
+        """States of one direction, by place and window; ``keep`` also holds what training needs."""
         v, steps = self.values, []
         given = x @ v[f"{side}_in"] + v[f"{side}_bias"]
         states = np.empty((*x.shape[:2], STATE), np.float32)

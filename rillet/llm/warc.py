@@ -97,6 +97,10 @@ def _record(row: dict, payload: memoryview, date: str) -> Iterator[bytes]:
     yield packer.compress(b"\r\n\r\n") + packer.flush()
 
 
+#: Tasks that read archives; more archives share them.
+MOST_TASKS = 10_000
+
+
 def read_archives(archives: DataFrame, data: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The records of archives (column path) as chunks of at most ``chunk_bytes``.
 
@@ -121,7 +125,9 @@ def read_archives(archives: DataFrame, data: bool = True, chunk_bytes: int = CHU
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
     schema = pa.schema([(n, kinds[t]) for n, t in (c.split() for c in _CHUNK.split(", "))])
-    return archives.select("path").repartition("path").mapInArrow(read, _CHUNK)
+    # Paths are few and short, so Spark would join them into one task if the number were left to it.
+    tasks = max(1, min(archives.count(), MOST_TASKS))
+    return archives.select("path").repartition(tasks).mapInArrow(read, _CHUNK)
 
 
 def _fields(archive: gzip.GzipFile) -> dict[str, str]:

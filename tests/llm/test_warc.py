@@ -3,6 +3,8 @@
 from collections import defaultdict
 from hashlib import sha1
 
+from pyspark.sql import functions as F
+
 from rillet.llm.warc import read_archives, with_revisits, write_archives
 
 
@@ -24,6 +26,13 @@ def test_round_trip(spark, scratch):
     assert len([r for r in chunks[9] if r.last]) == 2
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(md5(CAST(id AS string)), 9) AS html")
+    archives = write_archives(with_revisits(pages), f"file://{scratch}/out", 2000)
+    tasks = read_archives(archives).groupBy(F.spark_partition_id()).count().collect()
+    assert archives.count() > 20 and len(tasks) > 8 and sum(r["count"] for r in tasks) == 400
+
+
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(with_revisits(pages), f"file://{scratch}/out")).collect() == []
