@@ -8,34 +8,31 @@ from pyspark.sql import functions as F
 from rillet.session import pin
 
 
-def tree_levels(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id", position: str = "position", value: str = "node_value", checkpoint_every: int = 8) -> DataFrame:
+def tree_levels(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id", position: str = "position", value: str = "node_value") -> DataFrame:
     """Node ids and values of every tree, per root and depth, left to right.
 
     Level by level from the roots (null parent): each step joins the current frontier to the
     children table, carrying the root, the depth and the path of positions from the root.
     Nodes whose parent chain never reaches a root are never reached. The number of steps is
-    the depth of the deepest tree; lineage is cut every ``checkpoint_every`` levels.
+    the depth of the deepest tree. The edges are written once, partitioned by parent, so a level
+    shuffles only its own nodes; each level is written too.
     """
-    n = nodes.dropDuplicates([node])
+    n = pin(nodes.dropDuplicates([node]))
     edges = n.where(F.col(parent).isNotNull()).select(
         F.col(parent).alias("_p"), F.col(node).alias("_n"), F.col(position).alias("_pos"), F.col(value).alias("_v")
     )
+    edges = pin(edges.repartition("_p"))
     frontier = n.where(F.col(parent).isNull()).select(
         F.col(node).alias("root_id"), F.col(node).alias("_n"), F.lit(0).alias("depth"),
         F.array().cast("array<int>").alias("_path"), F.col(value).alias("_v"),
     )
     levels = [frontier]
-    level = 0
     while True:
         nxt = frontier.join(edges.withColumnRenamed("_n", "_c").withColumnRenamed("_v", "_cv"), frontier["_n"] == edges["_p"]).select(
             "root_id", F.col("_c").alias("_n"), (F.col("depth") + 1).alias("depth"),
             F.concat("_path", F.array(F.col("_pos"))).alias("_path"), F.col("_cv").alias("_v"),
         )
-        level += 1
-        if level % checkpoint_every == 0:
-            nxt = pin(nxt)
-        else:
-            nxt = nxt.persist()
+        nxt = pin(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
