@@ -1,8 +1,8 @@
 """Running values over an arrival order, computed in blocks so no key lands in one task.
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one task; a
-key holding a third of the data would then run alone. Here the order column is cut into
-blocks of roughly ``rows_per_block`` rows. Each block is handled by its own window
+key holding a third of the data would then run alone. Here the rows are cut, in order, into
+blocks of about ``rows_per_block`` rows. Each block is handled by its own window
 partition, and what a block needs from the blocks before it (a row count or a maximum) is
 carried in from a small per-block summary.
 """
@@ -14,21 +14,27 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.session import work_dir
+
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 
-def block_of(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """A block number from the order column: equal-width ranges of about ``rows_per_block``
-    rows each. One small aggregate (min, max, count) is computed to size the ranges; the
-    block of a row depends only on its own value, so recomputation after a lost executor
-    gives the same blocks."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
-        return F.lit(0).cast("bigint")
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+def in_blocks(df: DataFrame, order: list[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``df`` with the column ``_blk``: consecutive ranges of ``order`` of about equal row counts,
+    however unevenly the values lie. Rows equal in all of ``order`` share a block.
+
+    The input is computed once and written to the shared work folder; Spark's range partitioning
+    then finds the borders. The written blocks stay the same when an executor is lost."""
+    spark = df.sparkSession
+    path = work_dir(spark, "blocks")
+    df.write.parquet(f"{path}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{path}/rows")
+    blocks = math.ceil(rows.count() / max(1, rows_per_block))
+    if blocks <= 1:
+        return rows.withColumn("_blk", F.lit(0))
+    ranged = rows.repartitionByRange(blocks, *order).withColumn("_blk", F.spark_partition_id())
+    ranged.write.parquet(f"{path}/ranges")
+    return spark.read.schema(ranged.schema).parquet(f"{path}/ranges")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -47,10 +53,8 @@ def running_count(
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Adds ``out``: the number of rows with the same key whose order is at or before this
-    row's (a row number per key in ``order``). ``order[0]`` is the blocked column; the other
-    order columns break ties inside a block. Null keys form their own key."""
-    blk = block_of(df, order[0], rows_per_block)
-    b = df.withColumn("_blk", blk)
+    row's (a row number per key in ``order``). Null keys form their own key."""
+    b = in_blocks(df, order, rows_per_block)
     counts = b.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_c"))
     w_prev = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"),
@@ -77,7 +81,7 @@ def running_sum(
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the rows of the same key up to and including
     this one in ``order`` (one output per input row). Blocked like ``running_count``."""
-    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block))
+    b = in_blocks(df, order, rows_per_block)
     sums = b.groupBy(*keys, "_blk").agg(F.sum(value).alias("_s"))
     w_prev = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"),
@@ -102,7 +106,7 @@ def next_value(
 ) -> DataFrame:
     """Adds ``out``: ``value`` of the next row of the same key in ``order``, null for its last row.
     Blocked like ``running_count``; the end of a block takes the first value of the key's next block."""
-    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block)).withColumn("_v", F.struct(value.alias("v")))
+    b = in_blocks(df, order, rows_per_block).withColumn("_v", F.struct(value.alias("v")))
     w_key = Window.partitionBy(*keys).orderBy("_blk")
     firsts = b.groupBy(*keys, "_blk").agg(F.min_by("_v", F.struct(*order)).alias("_f"))
     carry = firsts.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_blk").alias("_o_blk"), F.lead("_f").over(w_key).alias("_carry"))
@@ -125,7 +129,7 @@ def max_before(
     """Adds ``out``: the largest ``value`` among all rows strictly earlier in ``order`` (any
     key); null for the first row. The per-block maxima form a table of one row per block
     (its size is bounded by the row count over ``rows_per_block``), which is broadcast."""
-    b = df.withColumn("_blk", block_of(df, order, rows_per_block))
+    b = in_blocks(df, [order], rows_per_block)
     per_block = b.groupBy("_blk").agg(F.max(value).alias("_bmax"))
     w_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select("_blk", F.max("_bmax").over(w_blocks).alias("_carry"))
@@ -153,7 +157,7 @@ def expiring_running_count(
     the last one of earlier blocks; and the position of the last restart at or before it is
     the larger of the last restart in the block so far and the last restart of earlier blocks.
     """
-    b = df.withColumn("_blk", block_of(df, order[0], rows_per_block))
+    b = in_blocks(df, order, rows_per_block)
     w_prev = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     first = b.groupBy(key, "_blk").agg(
         F.count(F.lit(1)).alias("_c"), F.max_by(F.col(clock), F.struct(*order)).alias("_last_t")

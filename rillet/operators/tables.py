@@ -177,6 +177,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, identity: list[s
     """Each incoming row (one per identity) replaces all stored rows of its identity, or is
     added. With ``ordering``, a stored identity holding a greater ordering value keeps its
     rows instead (ties go to the incoming row)."""
+    incoming = pin(incoming)
     touched = partition_values(incoming)
     stored = read_keyed(spark, path, touched)
     winners = incoming
@@ -195,6 +196,7 @@ def delete(spark: SparkSession, path: str, keys: DataFrame, identity: list[str],
     """Remove every stored row whose identity is among ``keys``. The table must exist."""
     if not _exists(spark, path):
         raise FileNotFoundError(f"cannot delete from a table that does not exist: {path}")
+    keys = pin(keys.select(*identity, *([] if PARTITION_COLUMN in identity else [PARTITION_COLUMN])).distinct())
     touched = partition_values(keys)
     stored = read_keyed(spark, path, touched)
     content = stored.join(keys.select(*identity).distinct(), identity, "left_anti")
@@ -248,9 +250,9 @@ def register(spark: SparkSession, name: str, path: str) -> None:
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """Files of the table with their partition and size in bytes."""
-    df = read_keyed(spark, path)
-    return df.select(PARTITION_COLUMN, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    """Files of the table with their partition and size in bytes, from a listing: no file is opened."""
+    files = spark.read.format("binaryFile").option("basePath", path).option("pathGlobFilter", "*.parquet").load(path)
+    return files.select(PARTITION_COLUMN, F.col("path").alias("file"), F.col("length").alias("bytes"))
 
 
 def compact(spark: SparkSession, path: str, columns: list[str], small_bytes: int = 25 << 20, max_bytes: int = 32 << 20) -> list[str]:

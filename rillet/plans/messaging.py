@@ -40,17 +40,16 @@ def route_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 def tagged_batches(spark: SparkSession, base: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Messages of each queue in numbered batches of ``batch_size`` in send order. Each batch
-    is published as tagged JSON messages to a topic folder, one sub-folder per queue and
-    batch."""
+    is published as tagged JSON messages to a topic folder with one sub-folder per queue."""
     routed = route_messages(messages(spark, base).where(F.col("order_id").isNotNull()))
     batched = routed.withColumn("batch_no", F.floor((F.col("queue_seq") - 1) / batch_size).cast("bigint"))
     out = batched.select("send_seq", "msg_id", "queue", "batch_no", "tag", "order_id", "step", "queue_seq")
     body = F.to_json(F.struct("msg_id", "order_id", "step", "send_seq"))
     published = out.select(body.alias("value"), "tag", "queue", "batch_no", "queue_seq")
-    # One task per (queue, batch): each batch of at most ``batch_size`` messages is written in
-    # send order as one file, and a queue holding most messages is still spread over tasks.
+    # A batch of at most ``batch_size`` messages lies in one file, in send order; a file holds many
+    # batches, and a queue holding most messages is still spread over tasks.
     (published.repartition("queue", "batch_no").sortWithinPartitions("queue", "batch_no", "queue_seq")
-     .write.partitionBy("queue", "batch_no").mode("overwrite").parquet(work_dir(spark, "tagged_batches")))
+     .write.partitionBy("queue").mode("overwrite").parquet(work_dir(spark, "tagged_batches")))
     return out.select("send_seq", "msg_id", "queue", "batch_no", "tag")
 
 

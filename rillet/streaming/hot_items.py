@@ -10,7 +10,7 @@ window (streams reject ``row_number``), chained in append mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.running import max_before
@@ -61,7 +61,9 @@ def run_ordered_hot_items(log: DataFrame, path: str, checkpoint: str, timeout_se
         spark = batch.sparkSession
         before = _latest(spark, path, batch_id)
         marked = max_before(batch, "ingest_seq", "ts", "wm").withColumn("wm", F.greatest("wm", F.lit(before).cast("long")))
-        open_window_counts(marked).write.mode("overwrite").parquet(f"{path}/counts/batch={batch_id}")
+        counts = open_window_counts(marked).withColumn("closing_hour", _closing_hour(F.col("window_start") + HOUR))
+        counts = counts.hint("rebalance", "closing_hour").write.mode("overwrite").partitionBy("closing_hour")
+        counts.parquet(f"{path}/counts/batch={batch_id}")
         batch.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{path}/marks/batch={batch_id}")
         closed = _windows(spark, path, before, _latest(spark, path, batch_id + 1))
         closed.write.mode("overwrite").parquet(f"{path}/closed/batch={batch_id}")
@@ -70,6 +72,10 @@ def run_ordered_hot_items(log: DataFrame, path: str, checkpoint: str, timeout_se
     drain(q, timeout_seconds)
 
 
+def _closing_hour(end: Column) -> Column:
+    return F.floor(end / HOUR).cast("long")
+
+
 def _latest(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """The largest time in the micro-batches before ``batch_id``."""
     if batch_id == 0:
@@ -78,10 +84,14 @@ def _latest(spark: SparkSession, path: str, batch_id: int) -> int | None:
 
 
 def _windows(spark: SparkSession, path: str, after: int | None, until: int | None) -> DataFrame:
-    """The top items of the windows that end after one time and not after another."""
+    """The top items of the windows that end after one time and not after another. Only the
+    counts of the hours in which those windows end are read."""
     end = F.col("window_start") + HOUR
     counts = spark.read.parquet(f"{path}/counts")
-    counts = counts.where(F.lit(True) if after is None else end > after).where(F.lit(True) if until is None else end <= until)
+    if after is not None:
+        counts = counts.where((end > after) & (F.col("closing_hour") >= _closing_hour(F.lit(after))))
+    if until is not None:
+        counts = counts.where((end <= until) & (F.col("closing_hour") <= _closing_hour(F.lit(until))))
     return hot_items_from(counts.groupBy("item_id", "window_start").agg(F.sum("view_count").alias("view_count")))
 
 

@@ -34,7 +34,7 @@ def route_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     body = F.to_json(F.struct("msg_id", "order_id", "step", "send_seq"))
     (out.select(body.alias("value"), "tag", "queue", "batch_no", "queue_seq", "msg_id", "send_seq")
      .repartition("queue", "batch_no").sortWithinPartitions("queue", "batch_no", "queue_seq")
-     .write.mode("overwrite").partitionBy("queue", "batch_no").parquet(f"{root}/topic/batch_id={batch_id}"))
+     .write.mode("overwrite").partitionBy("queue").parquet(f"{root}/topic/batch_id={batch_id}"))
     (routed.groupBy("queue").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}"))
 

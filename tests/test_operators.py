@@ -1,12 +1,13 @@
 """Operators against brute-force versions on small rows made here, odd rows included."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from rillet.operators import changelog as cl
 from rillet.operators.joins import asof_join
-from rillet.operators.running import max_before, running_count
+from rillet.operators.running import in_blocks, max_before, running_count
 from rillet.operators.text import split_items, tokenize_words
 
 
@@ -21,6 +22,16 @@ def test_running_count_in_blocks_equals_row_number(spark):
         assert got[seq] == seen[k]
 
 
+def test_blocks_hold_equal_row_counts(spark):
+    """Values that lie far apart, or are the same for many rows, don't fill one block."""
+    rows = [(k if k < 2900 else 10**15 + k, k) for k in range(3000)] + [(-(10**15), k) for k in range(1000)]
+    blocked = in_blocks(spark.createDataFrame(rows, "seq long, id long"), ["seq", "id"], rows_per_block=400).collect()
+    sizes = Counter(r["_blk"] for r in blocked)
+    assert sum(sizes.values()) == 4000 and len(sizes) == 10 and max(sizes.values()) < 800
+    ordered = [r["_blk"] for r in sorted(blocked, key=lambda r: (r["seq"], r["id"]))]
+    assert ordered == sorted(ordered)
+
+
 def test_max_before_in_blocks(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(0, 1000)) for i in range(300)]

@@ -1,5 +1,7 @@
 """Keyed-table writes on small rows made here: upsert, ordered upsert, delete, replay."""
 
+from pathlib import Path
+
 from rillet.operators import tables as kt
 
 COLS = ["id", "name", "price", "dt", "ts"]
@@ -73,3 +75,11 @@ def test_compaction_keeps_rows(spark, scratch):
         if part.startswith(kt.PARTITION_COLUMN):
             files = [f for f in os.listdir(f"{path}/{part}") if f.endswith(".parquet")]
             assert len(files) == 1
+
+
+def test_file_sizes_equal_the_files(spark, scratch):
+    path = f"{scratch}/sizes"
+    rows = [(k, "a", 1.0, f"2025-01-0{k % 3 + 1}", k) for k in range(60)] + [(99, "b", 2.0, None, 1)]
+    kt.create(_frame(spark, rows), path)
+    found = {r.file.removeprefix("file:"): r.bytes for r in kt.file_sizes(spark, path).collect()}
+    assert found == {str(f): f.stat().st_size for f in Path(path).rglob("*.parquet")} and len(found) >= 4
