@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm import words
@@ -22,6 +22,9 @@ PARAGRAPH_WORDS = 12
 #: words or more holds a whole stretch wherever it stands in a paragraph.
 STRETCH = 24
 STRIDE = 24
+#: A passage can go on for at most this many words beyond the last stretch or line found in it;
+#: otherwise it would hold another stretch.
+BEYOND = STRETCH + STRIDE - 2
 
 _UNITS = "doc_id long, owner long, digest long, begin int, finish int, bands array<long>"
 
@@ -47,16 +50,18 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     band are compared by exact Jaccard similarity of their five-word shingles, and linked ones
     form classes. A passage within longer paragraphs is found by stretches of ``STRETCH`` words
     that begin where the words themselves decide, and so at the same place in each copy.
-    Neighbouring finds of one document are joined.
+    Neighbouring finds of one document are joined and followed word by word, in both directions,
+    to where the text parts from the first document that has the same words. Finds with a
+    single other word between them are one passage with an edited word.
 
     Null and empty texts hold nothing. Rows with equal doc_id and text are one document; rows
     without a doc_id take part. An empty table gives an empty result."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("owner", F.xxhash64("doc_id", "text"))
     units = rows.mapInArrow(_units(tuned_bands(similarity, recall)), _UNITS)
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", "owner")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "owner", "begin")
     kinds = units.groupBy("digest").agg(
-        F.min(first).alias("first"), F.min("owner").alias("low"), F.max("owner").alias("high"), F.any_value("bands").alias("bands")
+        F.min(first).alias("first"), F.min("owner").alias("low"), F.max("owner").alias("high"), F.max_by("bands", F.size("bands")).alias("bands")
     )
     lines = stored(kinds.where("low < high or size(bands) > 0"), "paragraphs")
     groups = connected_components(_collisions(lines)).withColumnRenamed("component", "grp")
@@ -69,21 +74,100 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     known = known.withColumn("passage_id", F.coalesce("component", "digest"))
     classes = known.groupBy("passage_id").agg(F.min("first").alias("first"), F.min("low").alias("low"), F.max("high").alias("high"))
     classes = classes.where("low < high").select("passage_id", F.col("first.owner").alias("keeper"))
-    repeated = stored(known.select("digest", "passage_id").join(classes, "passage_id"), "repeated")
+    repeated = stored(known.select("digest", "passage_id", F.col("first").alias("home")).join(classes, "passage_id"), "repeated")
     found = units.drop("bands").join(repeated, "digest").withColumn("removed", F.col("owner") != F.col("keeper"))
-    return _joined(found)
+    find = F.struct("begin", "finish", "passage_id", "home", "keeper")
+    span = [F.min("begin").alias("begin"), F.max("finish").alias("finish")]
+    ids = F.sort_array(F.collect_set("passage_id")).alias("passage_ids")
+    spans = _runs(found).agg(*span, ids, F.min_by(find, "begin").alias("left"), F.max_by(find, "finish").alias("right"))
+    spans = stored(spans, "spans")
+    parts = spans.select(_PART).unionByName(_continued(rows, spans))
+    ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("passage_ids")))).alias("passage_ids")
+    whole = _inner_joined(_runs(parts, between=1).agg(*span, ids)).agg(F.max("finish").alias("finish"), ids)
+    return whole.select("doc_id", "begin", "finish", F.col("passage_ids")[0].alias("passage_id"), "removed", "passage_ids")
 
 
-def _joined(found: DataFrame) -> DataFrame:
-    """Overlapping and touching finds of one document as one."""
+_PART = ["doc_id", "owner", "removed", "begin", "finish", "passage_ids"]
+
+
+def _runs(found: DataFrame, between: int = 0) -> GroupedData:
+    """Finds of one document grouped by runs that overlap, touch or have up to ``between`` words
+    between them."""
     before = Window.partitionBy("doc_id", "owner", "removed").orderBy("begin", "finish")
     reach = F.max("finish").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    marked = found.withColumn("opens", (F.coalesce(reach, F.lit(-1)) < F.col("begin")).cast("int"))
+    marked = found.withColumn("opens", F.coalesce(reach + between < F.col("begin"), F.lit(True)).cast("int"))
     marked = marked.withColumn("run", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    spans = marked.groupBy("doc_id", "owner", "removed", "run").agg(
-        F.min("begin").alias("begin"), F.max("finish").alias("finish"), F.sort_array(F.collect_set("passage_id")).alias("passage_ids")
-    )
-    return spans.select("doc_id", "begin", "finish", F.col("passage_ids")[0].alias("passage_id"), "removed", "passage_ids")
+    return marked.groupBy("doc_id", "owner", "removed", "run")
+
+
+def _inner_joined(spans: DataFrame) -> GroupedData:
+    """Spans grouped so that one kept here but inside a removed one belongs to that: an earlier
+    document has all of it, though not cut into the same stretches."""
+    before = Window.partitionBy("doc_id", "owner").orderBy("begin", F.col("removed").desc())
+    around = F.last(F.when(F.col("removed"), F.struct("begin", "finish")), ignorenulls=True)
+    around = around.over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = spans.withColumn("around", around)
+    inner = F.coalesce(F.col("around.finish") >= F.col("finish"), F.lit(False))
+    begin = F.when(inner, F.col("around.begin")).otherwise(F.col("begin"))
+    marked = marked.select("doc_id", "owner", (F.col("removed") | inner).alias("removed"), begin.alias("begin"), "finish", "passage_ids")
+    return marked.groupBy("doc_id", "owner", "removed", "begin")
+
+
+def _continued(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """What follows and precedes each span for as long as it equals the first document that
+    has the span's last or first find; the same words of that document are listed as well."""
+    ends = []
+    for side, onward in (("left", False), ("right", True)):
+        find = F.col(side)
+        at, home_at = find["begin"], find["home"]["begin"]
+        if onward:
+            at, home_at = find["finish"], home_at + find["finish"] - find["begin"]
+        ends.append(
+            spans.where(find["home"]["owner"] != F.col("owner")).select(
+                "doc_id",
+                "owner",
+                "removed",
+                F.lit(onward).alias("onward"),
+                at.alias("at"),
+                find["home"]["doc_id"].alias("home_doc"),
+                find["home"]["owner"].alias("home"),
+                (find["home"]["owner"] != find["keeper"]).alias("home_removed"),
+                home_at.alias("home_at"),
+                F.array(find["passage_id"]).alias("passage_ids"),
+            )
+        )
+    ends = ends[0].unionByName(ends[1])
+    places = ends.select("owner", "at", "onward").unionByName(ends.select(F.col("home").alias("owner"), F.col("home_at").alias("at"), "onward"))
+    places = places.distinct().groupBy("owner").agg(F.collect_list("at").alias("at"), F.collect_list("onward").alias("onward"))
+    nearby = rows.join(places, "owner").select("owner", "text", "at", "onward").mapInArrow(_words_nearby, "owner long, at int, onward boolean, nearby array<int>")
+    nearby = stored(nearby.dropDuplicates(["owner", "at", "onward"]), "nearby")
+    there = nearby.select(F.col("owner").alias("home"), F.col("at").alias("home_at"), "onward", F.col("nearby").alias("there"))
+    same = F.zip_with("nearby", "there", lambda a, b: a.eqNullSafe(b))
+    parted = F.array_position(same, False)
+    met = ends.join(nearby, ["owner", "at", "onward"]).join(there, ["home", "home_at", "onward"])
+    met = met.withColumn("more", F.when(parted == 0, F.size(same)).otherwise(parted - 1).cast("int")).where("more > 0")
+    shared = met.groupBy(F.col("home_doc").alias("doc_id"), F.col("home").alias("owner"), F.col("home_removed").alias("removed"), "onward", F.col("home_at").alias("at"), "passage_ids")
+    both = met.select("doc_id", "owner", "removed", "onward", "at", "passage_ids", "more").unionByName(shared.agg(F.max("more").alias("more")))
+    begin = F.when(F.col("onward"), F.col("at")).otherwise(F.col("at") - F.col("more"))
+    return both.withColumn("begin", begin).withColumn("finish", F.col("begin") + F.col("more")).select(_PART)
+
+
+def _words_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of up to ``BEYOND`` words from each place on, or backwards from it."""
+    for batch in batches:
+        for part in words.text_slices(batch["text"]):
+            found = words.split_words(part)
+            held = [batch[c].slice(part.first_row, len(part.offsets) - 1) for c in ("owner", "at", "onward")]
+            row = held[1].value_parent_indices().to_numpy()
+            at, onward = (c.flatten().to_numpy(zero_copy_only=False) for c in held[1:])
+            start = found.first[row] + at
+            count = np.minimum(np.where(onward, found.first[row + 1] - start, at), BEYOND)
+            ends = np.concatenate([[0], np.cumsum(count)])
+            step = np.arange(ends[-1]) - np.repeat(ends[:-1], count)
+            index = np.repeat(start, count) + np.where(np.repeat(onward, count), step, -1 - step)
+            small = (found.hashes[index] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            nearby = pa.ListArray.from_arrays(ends.astype(np.int32), small)
+            yield pa.RecordBatch.from_arrays([held[0].take(pa.array(row)), pa.array(at), pa.array(onward), nearby], ["owner", "at", "onward", "nearby"])
 
 
 def _collisions(lines: DataFrame) -> DataFrame:
@@ -132,10 +216,15 @@ def _stretches(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
     hashes = found.hashes
     if len(hashes) < STRETCH:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    order = words.mix(hashes + np.uint64(3) * np.append(hashes[1:], np.uint64(0)))
-    around = np.concatenate([np.full(STRIDE - 1, np.iinfo(np.uint64).max), order, np.full(STRIDE - 1, np.iinfo(np.uint64).max)])
+    after = np.append(hashes[1:], np.uint64(0))
+    after[found.first[1:][np.diff(found.first) > 0] - 1] = 0
+    order = words.mix(hashes + np.uint64(3) * after)
+    # Room between texts, so that no text has a say in where another's stretches begin.
+    place = np.arange(len(hashes)) + (STRIDE - 1) * np.repeat(np.arange(1, len(found.first)), np.diff(found.first))
+    around = np.full(len(hashes) + (STRIDE - 1) * len(found.first), np.iinfo(np.uint64).max)
+    around[place] = order
     lowest = _sliding(_sliding(around, STRIDE, np.minimum), STRIDE, np.maximum)
-    start = np.flatnonzero(lowest == order)
+    start = np.flatnonzero(lowest[place - (STRIDE - 1)] == order)
     row_end = found.first[np.searchsorted(found.first, start, "right")]
     start = start[start + STRETCH <= row_end]
     return start, start + STRETCH

@@ -31,7 +31,7 @@ def test_finds_passages_wherever_they_stand(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS owner", "0 AS begin", "0 AS digest")
     found = repeated_passages(docs).collect()
     assert {r.doc_id for r in found} == shared | {None}
-    assert all(r.finish - r.begin >= 24 for r in found)
+    assert not [r for r in found if r.finish - r.begin < 51]
     kept = {r.doc_id for r in found if not r.removed}
     assert 0 in kept and None not in kept
     by_doc = {r.doc_id: r for r in found if r.removed}
@@ -56,6 +56,35 @@ def test_joined_passages_keep_the_ids_of_all(spark):
     assert all(r.passage_id == min(r.passage_ids) for r in found.values())
 
 
+def test_passages_reach_their_ends(spark):
+    """Made-up passages of 50 to 90 words in the middle of longer lines come back whole, whatever
+    the order and the number of partitions of the rows. The words around them keep the lines
+    themselves from being near copies."""
+    rng = random.Random(21)
+    rows, expected = [], []
+    for k in range(40):
+        passage = text_of(rng, rng.randrange(50, 90))
+        for copy in range(2 + k % 3):
+            before, behind = text_of(rng, rng.choice([0, 30, 200])), text_of(rng, rng.choice([0, 30, 90]))
+            doc_id = 10 * k + copy
+            rows.append((doc_id, " ".join([*before, *passage, *behind])))
+            expected.append((doc_id, len(before), len(before) + len(passage), copy > 0))
+    for parts in (1, 5):
+        rng.shuffle(rows)
+        found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert sorted((r.doc_id, r.begin, r.finish, r.removed) for r in found) == sorted(expected)
+
+
+def test_edited_word_does_not_part_a_passage(spark):
+    """A made-up passage of 140 words inside longer lines, with its middle word edited."""
+    rng = random.Random(22)
+    passage = text_of(rng, 140)
+    edited = [*passage[:70], "edited", *passage[71:]]
+    rows = [(1, " ".join([*text_of(rng, 300), *passage, *text_of(rng, 300)])), (2, " ".join([*text_of(rng, 250), *edited, *text_of(rng, 400)]))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.finish, r.removed) for r in found) == [(1, 300, 440, False), (2, 250, 390, True)]
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
