@@ -35,7 +35,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     radius, and each vector's distance from the centre, its parent. A query visits the pages of
     a node from the highest bound down: no product with a vector can exceed that with the
     centre plus the query's length times the distance. Pages and vectors whose bound lies below
-    the k-th score so far are never compared, and the result is exact for products below 2**53.
+    the k-th score so far are never compared. The result is exact for whole numbers whose products fit into
+    a long; from 2**53 on, where floating point would round them, products are worked out in integers.
 
     Rows without a vec_id, and vectors that are null or hold null, NaN or infinite numbers, take no part. A row isn't
     its own neighbour, but a repeated row is. With fewer than ``k`` others all are returned. An
@@ -54,6 +55,8 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return _search(own, queries, k)
 
+    # Keys of different types would be dealt to different partitions and never meet.
+    held, asked = (side.withColumns({c: F.col(c).cast("long") for c in ("node", "block")}) for side in (held, asked))
     found = held.groupBy("node", "block").cogroup(asked.groupBy("node", "block"))
     found = found.applyInPandas(search, "place long, query_id long, vec_id long, score long")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("down"), "vec_id"))), 1, k)
@@ -117,10 +120,14 @@ def _search(pages: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     own = queries["place"].to_numpy()
     size = np.sqrt((asked * asked).sum(axis=1))
     to_center = asked @ np.stack([np.frombuffer(x) for x in pages["center"]]).T
-    bounds = to_center + size[:, None] * pages["radius"].to_numpy()
-    bounds += ROUNDING * (np.abs(bounds) + 1)
+    center_size = np.array([np.linalg.norm(np.frombuffer(x)) for x in pages["center"]])
+    largest = size[:, None] * (center_size + pages["radius"].to_numpy())
+    slack = ROUNDING * (largest + 1)
+    bounds = to_center + size[:, None] * pages["radius"].to_numpy() + slack
     order = np.argsort(-bounds, axis=1)
-    scores = np.full((len(asked), k), -np.inf)
+    kind, none = (float, -np.inf) if largest.max() < 2**53 else (np.int64, -np.iinfo(np.int64).max)
+    asked = asked.astype(kind)
+    scores = np.full((len(asked), k), none, kind)
     ids = np.full((len(asked), k), np.iinfo(np.int64).max)
     read = [[np.frombuffer(p[c], t) for c, t in (("ids", np.int64), ("places", np.int64), ("distances", float), ("vectors", float))] for p in pages.to_dict("records")]
     for step in range(len(pages)):
@@ -129,18 +136,17 @@ def _search(pages: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
             if not len(here):
                 continue
             members, places, distances, vectors = read[page]
-            least = scores[here, -1] - to_center[here, page]
-            least = (least - ROUNDING * (np.abs(least) + np.abs(to_center[here, page]) + 1)) / np.maximum(size[here], 1e-300)
+            least = (scores[here, -1] - to_center[here, page] - slack[here, page]) / np.maximum(size[here], 1e-300)
             reach = int(np.searchsorted(-distances, -least.min(), "right"))
-            products = asked[here] @ vectors.reshape(len(members), -1)[:reach].T
-            products[own[here][:, None] == places[None, :reach]] = -np.inf
+            products = asked[here] @ vectors.reshape(len(members), -1)[:reach].astype(kind, copy=False).T
+            products[own[here][:, None] == places[None, :reach]] = none
             for row, found in zip(here, products, strict=True):
-                hits = np.flatnonzero((found >= scores[row, -1]) & (found > -np.inf))
+                hits = np.flatnonzero((found >= scores[row, -1]) & (found > none))
                 if len(hits):
                     s, i = np.append(scores[row], found[hits]), np.append(ids[row], members[hits])
                     best = np.lexsort((i, -s))[:k]
                     scores[row], ids[row] = s[best], i[best]
-    row, rank = np.nonzero(scores > -np.inf)
+    row, rank = np.nonzero(scores > none)
     return pd.DataFrame(
         {"place": own[row], "query_id": queries["vec_id"].to_numpy()[row], "vec_id": ids[row, rank], "score": scores[row, rank].astype(np.int64)}
     )
