@@ -7,11 +7,16 @@ expansion and grouping inside generated code.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import floor_to
 
+#: Slots that one task spreads over their windows, on average at most.
+SLOTS_PER_TASK = 1 << 18
+
 
 def tumbling_start(ts: str, size: int) -> Column:
     """Start of the tumbling window of ``size`` holding ``ts``."""
@@ -38,6 +43,16 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int, slide: in
     return expanded.groupBy(*keys, "window_start").agg(F.sum("_n").alias(out))
 
 
+def keyed_together(slots: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """All slots of a key in one partition, so that they can be spread over windows and merged
+    there: only slots are shuffled, not each window that covers them. ``rows``, at least the number
+    of slots, decides the number of partitions, so that each task's windows fit into memory."""
+    if not keys:
+        return slots
+    cores = slots.sparkSession.sparkContext.defaultParallelism
+    return slots.repartition(max(cores, math.ceil(rows / SLOTS_PER_TASK)), *keys)
+
+
 def session_summary(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, aggs: list[Column]) -> DataFrame:
     """Sessions per key: maximal runs in which each row is at most ``gap_ms`` after the
     previous one. Returns keys, ``session_start`` (first time), ``session_end`` (last time +

@@ -14,7 +14,7 @@ from rillet.functions.timefmt import floor_to
 from rillet.operators.aggregates import COUNT, pv_uv, sliding_aggregate
 from rillet.operators.ranking import top_n
 from rillet.operators.running import max_before
-from rillet.operators.windows import sliding_counts
+from rillet.operators.windows import keyed_together, sliding_counts
 from rillet.session import read_table, use_utc
 
 HOUR = 3600
@@ -78,17 +78,23 @@ def streaming_hot_items(spark: SparkSession, base: str) -> DataFrame:
     """Hot items as a stream with an ascending watermark produces them: rows arrive in
     ``ingest_seq`` order, the watermark before a row is the largest time of all earlier rows,
     and a view misses every window already closed by that watermark."""
-    return hot_items_from(open_window_counts(max_before(behavior_log(spark, base), "ingest_seq", "ts", "wm")))
+    log = behavior_log(spark, base).select("ingest_seq", "item_id", "behavior", "ts")
+    return hot_items_from(open_window_counts(open_slots(max_before(log, "ingest_seq", "ts", "wm")), log.count()))
 
 
-def open_window_counts(marked: DataFrame) -> DataFrame:
-    """Views per item and window, without the windows that the watermark ``wm`` before a row had
-    closed. Rows are first counted per item, five-minute slot and first window still open."""
+def open_slots(marked: DataFrame) -> DataFrame:
+    """Views ``n`` per item, five-minute slot and first window that the watermark ``wm`` before a
+    row had not closed; without the views that had no open window."""
     slot = floor_to("ts", SLIDE)
     first = F.greatest(slot - (HOUR - SLIDE), floor_to(F.col("wm") - HOUR, SLIDE) + SLIDE)
     counted = marked.where(is_view()).groupBy("item_id", slot.alias("slot"), first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.where("first <= slot")
+
+
+def open_window_counts(slots: DataFrame, rows: int) -> DataFrame:
+    """Views per item and window from ``open_slots``, of which there are at most ``rows``."""
     starts = F.explode(F.sequence("first", "slot", F.lit(SLIDE).cast("long"))).alias("window_start")
-    opened = counted.where("first <= slot").select("item_id", "n", starts)
+    opened = keyed_together(slots, ["item_id"], rows).select("item_id", "n", starts)
     return opened.groupBy("item_id", "window_start").agg(F.sum("n").alias("view_count"))
 
 

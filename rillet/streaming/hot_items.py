@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.running import max_before
-from rillet.plans.behavior import HOUR, hot_items_from, open_window_counts
+from rillet.plans.behavior import HOUR, hot_items_from, open_slots, open_window_counts
 from rillet.session import stream_table, use_utc, work_dir
 from rillet.streaming.common import drain
 
@@ -54,16 +54,16 @@ def run_ordered_hot_items(log: DataFrame, path: str, checkpoint: str, timeout_se
     """Hot items under a watermark that moves with every row in ``ingest_seq`` order, so that the
     result doesn't depend on how the log is cut into micro-batches.
 
-    A micro-batch writes its own view counts, its largest time and the top items of the windows
+    A micro-batch writes its own view counts by five-minute slot, its largest time and the top items of the windows
     that it closes, each to a folder of its own under ``path`` that a replay replaces."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _latest(spark, path, batch_id)
-        marked = max_before(batch, "ingest_seq", "ts", "wm").withColumn("wm", F.greatest("wm", F.lit(before).cast("long")))
-        counts = open_window_counts(marked).withColumn("closing_hour", _closing_hour(F.col("window_start") + HOUR))
-        counts = counts.hint("rebalance", "closing_hour").write.mode("overwrite").partitionBy("closing_hour")
-        counts.parquet(f"{path}/counts/batch={batch_id}")
+        needed = batch.select("ingest_seq", "item_id", "behavior", "ts")
+        marked = max_before(needed, "ingest_seq", "ts", "wm").withColumn("wm", F.greatest("wm", F.lit(before).cast("long")))
+        slots = open_slots(marked).withColumn("hour", _hour(F.col("slot")))
+        slots.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/slots/batch={batch_id}")
         batch.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{path}/marks/batch={batch_id}")
         closed = _windows(spark, path, before, _latest(spark, path, batch_id + 1))
         closed.write.mode("overwrite").parquet(f"{path}/closed/batch={batch_id}")
@@ -72,8 +72,8 @@ def run_ordered_hot_items(log: DataFrame, path: str, checkpoint: str, timeout_se
     drain(q, timeout_seconds)
 
 
-def _closing_hour(end: Column) -> Column:
-    return F.floor(end / HOUR).cast("long")
+def _hour(time: Column) -> Column:
+    return F.floor(time / HOUR).cast("long")
 
 
 def _latest(spark: SparkSession, path: str, batch_id: int) -> int | None:
@@ -85,14 +85,16 @@ def _latest(spark: SparkSession, path: str, batch_id: int) -> int | None:
 
 def _windows(spark: SparkSession, path: str, after: int | None, until: int | None) -> DataFrame:
     """The top items of the windows that end after one time and not after another. Only the
-    counts of the hours in which those windows end are read."""
+    hours that those windows cover are read."""
     end = F.col("window_start") + HOUR
-    counts = spark.read.parquet(f"{path}/counts")
+    slots, closing = spark.read.parquet(f"{path}/slots"), F.lit(True)
     if after is not None:
-        counts = counts.where((end > after) & (F.col("closing_hour") >= _closing_hour(F.lit(after))))
+        slots = slots.where((F.col("slot") > after - HOUR) & (F.col("hour") >= _hour(F.lit(after - HOUR))))
+        closing = closing & (end > after)
     if until is not None:
-        counts = counts.where((end <= until) & (F.col("closing_hour") <= _closing_hour(F.lit(until))))
-    return hot_items_from(counts.groupBy("item_id", "window_start").agg(F.sum("view_count").alias("view_count")))
+        slots = slots.where((F.col("slot") < until) & (F.col("hour") <= _hour(F.lit(until))))
+        closing = closing & (end <= until)
+    return hot_items_from(open_window_counts(slots, slots.count()).where(closing))
 
 
 def finished_hot_items(spark: SparkSession, path: str) -> DataFrame:
