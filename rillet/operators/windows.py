@@ -36,10 +36,11 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int, slide: in
     """Rows per key and sliding window: ``(keys..., window_start, out)``.
 
     Rows are first counted per key and slide-sized slot (partial aggregation before any
-    shuffle), then each slot count is added to the ``size / slide`` windows covering it.
+    shuffle), then each slot count is added to the ``size / slide`` windows covering it. The
+    rows of ``df`` are counted once beforehand, to choose how many tasks do this.
     """
     slots = df.groupBy(*keys, floor_to(ts, slide).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = slots.select(*keys, "_n", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
+    expanded = keyed_together(slots, keys, df.count()).select(*keys, "_n", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
     return expanded.groupBy(*keys, "window_start").agg(F.sum("_n").alias(out))
 
 

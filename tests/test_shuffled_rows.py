@@ -4,7 +4,7 @@ import pytest
 
 from rillet.operators.aggregates import COUNT, sliding_aggregate
 from rillet.operators.windows import sliding_counts
-from rillet.plans.behavior import open_slots, open_window_counts
+from rillet.plans.behavior import hot_items_report, open_slots, open_window_counts
 
 
 def planned(df):
@@ -28,3 +28,12 @@ def test_slots_are_shuffled_but_not_their_windows(spark, operator):
         for start in range(ts - ts % 300 - 3300, ts + 1, 300):
             wanted[item, start] = wanted.get((item, start), 0) + 1
     assert {(r.item_id, r.window_start): r["count"] for r in counts.collect()} == wanted
+
+
+def test_a_report_ranks_windows_where_they_are_counted(spark, scratch):
+    spark.createDataFrame([(7, 10, "pv"), (8, 20, "PV"), (8, 30, "pv")], "item_id long, ts long, behavior string").write.parquet(f"{scratch}/user_behavior.parquet")
+    report = hot_items_report(spark, scratch)
+    assert "Exchange" not in planned(report).split("WindowGroupLimit")[-1].split("Generate")[0]
+    rows = report.orderBy("window_end").collect()
+    assert len(rows) == 12
+    assert rows[0].report == "time: 1970-01-01 00:04:59.999\nNo0: item=8 views=2\nNo1: item=7 views=1"
