@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import floor_to
-from rillet.operators.windows import sliding_starts
+from rillet.operators.windows import keyed_together, sliding_starts
 
 
 def pv_uv(df: DataFrame, keys: list[str], user: str, pv: str = "pv", uv: str = "uv") -> DataFrame:
@@ -67,8 +67,9 @@ def custom_aggregate(df: DataFrame, keys: list[Column | str], agg: IncrementalAg
 
 def sliding_aggregate(df: DataFrame, keys: list[str], ts: str, size: int, slide: int, agg: IncrementalAggregate, name: str) -> DataFrame:
     """Apply a user incremental aggregate per key and sliding window: ``(keys..., window_start,
-    name)``. Rows are folded once per slide-sized slot; windows merge their slots."""
+    name)``. Rows are folded once per slide-sized slot; windows merge their slots, all those of a
+    key in one task. The rows are counted once beforehand, to choose how many tasks do this."""
     slots = df.groupBy(*keys, floor_to(ts, slide).alias("_slot")).agg(agg.merge(agg.add()).alias("_part"))
-    parts = slots.select(*keys, "_part", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
+    parts = keyed_together(slots, keys, df.count()).select(*keys, "_part", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
     merged = replace(agg, add=lambda: F.col("_part"))
     return parts.groupBy(*keys, "window_start").agg(merged.column(name))
