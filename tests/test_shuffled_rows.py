@@ -11,7 +11,7 @@ def planned(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("operator", ["aggregate", "open"])
+@pytest.mark.parametrize("operator", ["counts", "aggregate", "open"])
 def test_slots_are_shuffled_but_not_their_windows(spark, operator):
     rows = [(item, ts, "pv", None) for item in (1, 2) for ts in (0, 10, 299, 300, 4000)]
     log = spark.createDataFrame(rows, "item_id long, ts long, behavior string, wm long")
