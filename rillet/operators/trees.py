@@ -15,7 +15,8 @@ def tree_levels(nodes: DataFrame, node: str = "node_id", parent: str = "parent_i
     children table, carrying the root, the depth and the path of positions from the root.
     Nodes whose parent chain never reaches a root are never reached. The number of steps is
     the depth of the deepest tree. The edges are written once, partitioned by parent, so a level
-    shuffles only its own nodes; each level is written too.
+    shuffles only its own nodes; each level is written too. No level is broadcast, as each would
+    pass whole through the driver.
     """
     n = pin(nodes.dropDuplicates([node]))
     edges = n.where(F.col(parent).isNotNull()).select(
@@ -28,7 +29,7 @@ def tree_levels(nodes: DataFrame, node: str = "node_id", parent: str = "parent_i
     )
     levels = [frontier]
     while True:
-        nxt = frontier.join(edges.withColumnRenamed("_n", "_c").withColumnRenamed("_v", "_cv"), frontier["_n"] == edges["_p"]).select(
+        nxt = frontier.hint("shuffle_hash").join(edges.withColumnRenamed("_n", "_c").withColumnRenamed("_v", "_cv"), frontier["_n"] == edges["_p"]).select(
             "root_id", F.col("_c").alias("_n"), (F.col("depth") + 1).alias("depth"),
             F.concat("_path", F.array(F.col("_pos"))).alias("_path"), F.col("_cv").alias("_v"),
         )

@@ -1,7 +1,9 @@
 """What is shuffled, broadcast and stored on the way to a result."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rillet.operators import trees
 from rillet.operators.aggregates import COUNT, sliding_aggregate
 from rillet.operators.windows import sliding_counts
 from rillet.plans.behavior import hot_items_report, open_slots, open_window_counts
@@ -30,6 +32,17 @@ def test_slots_are_shuffled_but_not_their_windows(spark, operator):
     assert {(r.item_id, r.window_start): r["count"] for r in counts.collect()} == wanted
 
 
+def test_tree_levels_are_not_broadcast(spark, monkeypatch):
+    plans, pin = [], trees.pin
+    monkeypatch.setattr(trees, "pin", lambda df: (plans.append(planned(df)), pin(df))[1])
+    rows = [(1, None, None, 5), (2, 1, 0, 6), (3, 1, 1, 7), (4, 3, 0, 8)]
+    nodes = spark.createDataFrame(rows, "node_id long, parent_id long, position int, node_value int")
+    levels = trees.tree_levels(nodes).orderBy("depth").select(F.col("node_ids")).collect()
+    assert [r.node_ids for r in levels] == [[1], [2, 3], [4]]
+    joins = [p for p in plans if "Join" in p]
+    assert len(joins) == 3 and all("ShuffledHashJoin" in p and "Broadcast" not in p for p in joins)
+
+
 def test_a_report_ranks_windows_where_they_are_counted(spark, scratch):
     spark.createDataFrame([(7, 10, "pv"), (8, 20, "PV"), (8, 30, "pv")], "item_id long, ts long, behavior string").write.parquet(f"{scratch}/user_behavior.parquet")
     report = hot_items_report(spark, scratch)
