@@ -12,16 +12,21 @@ def _col(c) -> Column:
 
 def md5_hex(text) -> Column:
     """MD5 of the UTF-8 text in lower-case hex without leading zeros (at least one digit)."""
-    return F.expr(f"coalesce(nullif(ltrim('0', md5({_sql(text)})), ''), '0')")
+    return md5_rounds(text, 1)
 
 
 def md5_rounds(text, rounds: int) -> Column:
-    """``md5_hex`` applied ``rounds`` times, each round hashing the previous hex text."""
+    """``md5_hex`` applied ``rounds`` times, each round hashing the previous hex text.
+
+    Zeros are taken off the previous hash and not off a call of ``md5``, which would be made
+    twice: once to compare its result and once to return it."""
     if rounds < 1:
         return _col(text)
-    step = "coalesce(nullif(ltrim('0', md5(acc)), ''), '0')"
+    bare = "if(startswith(acc, '0'), coalesce(nullif(ltrim('0', acc), ''), '0'), acc)"
     return F.expr(
-        f"aggregate(sequence(1, {int(rounds)}), cast({_sql(text)} as string), (acc, i) -> {step})"
+        f"aggregate(sequence(1, {int(rounds) - 1}, 1), md5(cast({_sql(text)} as string)), (acc, i) -> md5({bare}), acc -> {bare})"
+        if rounds > 1
+        else f"aggregate(array(md5(cast({_sql(text)} as string))), '', (acc, hash) -> hash, acc -> {bare})"
     )
 
 

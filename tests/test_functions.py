@@ -97,3 +97,11 @@ def test_map_edits(spark):
     rows = df.select(edited.alias("e")).collect()
     assert rows[0]["e"] == {"event": "e", "platform": "IOS", "n": "2.5", "z": None, "source": "app"}
     assert rows[1]["e"] == {"event": "e", "source": "app"}
+
+
+def test_each_md5_round_hashes_once(spark):
+    df = spark.createDataFrame([("a",)], "s string")
+    for column, calls in ((md5_hex("s"), 1), (md5_rounds("s", 1000), 2)):
+        plan = df.select(column.alias("x"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("md5(") == calls
+    assert df.select(md5_hex("s").alias("x")).first().x == "cc175b9c0f1b6a831c399e269772661"
