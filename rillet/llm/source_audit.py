@@ -53,7 +53,8 @@ def divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, digest:
     Null text, lang and source read as empty. A source without terms is compared like any other; in a language
     without kept terms every value is 0. Repeated rows count each time. An empty table gives an empty result."""
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = stored(_counted(rows).withColumn("digest", F.xxhash64("term") if digest is None else digest), "terms")
+    # Digests are made again at each reading, which takes less than keeping them on disk.
+    found = stored(_counted(rows), "terms", "zstd").withColumn("digest", F.xxhash64("term") if digest is None else digest)
     groups = stored(rows.select("lang", "source").distinct(), "sources")
     counts = stored(_kept_counts(found, least_documents), "counts")
     languages = counts.groupBy("lang", "digest", "spelling").agg(F.sum("count").alias("count"))

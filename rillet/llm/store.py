@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 from rillet.session import read_table, ship_package, work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back: it is computed once,
-    and what follows starts from the files."""
+    and what follows starts from the files. ``compression`` replaces the session's Parquet codec."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

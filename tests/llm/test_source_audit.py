@@ -83,3 +83,10 @@ def test_long_texts_are_read_in_pieces(monkeypatch, piece):
 
 def test_empty_table(spark):
     assert divergence(table(spark, [])).collect() == []
+
+
+def test_terms_are_stored_without_their_digests(spark, monkeypatch):
+    columns, stored = {}, source_audit.stored
+    monkeypatch.setattr(source_audit, "stored", lambda df, name, *codec: (columns.update({name: df.columns}), stored(df, name, *codec))[1])
+    divergence(spark.createDataFrame([("one two", "en", "web")], "text string, lang string, source string"), 1).collect()
+    assert columns["terms"] == ["lang", "source", "term", "count", "documents"]
