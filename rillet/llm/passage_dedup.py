@@ -58,24 +58,25 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     without a doc_id take part. An empty table gives an empty result."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("owner", F.xxhash64("doc_id", "text"))
-    units = rows.mapInArrow(_units(tuned_bands(similarity, recall)), _UNITS)
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", "owner", "begin")
-    kinds = units.groupBy("digest").agg(
-        F.min(first).alias("first"), F.min("owner").alias("low"), F.max("owner").alias("high"), F.max_by("bands", F.size("bands")).alias("bands")
-    )
-    lines = stored(kinds.where("low < high or size(bands) > 0"), "paragraphs")
+    units = stored(rows.mapInArrow(_units(tuned_bands(similarity, recall)), _UNITS), "units")
+    lines = units.where("size(bands) > 0").groupBy("digest").agg(F.min("owner").alias("owner"), F.any_value("bands").alias("bands"))
     groups = connected_components(_collisions(lines)).withColumnRenamed("component", "grp")
-    groups = stored(groups.join(lines.select(F.col("digest").alias("id"), F.col("first.owner").alias("owner")), "id"), "groups")
+    groups = stored(groups.join(lines.select(F.col("digest").alias("id"), "owner"), "id"), "groups")
     held = rows.join(groups.select("owner").distinct(), "owner", "left_semi")
     sets = held.mapInArrow(_line_sets, "id long, elements binary").join(groups.select("id", "grp"), "id")
     links = stored(verified_links(sets.dropDuplicates(["id"]).withColumn("copies", F.lit(1).cast("long")), similarity), "links")
-    linked = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
-    known = lines.drop("bands").join(linked.withColumnRenamed("id", "digest"), "digest", "left")
+    linked = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "digest")
+    # Most units stand in one document only: they are left out before anything else is worked out for them.
+    ends = [F.min("owner").alias("low"), F.max("owner").alias("high")]
+    wanted = units.groupBy("digest").agg(*ends).where("low < high").select("digest").unionByName(linked.select("digest"))
+    picked = stored(units.drop("bands").join(wanted, "digest", "left_semi"), "picked")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "owner", "begin")
+    known = picked.groupBy("digest").agg(F.min(first).alias("first"), *ends).join(linked, "digest", "left")
     known = known.withColumn("passage_id", F.coalesce("component", "digest"))
     classes = known.groupBy("passage_id").agg(F.min("first").alias("first"), F.min("low").alias("low"), F.max("high").alias("high"))
     classes = classes.where("low < high").select("passage_id", F.col("first.owner").alias("keeper"))
     repeated = stored(known.select("digest", "passage_id", F.col("first").alias("home")).join(classes, "passage_id"), "repeated")
-    found = units.drop("bands").join(repeated, "digest").withColumn("removed", F.col("owner") != F.col("keeper"))
+    found = picked.join(repeated, "digest").withColumn("removed", F.col("owner") != F.col("keeper"))
     find = F.struct("begin", "finish", "passage_id", "home", "keeper")
     span = [F.min("begin").alias("begin"), F.max("finish").alias("finish")]
     ids = F.sort_array(F.collect_set("passage_id")).alias("passage_ids")

@@ -85,6 +85,16 @@ def test_edited_word_does_not_part_a_passage(spark):
     assert sorted((r.doc_id, r.begin, r.finish, r.removed) for r in found) == [(1, 300, 440, False), (2, 250, 390, True)]
 
 
+def test_a_line_is_compared_though_an_earlier_document_holds_it_inside_another(spark):
+    """Made-up texts: a line of 24 words, its copy without the last word, and an earlier text that
+    goes on around the same words."""
+    rng = random.Random(1)  # one of its stretches begins where the line does
+    line = text_of(rng, 24)
+    rows = [(1, " ".join([*text_of(rng, 60), *line, *text_of(rng, 60)])), (2, " ".join(line)), (3, " ".join(line[:-1]))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2, 3}
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
