select_tables: parse each change message once, not for every comparison

Symptom: Selecting the messages of listed tables took 79 CPU seconds for 440,000 messages, nearly all of it in one scan.
Evidence: The filter on database and table moved below the fields it compares, so the plan repeated the JSON parse for each use of them.
Fix: flat_map makes the fields, and the filter stays above it and compares finished values.
Effect: at 1 GB of input CPU 988 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 125 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4994 -> 1067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 422 -> 77 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1002 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 120 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.jsonrows import kind, member, parse_json
 from rillet.operators.running import running_count
+from rillet.operators.transforms import flat_map
 from rillet.session import read_table, use_utc, work_dir
 from rillet.sources.topics import keyed_text, publish
 
@@ -91,7 +92,10 @@ def select_tables(spark: SparkSession, base: str, databases: list[str] | None =
         return F.when(kind(m) == "STRING", F.variant_get(m, "$", "string"))
 
     op = F.when(kind(member("_v", "op")) == "STRING", F.variant_get("_v", "$.op", "string"))
-    sel = p.select("topic", "partition", "offset", text("db").alias("source_db"), text("table").alias("source_table"), op.alias("op"))
+    fields = F.struct(text("db").alias("source_db"), text("table").alias("source_table"), op.alias("op"))
+    # The filter on fields of a plain select would move below it and parse the message again for
+    # each comparison; it stays above rows that flat_map makes.
+    sel = flat_map(p, F.array(fields), keep=["topic", "partition", "offset"])
     return sel.where(F.col("source_db").isin(databases) & F.concat_ws(".", "source_db", "source_table").isin(tables) & F.col("source_table").isNotNull())
 
 

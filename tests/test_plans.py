@@ -41,3 +41,21 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
 def test_top_n_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(behavior.hot_items(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_selecting_tables_compares_fields_without_parsing_again(spark, scratch):
+    # Made-up change messages for the test, some of them malformed on purpose.
+    values = [
+        '{"op": "c", "source": {"db": "shop", "table": "orders"}}', '{"op": 1, "source": {"db": "shop", "table": "customers"}}',
+        '{"source": {"db": "shop", "table": "products"}}', '{"source": {"db": "Shop", "table": "orders"}}', '{"source": {"db": "shop"}}',
+        '{"source": {"db": 1, "table": "orders"}}', '{"source": {"db": "shop.orders", "table": null}}', '{"source": "shop"}',
+        '{"op": "c", "source": {"db": "shop", "table": "orders"}} {}', "[1]", "{bad", "", None,
+    ]
+    rows = [("t", 0, n, None if v is None else v.encode()) for n, v in enumerate(values)]
+    feed = spark.createDataFrame([*rows, rows[0], (None, None, 99, rows[0][3])], "topic string, partition int, offset long, value binary")
+    feed.write.parquet(f"{scratch}/change_feed.parquet")
+    selected = messaging.select_tables(spark, scratch)
+    plan = _plan(selected)
+    assert "parseJson" in plan and not [line for line in plan.splitlines() if " Filter " in line and "parseJson" in line]
+    first = ("t", 0, 0, "shop", "orders", "c")
+    assert sorted(map(tuple, selected.collect()), key=lambda r: r[2]) == [first, first, ("t", 0, 1, "shop", "customers", None), (None, None, 99, "shop", "orders", "c")]
