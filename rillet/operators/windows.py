hot_items: make window starts in generated code

Symptom: Counting views in sliding windows took most of the CPU time of hot_items: 43 of 50 CPU seconds went to the stage that spreads slots over windows.
Evidence: The starts came from a lambda function, which Spark interprets for each element, so the whole step that makes 31 million rows ran outside generated code.
Fix: sliding_starts makes them with sequence, in the same order and with the same nulls for a row without a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 568 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 218 MB; at 6 GB of input CPU 5283 -> 2261 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 816 -> 476 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 176 MB.

@@ -24,12 +24,13 @@ def tumbling_start(ts: str, size: int) -> Column:
 
 
 def sliding_starts(ts: str, size: int, slide: int) -> Column:
-    """Array of the starts of every sliding window holding ``ts``."""
+    """Array of the starts of every sliding window holding ``ts``, latest first; as many nulls for
+    a null ``ts``. Without a lambda function, which Spark would interpret for each element."""
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
-    n = size // slide
     last = floor_to(ts, slide)
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: last - k * F.lit(slide))
+    starts = F.sequence(last, last - F.lit(size - slide), F.lit(-slide))
+    return F.when(last.isNotNull(), starts).otherwise(F.array_repeat(F.lit(None), size // slide))
 
 
 def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int, slide: int, out: str = "count") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import trees
 from rillet.operators.aggregates import COUNT, sliding_aggregate
-from rillet.operators.windows import sliding_counts
+from rillet.operators.windows import sliding_counts, sliding_starts
 from rillet.plans.behavior import hot_items_report, open_slots, open_window_counts
 
 
@@ -50,3 +50,13 @@ def test_a_report_ranks_windows_where_they_are_counted(spark, scratch):
     rows = report.orderBy("window_end").collect()
     assert len(rows) == 12
     assert rows[0].report == "time: 1970-01-01 00:04:59.999\nNo0: item=8 views=2\nNo1: item=7 views=1"
+
+
+def test_window_starts_are_made_in_generated_code(spark):
+    times = spark.createDataFrame([(3700,), (0,), (-1,), (None,)], "ts long")
+    starts = times.select("ts", F.explode(sliding_starts("ts", 900, 300)).alias("start"))
+    assert ") Generate explode" in planned(starts)
+    found = {}
+    for row in starts.collect():
+        found.setdefault(row.ts, []).append(row.start)
+    assert found == {3700: [3600, 3300, 3000], 0: [0, -300, -600], -1: [-300, -600, -900], None: [None] * 3}
