hot_items: count windows by running sums over slots

Symptom: The stage that counts and ranks windows in hot_items took 34 of 41 CPU seconds, and a task of it held up to 688 MB.
Evidence: Each slot was copied into the twelve windows that cover it, and two hash aggregations over 31 million copies added them up again.
Fix: sliding_counts turns each slot into two changes of the count, one where its windows begin and one after they end; a running sum over an item's changes gives every window. Rows without a time or an item count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 568 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 218 MB; at 6 GB of input CPU 5283 -> 2261 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 816 -> 476 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 176 MB.

@@ -37,12 +37,27 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int, slide: in
     """Rows per key and sliding window: ``(keys..., window_start, out)``.
 
     Rows are first counted per key and slide-sized slot (partial aggregation before any
-    shuffle), then each slot count is added to the ``size / slide`` windows covering it. The
+    shuffle). A slot adds its count from the first window that holds it on and takes it away after
+    the last one, so a running sum over these two changes gives the count of every window. The
     rows of ``df`` are counted once beforehand, to choose how many tasks do this.
+
+    Rows without a time count once for each window that a time has, in a window without a start.
+    One task sums a key's slots, and all slots if there are no ``keys``.
     """
     slots = df.groupBy(*keys, floor_to(ts, slide).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = keyed_together(slots, keys, df.count()).select(*keys, "_n", F.explode(sliding_starts("_slot", size, slide)).alias("window_start"))
-    return expanded.groupBy(*keys, "window_start").agg(F.sum("_n").alias(out))
+    starts = sliding_starts("_slot", size, slide)
+    timed = F.array(
+        F.struct(F.array_min(starts).alias("_from"), F.col("_n").alias("_change")),
+        F.struct((F.array_max(starts) + slide).alias("_from"), (-F.col("_n")).alias("_change")),
+    )
+    untimed = F.array(F.struct(F.col("_slot").alias("_from"), (F.col("_n") * F.size(starts)).alias("_change")))
+    changes = keyed_together(slots, keys, df.count()).select(*keys, F.inline(F.when(F.col("_slot").isNotNull(), timed).otherwise(untimed)))
+    in_time = Window.partitionBy(*keys).orderBy(F.col("_from").asc_nulls_last())
+    spans = changes.select(
+        *keys, "_from", F.lead("_from").over(in_time).alias("_to"),
+        F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out),
+    ).where((F.col(out) > 0) & (F.col("_from").isNull() | (F.col("_from") < F.col("_to"))))
+    return spans.select(*keys, F.explode_outer(F.sequence("_from", F.col("_to") - slide, F.lit(slide))).alias("window_start"), out)
 
 
 def keyed_together(slots: DataFrame, keys: list[str], rows: int) -> DataFrame:

@@ -60,3 +60,21 @@ def test_window_starts_are_made_in_generated_code(spark):
     for row in starts.collect():
         found.setdefault(row.ts, []).append(row.start)
     assert found == {3700: [3600, 3300, 3000], 0: [0, -300, -600], -1: [-300, -600, -900], None: [None] * 3}
+
+
+def test_window_counts_are_summed_over_slots_and_not_over_windows(spark):
+    times = {1: [0, 0, 299, 300, 899, 900, 5000, -1], 2: [600, None, None], None: [10, 10, None], 3: [None]}
+    rows = [(item, ts) for item, of_item in times.items() for ts in of_item]
+    log = spark.createDataFrame(rows, "item_id long, ts long")
+    wanted = {}
+    for item, ts in rows:
+        for k in range(3):
+            window = (item, None if ts is None else ts - ts % 300 - 300 * k)
+            wanted[window] = wanted.get(window, 0) + 1
+    counts = sliding_counts(log, ["item_id"], "ts", 900, 300)
+    assert "Aggregate" not in planned(counts).split("Generate", 1)[0]
+    found = counts.collect()
+    assert len(found) == len(wanted) and {(r.item_id, r.window_start): r["count"] for r in found} == wanted
+    assert sliding_counts(log.limit(0), ["item_id"], "ts", 900, 300).count() == 0
+    overall = sliding_counts(log, [], "ts", 900, 300).collect()
+    assert sum(r["count"] for r in overall) == 3 * len(rows) and len(overall) == len({start for _, start in wanted})
